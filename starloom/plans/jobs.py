@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.operators.storage import Warehouse
-from starloom.plans import reports, star
+from starloom.plans import analysis, etl, quality, reports, star
 from starloom.session import configure_session
 from starloom.sources.tables import read_table
 
@@ -200,3 +200,92 @@ def monthly_song_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays and listeners per UTC month and song."""
     events, catalogue = _inputs(spark, data_dir)
     return reports.monthly_song_popularity(events, catalogue)
+
+
+# ------------------------------------------------------------------ the load and its checks
+
+
+def run_etl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage play_log and song_catalog, fill the star, report row counts."""
+    events, catalogue = _inputs(spark, data_dir)
+    return etl.run_etl(Warehouse.for_run(spark, "etl"), events, catalogue)
+
+
+def rerun_etl_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the load twice in append mode without a reset; report the row counts."""
+    events, catalogue = _inputs(spark, data_dir)
+    wh = Warehouse.for_run(spark, "etl_append")
+    etl.run_etl(wh, events, catalogue, mode="append")
+    return etl.run_etl(wh, events, catalogue, mode="append")
+
+
+def _stored_star(spark: SparkSession, data_dir: str, job: str) -> dict[str, DataFrame]:
+    events, catalogue = _inputs(spark, data_dir)
+    wh = Warehouse.for_run(spark, job)
+    etl.run_etl(wh, events, catalogue)
+    return {name: wh.table(name) for name in etl.STAR_ORDER}
+
+
+def _star_frames(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    events, catalogue = _inputs(spark, data_dir)
+    songplays = star.build_songplays(events, catalogue)
+    return {
+        "songplays": songplays,
+        "users": star.build_users(events),
+        "songs": star.build_songs(catalogue),
+        "artists": star.build_artists(catalogue),
+        "time": star.build_time(songplays),
+    }
+
+
+def run_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the star, then run the ten key checks on the stored tables."""
+    return quality.star_key_checks(_stored_star(spark, data_dir, "checks"))
+
+
+def check_songplays_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact rows whose user, song, artist or start time has no dimension row."""
+    return quality.songplays_foreign_key_orphans(_star_frames(spark, data_dir))
+
+
+def check_songs_artist_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Songs whose artist id has no artists row."""
+    catalogue = _catalogue(spark, data_dir)
+    return quality.songs_artist_orphans(star.build_songs(catalogue), star.build_artists(catalogue))
+
+
+def songplay_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Songplay keys held by more than one fact row."""
+    events, catalogue = _inputs(spark, data_dir)
+    return quality.songplay_id_collisions(star.build_songplays(events, catalogue))
+
+
+def reconcile_fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per log file, built fact rows against the rows the catalogue implies."""
+    events, catalogue = _inputs(spark, data_dir)
+    return quality.reconcile_fact_rows(events, catalogue)
+
+
+def enrich_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each fact row with its user, song, artist and time attributes."""
+    return analysis.enrich_songplays(_star_frames(spark, data_dir))
+
+
+def dedupe_staging_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged log without exact repeated rows."""
+    return reports.dedupe_events(_events(spark, data_dir))
+
+
+def profile_staging_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per staged column: NULLs, distinct values, least and greatest value."""
+    return reports.profile_events(_events(spark, data_dir))
+
+
+def sample_events_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All events of about one user in a hundred, chosen reproducibly (seed 42)."""
+    return reports.sample_users(_events(spark, data_dir), fraction=0.01, seed=42)
+
+
+def attribute_logged_out_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logged-out events with the single user logged in during their session."""
+    return reports.attribute_logged_out_events(_events(spark, data_dir))

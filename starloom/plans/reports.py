@@ -10,7 +10,7 @@ plays is combined map-side before it reaches any exchange.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions import (
@@ -381,3 +381,99 @@ def monthly_song_popularity(events: DataFrame, catalogue: DataFrame) -> DataFram
     return pairs.groupBy("month_start", "song_id").agg(
         F.sum("n").alias("plays"), F.count_distinct("user_id").alias("listeners")
     )
+
+
+# ---------------------------------------------------------------- staging maintenance reports
+
+
+def dedupe_events(events: DataFrame) -> DataFrame:
+    """Staged events with exact repeated rows removed (all columns, NULLs equal)."""
+    return events.distinct()
+
+
+def _value_text(column: str, data_type: str) -> Column:
+    """A non-NULL value as text: integers in decimal, doubles as their shortest
+    round-trip digits written out in plain decimal ('1677620207721.0', '227.04285')."""
+    col = F.col(column)
+    if data_type == "double":
+        text = col.cast("string")
+        plain = F.regexp_replace(
+            F.regexp_replace(col.cast("decimal(38,15)").cast("string"), r"0+$", ""), r"\.$", ".0"
+        )
+        return F.when(F.isnan(col) | F.upper(text).contains("INFINITY"), text).when(
+            text.contains("E"), plain
+        ).otherwise(text)
+    return col.cast("string")
+
+
+def profile_events(events: DataFrame) -> DataFrame:
+    """One row per column: table rows, NULLs, distinct non-NULL values, and the least
+    and greatest values as text (numbers compared as numbers, text byte-wise).
+
+    One aggregate over the table computes every column's figures; the result is turned
+    into one row per column with ``stack``-like explode of a fixed 19-element array.
+    """
+    fields = [(f.name, f.dataType.simpleString()) for f in events.schema.fields]
+    aggs = [F.count(F.lit(1)).alias("_rows")]
+    for name, _ in fields:
+        aggs += [
+            F.count(name).alias(f"{name}__n"),
+            F.count_distinct(name).alias(f"{name}__d"),
+            F.min(name).alias(f"{name}__min"),
+            F.max(name).alias(f"{name}__max"),
+        ]
+    summary = events.agg(*aggs)
+    rows = []
+    for name, data_type in fields:
+        rows.append(
+            F.struct(
+                F.lit(name).alias("column_name"),
+                (F.col("_rows") - F.col(f"{name}__n")).alias("nulls"),
+                F.col(f"{name}__d").alias("distinct_values"),
+                _value_text(f"{name}__min", data_type).alias("min_value"),
+                _value_text(f"{name}__max", data_type).alias("max_value"),
+            )
+        )
+    return summary.select(F.col("_rows").alias("rows"), F.explode(F.array(*rows)).alias("p")).select(
+        "p.column_name",
+        F.col("rows").cast("bigint").alias("rows"),
+        F.col("p.nulls").cast("bigint").alias("nulls"),
+        F.col("p.distinct_values").cast("bigint").alias("distinct_values"),
+        "p.min_value",
+        "p.max_value",
+    )
+
+
+def sample_users(events: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    """Every row of a reproducible sample of users: a user is chosen when a 64-bit hash
+    of (user_id, seed) falls in the lowest ``fraction`` of its range. The choice depends
+    on the id and seed only, never on partitioning or scale; logged-out rows (NULL user)
+    are never chosen. A plain filter: no shuffle."""
+    if not 0.0 <= fraction <= 1.0:
+        raise ValueError("fraction must be within [0, 1]")
+    unit = F.xxhash64(F.col("user_id"), F.lit(seed)).bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF)) / F.lit(float(2**63))
+    return events.where(F.col("user_id").isNotNull() & (unit < F.lit(fraction)))
+
+
+def attribute_logged_out_events(events: DataFrame) -> DataFrame:
+    """Logged-out events (NULL user) with the user logged in during the same session.
+
+    Per session id, the least and greatest logged-in user id are one aggregate; the
+    session has exactly one logged-in user when they agree. ``attributed_user_id`` is
+    that user, NULL when the session has none or several; ``logged_in_users`` says
+    which case (0, 1, or 2 for 'two or more').
+    """
+    known = events.where(F.col("user_id").isNotNull() & F.col("session_id").isNotNull())
+    sessions = known.groupBy("session_id").agg(
+        F.min("user_id").alias("_lo"), F.max("user_id").alias("_hi")
+    )
+    anonymous = events.where(F.col("user_id").isNull())
+    joined = anonymous.join(sessions, "session_id", "left")
+    logged_in = (
+        F.when(F.col("_lo").isNull(), F.lit(0)).when(F.col("_lo") == F.col("_hi"), F.lit(1)).otherwise(F.lit(2))
+    )
+    return joined.select(
+        *[c for c in events.columns],
+        F.when(F.col("_lo") == F.col("_hi"), F.col("_lo")).alias("attributed_user_id"),
+        logged_in.alias("logged_in_users"),
+    )

@@ -38,6 +38,20 @@ CASES = [
     (jobs.top_songs, "top_songs"),
     (jobs.top_artists, "top_artists"),
     (jobs.monthly_song_popularity, "monthly_song_popularity"),
+    (jobs.songplay_id_collisions, "songplay_id_collisions"),
+    (jobs.reconcile_fact_rows, "reconcile_fact_rows"),
+    (jobs.enrich_songplays, "enrich_songplays"),
+    (jobs.dedupe_staging_events, "dedupe_events"),
+    (jobs.profile_staging_events, "profile_events"),
+    (jobs.run_etl, "etl_row_counts"),
+    (jobs.rerun_etl_append, "etl_append_row_counts"),
+    (jobs.run_quality_checks, "star_key_checks"),
+]
+
+# Checks whose result is empty on consistent data: compared, but allowed to be empty.
+EMPTY_OK = [
+    (jobs.check_songplays_foreign_keys, "songplays_foreign_key_orphans"),
+    (jobs.check_songs_artist_key, "songs_artist_orphans"),
 ]
 
 
@@ -47,3 +61,10 @@ def test_matches_oracle(spark, request, folder, job, sql):
     data_dir = request.getfixturevalue(folder)
     n = assert_same(job(spark, data_dir), data_dir, statement(sql))
     assert n > 0
+
+
+@pytest.mark.parametrize("job,sql", EMPTY_OK, ids=[c[1] for c in EMPTY_OK])
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_check_matches_oracle(spark, request, folder, job, sql):
+    data_dir = request.getfixturevalue(folder)
+    assert_same(job(spark, data_dir), data_dir, statement(sql))
