@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 
 from starloom.operators.storage import Warehouse
 from starloom.plans import star
+from starloom.plans.staging import with_lineage
 
 STAR_ORDER = ["songplays", "users", "songs", "artists", "time"]
 REPORT_ORDER = ["staging_events", "staging_songs", *STAR_ORDER]
@@ -32,9 +33,10 @@ def reset(wh: Warehouse) -> None:
 
 
 def load_staging(wh: Warehouse, events: DataFrame, catalogue: DataFrame, mode: str = "overwrite") -> None:
-    """Write the staged events and catalogue (their leading staging columns, by position)."""
-    wh.insert(events.select(*events.columns[: len(star.STAGING_EVENTS.columns)]), "staging_events", mode)
-    wh.insert(catalogue.select(*catalogue.columns[: len(star.STAGING_SONGS.columns)]), "staging_songs", mode)
+    """Write the staged events and catalogue, matched to the staging columns by name
+    (lineage columns the input lacks are NULL)."""
+    wh.insert(with_lineage(events, star.STAGING_EVENTS), "staging_events", mode)
+    wh.insert(with_lineage(catalogue, star.STAGING_SONGS), "staging_songs", mode)
 
 
 def fill_star(wh: Warehouse, mode: str = "overwrite") -> None:

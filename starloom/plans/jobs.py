@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.operators.storage import Warehouse
-from starloom.plans import analysis, etl, quality, reports, star
-from starloom.session import configure_session
+from starloom.plans import analysis, etl, incremental, quality, reports, staging, star
+from starloom.session import configure_session, new_run_dir, shared_dir
 from starloom.sources.tables import read_table
 
 
@@ -289,3 +289,98 @@ def sample_events_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
 def attribute_logged_out_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logged-out events with the single user logged in during their session."""
     return reports.attribute_logged_out_events(_events(spark, data_dir))
+
+
+# ------------------------------------------------------------------ staging raw JSON
+
+
+def _manifest(spark: SparkSession, data_dir: str) -> list[list[str]]:
+    return staging.manifest_paths(read_table(spark, data_dir, "path_manifest"))
+
+
+def load_staging_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage the raw log lines through the path manifest into staging_events, with
+    rejected lines written to a quarantine table."""
+    configure_session(spark)
+    paths = _manifest(spark, data_dir)
+    judged = staging.judge_event_lines(read_table(spark, data_dir, "log_lines"), paths)
+    wh = Warehouse.for_run(spark, "stage_events")
+    wh.create(star.STAGING_EVENTS)
+    # Judge once: the judged lines are written, and rows and rejects are read from them.
+    wh.save(judged, "staging_events_judged")
+    judged = wh.table("staging_events_judged")
+    wh.insert(staging.stage_events(judged), "staging_events", mode="overwrite")
+    wh.save(staging.event_rejects(judged), "staging_events_rejects")
+    return wh.table("staging_events")
+
+
+def validate_event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarantine of the event load: each rejected log line with its reason."""
+    configure_session(spark)
+    paths = _manifest(spark, data_dir)
+    return staging.event_rejects(staging.judge_event_lines(read_table(spark, data_dir, "log_lines"), paths))
+
+
+def load_staging_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage the raw song files by key name into staging_songs, with rejected files
+    written to a quarantine table."""
+    configure_session(spark)
+    wh = Warehouse.for_run(spark, "stage_songs")
+    wh.save(staging.judge_song_files(read_table(spark, data_dir, "song_files")), "staging_songs_judged")
+    judged = wh.table("staging_songs_judged")
+    wh.create(star.STAGING_SONGS)
+    wh.insert(staging.stage_songs(judged), "staging_songs", mode="overwrite")
+    wh.save(staging.song_rejects(judged), "staging_songs_rejects")
+    return wh.table("staging_songs")
+
+
+def validate_song_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarantine of the song load: each rejected song file with its reason."""
+    configure_session(spark)
+    return staging.song_rejects(staging.judge_song_files(read_table(spark, data_dir, "song_files")))
+
+
+def resume_staging_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage the log file by file with a commit ledger; a second run finds every file
+    committed and adds nothing. Returns the committed staged rows."""
+    configure_session(spark)
+    load = incremental.ResumableEventLoad(spark, new_run_dir(spark, "resume_stage"), _manifest(spark, data_dir))
+    lines = read_table(spark, data_dir, "log_lines")
+    load.run(lines)
+    load.run(lines)
+    return load.staged()
+
+
+def append_songplays_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build songplays for new log files only; a rerun over the same files adds nothing."""
+    events, catalogue = _inputs(spark, data_dir)
+    fact = incremental.FileIncrementalFact(spark, new_run_dir(spark, "append_fact"))
+    fact.run(events, catalogue)
+    fact.run(events, catalogue)
+    return fact.rows()
+
+
+def upsert_users_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the log's users into the existing users dimension and rewrite it."""
+    configure_session(spark)
+    merged = incremental.merge_users(read_table(spark, data_dir, "user_dim"), read_table(spark, data_dir, "play_log"))
+    wh = Warehouse.for_run(spark, "upsert_users")
+    wh.create(star.USERS)
+    wh.insert(merged, "users", mode="overwrite")
+    return wh.table("users")
+
+
+def upsert_songs_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage newly arrived song files (quarantining bad ones), merge them into the
+    songs dimension by song id, and rewrite it."""
+    configure_session(spark)
+    wh = Warehouse.for_run(spark, "upsert_songs")
+    wh.save(staging.judge_song_files(read_table(spark, data_dir, "song_files")), "staging_songs_judged")
+    judged = wh.table("staging_songs_judged")
+    wh.create(star.STAGING_SONGS)
+    wh.insert(staging.stage_songs(judged), "staging_songs", mode="overwrite")
+    wh.save(staging.song_rejects(judged), "staging_songs_rejects")
+    merged = incremental.merge_songs(read_table(spark, data_dir, "song_catalog"), wh.table("staging_songs"))
+    wh.create(star.SONGS)
+    wh.insert(merged, "songs", mode="overwrite")
+    return wh.table("songs")

@@ -1,6 +1,8 @@
 """The music star schema: seven table specs and the five star builds.
 
-Staging keeps the log's and catalogue's own column order. The star is one fact,
+Staging keeps the log's and catalogue's own column order, followed by lineage columns
+(the source file, and the line within it for the log) so any staged row can be traced
+to its source and reloaded per file. The star is one fact,
 ``songplays`` (one row per song play and catalogue record of the same title), and four
 dimensions: ``users`` (latest state of each user), ``songs`` (every catalogue record),
 ``artists`` (per-artist maxima) and ``time`` (calendar parts of each play instant).
@@ -21,7 +23,7 @@ STAGING_EVENTS = TableSpec(
         "artist string, auth string, first_name string, gender string, item_in_session int, "
         "last_name string, length double, level string, location string, method string, page string, "
         "registration double, session_id int, song string, status int, ts bigint, user_agent string, "
-        "user_id int"
+        "user_id int, file_path string, line_no int"
     ),
     max_length=(("gender", 1),),
 )
@@ -30,7 +32,8 @@ STAGING_SONGS = TableSpec(
     name="staging_songs",
     schema=flat_schema(
         "num_songs int, artist_id string, artist_latitude string, artist_longitude string, "
-        "artist_location string, artist_name string, song_id string, title string, duration double, year int"
+        "artist_location string, artist_name string, song_id string, title string, duration double, year int, "
+        "file_path string"
     ),
 )
 
