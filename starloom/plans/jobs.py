@@ -8,9 +8,13 @@ cluster's shared folder and return what they stored, read back.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starloom.operators.storage import Warehouse
+from starloom.operators import layout
+from starloom.operators.storage import Warehouse, conform
 from starloom.plans import analysis, etl, incremental, quality, reports, staging, star
 from starloom.session import configure_session, new_run_dir, shared_dir
 from starloom.sources.tables import read_table
@@ -384,3 +388,52 @@ def upsert_songs_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     wh.create(star.SONGS)
     wh.insert(merged, "songs", mode="overwrite")
     return wh.table("songs")
+
+
+# ------------------------------------------------------------------ stored layouts
+
+
+def write_songplays_bucketed(spark: SparkSession, data_dir: str, buckets: int = 8) -> DataFrame:
+    """Store the fact bucketed on songplay_id; return the stored table."""
+    events, catalogue = _inputs(spark, data_dir)
+    wh = Warehouse.for_run(spark, "songplays_bucketed")
+    fact = conform(star.build_songplays(events, catalogue), star.SONGPLAYS)
+    return layout.write_bucketed(fact, wh, "songplays", "songplay_id", buckets)
+
+
+def write_dimensions_sorted(spark: SparkSession, data_dir: str, files: int = 4) -> DataFrame:
+    """Store users, artists and time sorted on their keys; report rows and sortedness."""
+    events, catalogue = _inputs(spark, data_dir)
+    root = new_run_dir(spark, "sorted_dimensions")
+    built = {
+        "users": (star.USERS, star.build_users(events)),
+        "artists": (star.ARTISTS, star.build_artists(catalogue)),
+        "time": (star.TIME, star.build_time(star.build_songplays(events, catalogue))),
+    }
+    reports_ = []
+    for name, (spec, df) in built.items():
+        path = f"{root}/{name}"
+        layout.write_sorted(conform(df, spec), path, spec.sort_keys, files=files)
+        stored = spark.read.parquet(path)
+        count = stored.agg(F.count(F.lit(1)).alias("row_count"))
+        check = layout.sorted_report(stored, spec.sort_keys[0])
+        reports_.append(_one_row_report(name, count, check))
+    return reduce(DataFrame.unionByName, reports_)
+
+
+def _one_row_report(name: str, count: DataFrame, check: DataFrame) -> DataFrame:
+    # Both inputs are single-row aggregates; pairing them by a shared constant key keeps
+    # the result one row without an unconditioned join.
+    key = F.lit(1).alias("_k")
+    joined = count.select(key, "row_count").join(check.select(key, "sorted"), "_k")
+    return joined.select(F.lit(name).alias("table_name"), F.col("row_count").cast("bigint"), "sorted")
+
+
+def write_songplays_interleaved(spark: SparkSession, data_dir: str, files: int = 8) -> DataFrame:
+    """Store the fact Z-ordered on start_time, user_id, song_id and artist_id; return
+    the stored rows."""
+    events, catalogue = _inputs(spark, data_dir)
+    path = f"{new_run_dir(spark, 'songplays_interleaved')}/songplays"
+    fact = conform(star.build_songplays(events, catalogue), star.SONGPLAYS)
+    layout.write_interleaved(fact, path, star.SONGPLAYS.cluster_keys, files=files)
+    return spark.read.parquet(path)
