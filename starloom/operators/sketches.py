@@ -1,0 +1,67 @@
+"""Approximate aggregates with stated error bounds.
+
+``heavy_hitters`` is a mergeable frequent-items summary (Misra-Gries): each partition
+keeps at most ``k`` counters while it streams its Arrow batches, every reduction step
+subtracts the (k+1)-th largest counter from all of them, and the sum of subtractions
+is the partition's error bound (at most rows/(k+1)). Summaries merge by adding
+counters and errors, so the merged error stays below all rows/(k+1). Reported
+estimates add the merged error back, so they never undercount.
+"""
+
+from __future__ import annotations
+
+import pandas as pd
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+_SUMMARY = StructType(
+    [StructField("item", StringType()), StructField("count", LongType()), StructField("error", LongType())]
+)
+
+
+def _summarizer(column: str, k: int):
+    """Per-partition summary builder; a closure over pandas only, so it ships by value."""
+
+    def summarize(batches):
+        counts: dict = {}
+        error = 0
+        for pdf in batches:
+            for item, c in pdf[column].dropna().value_counts().items():
+                counts[item] = counts.get(item, 0) + int(c)
+            if len(counts) > k:
+                cut = sorted(counts.values(), reverse=True)[k]
+                error += cut
+                counts = {item: c - cut for item, c in counts.items() if c > cut}
+        items = list(counts)
+        yield pd.DataFrame(
+            {
+                "item": items + [None],
+                "count": [counts[i] for i in items] + [0],
+                "error": [0] * len(items) + [error],
+            }
+        )
+
+    return summarize
+
+
+def heavy_hitters(df: DataFrame, column: str, top: int = 50, k: int = 1000) -> DataFrame:
+    """The ``top`` most frequent non-NULL values of ``column`` with estimated counts.
+
+    Every estimate is at least the true count and at most the true count plus
+    rows/(k+1); every value more frequent than rows/(k+1) is in the summary, so any
+    value above that share of all rows is reported when it ranks in the top. Only
+    about k rows per partition are shuffled; the final ranking touches ``top`` rows.
+    """
+    summaries = df.select(F.col(column).cast("string").alias(column)).mapInPandas(_summarizer(column, k), _SUMMARY)
+    merged = summaries.groupBy("item").agg(F.sum("count").alias("count"), F.sum("error").alias("error"))
+    ranked = merged.where(F.col("item").isNotNull()).orderBy(F.desc("count"), F.asc("item")).limit(top)
+    bound = merged.where(F.col("item").isNull()).select("item", "count", "error")
+    # ``top`` ranked rows plus one error row: the window below spans at most top + 1 rows.
+    combined = ranked.select("item", "count", F.lit(0).cast("long").alias("error")).unionByName(bound)
+    total_error = F.sum("error").over(Window.partitionBy(F.lit(1)))
+    return (
+        combined.withColumn("_err", total_error)
+        .where(F.col("item").isNotNull())
+        .select(F.col("item").alias(column), (F.col("count") + F.col("_err")).alias("estimate"))
+    )

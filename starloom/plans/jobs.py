@@ -437,3 +437,21 @@ def write_songplays_interleaved(spark: SparkSession, data_dir: str, files: int =
     fact = conform(star.build_songplays(events, catalogue), star.SONGPLAYS)
     layout.write_interleaved(fact, path, star.SONGPLAYS.cluster_keys, files=files)
     return spark.read.parquet(path)
+
+
+# ------------------------------------------------------------------ approximate reports
+
+
+def approx_daily_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plays and estimated distinct listeners per UTC day."""
+    return reports.approx_daily_listeners(_events(spark, data_dir))
+
+
+def approx_song_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quantiles of played length per level."""
+    return reports.approx_song_length_quantiles(_events(spark, data_dir))
+
+
+def approx_top_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 most played titles from a compact frequent-items summary."""
+    return reports.approx_top_titles(_events(spark, data_dir))

@@ -20,6 +20,7 @@ from starloom.functions import (
     utc_date,
     weekday_sunday_first,
 )
+from starloom.operators.sketches import heavy_hitters
 from starloom.plans.star import build_artists, song_plays
 
 
@@ -477,3 +478,38 @@ def attribute_logged_out_events(events: DataFrame) -> DataFrame:
         F.when(F.col("_lo") == F.col("_hi"), F.col("_lo")).alias("attributed_user_id"),
         logged_in.alias("logged_in_users"),
     )
+
+
+# ---------------------------------------------------------------- approximate reports
+
+
+def approx_daily_listeners(events: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Per UTC day: exact plays by identified users, and distinct listeners estimated
+    with HyperLogLog++ at relative standard deviation ``rsd``."""
+    plays = _timed_plays(events).where(F.col("user_id").isNotNull())
+    return plays.groupBy(utc_date("ts").alias("play_date")).agg(
+        F.count(F.lit(1)).alias("plays"),
+        F.approx_count_distinct("user_id", rsd=rsd).alias("listeners"),
+    )
+
+
+def approx_song_length_quantiles(events: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per normalised level (NULL its own group): exact plays and the 50th, 90th and
+    99th percentile of played length, each within rank error plays/``accuracy``."""
+    plays = song_plays(events).where(F.col("length").isNotNull())
+    q = F.percentile_approx("length", [0.5, 0.9, 0.99], accuracy)
+    summary = plays.groupBy(normalized_level("level").alias("level")).agg(
+        F.count(F.lit(1)).alias("plays"), q.alias("q")
+    )
+    return summary.select(
+        "level", "plays", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99")
+    )
+
+
+def approx_top_titles(events: DataFrame, top: int = 50, counters: int = 1000) -> DataFrame:
+    """The ``top`` most played exact titles from a frequent-items summary of
+    ``counters`` counters per partition; each estimate overcounts by at most
+    plays/(counters+1)."""
+    plays = song_plays(events).where(F.col("song").isNotNull()).select("song")
+    found = heavy_hitters(plays, "song", top=top, k=counters)
+    return found.select("song", F.col("estimate").cast("bigint").alias("plays"))
