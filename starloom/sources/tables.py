@@ -12,3 +12,27 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     scan, so a report that needs two columns reads two columns.
     """
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` (any Hadoop-compatible URI) is a directory."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """The Parquet table ``name`` of ``data_dir`` as a file stream with its stored schema.
+
+    A table stored as a folder streams its files as they arrive; a table stored as a
+    single file is streamed from its parent folder with a file-name filter, since a
+    file stream needs a folder to watch.
+    """
+    path = f"{data_dir.rstrip('/')}/{name}.parquet"
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if is_directory(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
