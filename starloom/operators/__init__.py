@@ -1,6 +1,7 @@
 """Reusable DataFrame operators that know nothing about music."""
 
 from starloom.operators.modeling import (
+    broadcast_dimension_join,
     distinct_instants,
     greatest_first,
     group_max,
@@ -18,6 +19,7 @@ from starloom.operators.quality import (
 from starloom.operators.storage import TableSpec, Warehouse
 
 __all__ = [
+    "broadcast_dimension_join",
     "Check",
     "TableSpec",
     "Warehouse",

@@ -75,3 +75,33 @@ def group_max(df: DataFrame, keys: Sequence[str], columns: dict[str, str]) -> Da
 def distinct_instants(df: DataFrame, column: str) -> DataFrame:
     """The distinct values of one column (NULL kept as one value)."""
     return df.select(column).distinct()
+
+
+def broadcast_dimension_join(
+    fact: DataFrame,
+    dimension: DataFrame,
+    on: Sequence[tuple[str, str]],
+    how: str = "left",
+    max_rows: int = 2_000_000,
+    max_bytes: int = 256 * 1024 * 1024,
+) -> DataFrame:
+    """Join a fact to a dimension meant to be replicated to every task, so the fact is
+    not shuffled, but only when the dimension is proven small.
+
+    The dimension's rows and the bytes of their values (as text) are measured first,
+    in one aggregate over the dimension; only when both are under the limits is it
+    broadcast. Otherwise the join is left to Spark, which shuffles both sides or
+    converts to a broadcast at run time from measured sizes.
+    """
+    value_bytes = [F.octet_length(F.coalesce(F.col(f"`{c}`").cast("string"), F.lit(""))) for c in dimension.columns]
+    measured = dimension.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.coalesce(F.sum(sum(value_bytes[1:], value_bytes[0])), F.lit(0)).alias("bytes"),
+    ).first()
+    small = measured["rows"] <= max_rows and measured["bytes"] <= max_bytes
+    side = F.broadcast(dimension) if small else dimension
+    cond = None
+    for fcol, dcol in on:
+        term = fact[fcol] == side[dcol]
+        cond = term if cond is None else cond & term
+    return fact.join(side, cond, how)

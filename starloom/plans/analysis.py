@@ -5,23 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.operators.modeling import broadcast_dimension_join
+
 
 def enrich_songplays(tables: dict[str, DataFrame]) -> DataFrame:
     """Each fact row joined (left, exact equality) to its user, song, artist and time
     rows. NULL keys match nothing; a song id repeated in ``songs`` fans the row out.
 
-    No join is forced to broadcast: ``users`` and ``artists`` are small, but ``songs``
-    and ``time`` grow with the data, so adaptive execution picks per join from sizes.
+    ``users`` and ``artists`` are the replicated dimensions of the star: they are
+    broadcast when their measured size allows, so the fact is not shuffled for them.
+    ``songs`` and ``time`` grow with the data and are never forced to broadcast;
+    adaptive execution picks those joins from run-time sizes.
     """
     fact = tables["songplays"].alias("f")
-    users = tables["users"].select("user_id", "first_name", "last_name").alias("u")
+    users = tables["users"].select(F.col("user_id").alias("u_user_id"), "first_name", "last_name")
     songs = tables["songs"].select("song_id", "title", "duration").alias("s")
-    artists = tables["artists"].select("artist_id", "name").alias("a")
+    artists = tables["artists"].select(F.col("artist_id").alias("a_artist_id"), "name")
     time = tables["time"].select("start_time", "hour", "weekday").alias("t")
+    with_users = broadcast_dimension_join(fact, users, [("user_id", "u_user_id")])
+    with_artists = broadcast_dimension_join(with_users, artists, [("artist_id", "a_artist_id")])
     return (
-        fact.join(users, F.col("f.user_id") == F.col("u.user_id"), "left")
-        .join(songs, F.col("f.song_id") == F.col("s.song_id"), "left")
-        .join(artists, F.col("f.artist_id") == F.col("a.artist_id"), "left")
+        with_artists.join(songs, F.col("f.song_id") == F.col("s.song_id"), "left")
         .join(time, F.col("f.start_time") == F.col("t.start_time"), "left")
         .select(
             "f.songplay_id",
@@ -30,11 +34,11 @@ def enrich_songplays(tables: dict[str, DataFrame]) -> DataFrame:
             "f.song_id",
             "f.artist_id",
             "f.level",
-            "u.first_name",
-            "u.last_name",
+            "first_name",
+            "last_name",
             "s.title",
             "s.duration",
-            "a.name",
+            "name",
             "t.hour",
             "t.weekday",
         )

@@ -14,8 +14,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from starloom.operators.storage import Warehouse
-from starloom.plans import star
+from starloom.plans import staging, star
 from starloom.plans.staging import with_lineage
+from starloom.sources.files import read_text_files, read_text_lines
 
 STAR_ORDER = ["songplays", "users", "songs", "artists", "time"]
 REPORT_ORDER = ["staging_events", "staging_songs", *STAR_ORDER]
@@ -60,3 +61,42 @@ def run_etl(wh: Warehouse, events: DataFrame, catalogue: DataFrame, mode: str =
     load_staging(wh, events, catalogue, mode)
     fill_star(wh, mode)
     return row_counts(wh)
+
+
+def load_raw_staging(
+    wh: Warehouse,
+    log_uri: str,
+    manifest: DataFrame,
+    song_uri: str,
+    mode: str = "overwrite",
+) -> None:
+    """Stage raw JSON from two prefixes: every log file under ``log_uri`` through the
+    path manifest, every song file under ``song_uri`` by key name. Bad lines and files
+    go to ``staging_events_rejects`` and ``staging_songs_rejects``. The manifest is
+    checked before any file is read."""
+    spark = wh.spark
+    paths = staging.manifest_paths(manifest)
+    judged_events = staging.judge_event_lines(read_text_lines(spark, log_uri), paths)
+    wh.save(judged_events, "staging_events_judged")
+    judged_events = wh.table("staging_events_judged")
+    judged_songs = staging.judge_song_files(read_text_files(spark, song_uri))
+    wh.save(judged_songs, "staging_songs_judged")
+    judged_songs = wh.table("staging_songs_judged")
+    wh.insert(staging.stage_events(judged_events), "staging_events", mode)
+    wh.insert(staging.stage_songs(judged_songs), "staging_songs", mode)
+    wh.save(staging.event_rejects(judged_events), "staging_events_rejects", mode)
+    wh.save(staging.song_rejects(judged_songs), "staging_songs_rejects", mode)
+
+
+def run_raw_etl(
+    wh: Warehouse,
+    log_uri: str,
+    manifest: DataFrame,
+    song_uri: str,
+    mode: str = "overwrite",
+) -> DataFrame:
+    """The whole load from raw JSON: stage both prefixes, fill the star, report counts."""
+    prepare(wh)
+    load_raw_staging(wh, log_uri, manifest, song_uri, mode)
+    fill_star(wh, mode)
+    return row_counts(wh)
