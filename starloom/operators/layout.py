@@ -96,9 +96,11 @@ def _quantile_bounds(values: list, count: int) -> list:
     return sorted({distinct[int(step * (i + 1))] for i in range(count)})
 
 
-def zorder_value(df: DataFrame, keys: Sequence[str], bits: int = 8, sample_rows: int = 100_000, seed: int = 7) -> DataFrame:
+def zorder_value(df: DataFrame, keys: Sequence[str], bits: int = 6, sample_rows: int = 20_000, seed: int = 7) -> DataFrame:
     """Add ``_zorder``: the bits of each key's order-preserving bucket (0 to
-    2**bits - 1), interleaved so every key weighs the same.
+    2**bits - 1), interleaved so every key weighs the same. Six bits per key give
+    2**24 cells for four keys, far more than files, while keeping each bucket lookup a
+    tree of 63 comparisons that stays inside generated code.
 
     Buckets come from quantiles of a uniform random sample of at most ``sample_rows``
     rows: each partition keeps its ``sample_rows`` rows of smallest random tag, and the
@@ -127,7 +129,7 @@ def zorder_value(df: DataFrame, keys: Sequence[str], bits: int = 8, sample_rows:
 
 
 def write_interleaved(
-    df: DataFrame, path: str, keys: Sequence[str], bits: int = 8, files: int | None = None, max_rows_per_file: int = 5_000_000
+    df: DataFrame, path: str, keys: Sequence[str], bits: int = 6, files: int | None = None, max_rows_per_file: int = 5_000_000
 ) -> None:
     """Store ``df`` clustered with equal weight on ``keys`` (a Z-order): files hold
     ranges of the interleaved value, so a filter on any one key skips files."""

@@ -88,14 +88,14 @@ class FileLedger:
         """
         pending = self.pending(source)
         group = F.pmod(F.xxhash64(F.col(self.key)), F.lit(batches))
+        # The batch numbers that still have files: at most ``batches`` values.
+        todo = sorted(r[0] for r in pending.select(group.alias("g")).distinct().collect())
         written = 0
-        for b in range(batches):
+        for b in todo:
             if stop_after is not None and written >= stop_after:
                 break
             part = pending.where(group == b)
             files = part.select(self.key).distinct()
-            if files.isEmpty():
-                continue
             outputs = build(part)
             self.commit(outputs, files)
             written += 1

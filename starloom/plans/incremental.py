@@ -23,8 +23,9 @@ class ResumableEventLoad:
 
     def _judge(self, lines: DataFrame) -> dict[str, DataFrame]:
         judged = staging.judge_event_lines(lines, self.paths)
-        # Good lines are kept as typed rows; only rejected lines keep their text.
-        return {"lines": judged.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))}
+        # Typed records are stored once; the line text is kept only where it may be quarantined.
+        suspect = ~F.col("_well_formed") | ~F.col("_good") | (F.col("_records") > 1)
+        return {"lines": judged.withColumn("line", F.when(suspect, F.col("line")))}
 
     def run(self, lines: DataFrame, batches: int = 4, stop_after: int | None = None) -> int:
         return self.ledger.load(lines, self._judge, batches=batches, stop_after=stop_after)

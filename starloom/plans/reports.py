@@ -411,37 +411,54 @@ def profile_events(events: DataFrame) -> DataFrame:
     """One row per column: table rows, NULLs, distinct non-NULL values, and the least
     and greatest values as text (numbers compared as numbers, text byte-wise).
 
-    One aggregate over the table computes every column's figures; the result is turned
-    into one row per column with ``stack``-like explode of a fixed 19-element array.
+    Two passes, both map-side combined: one aggregate computes every column's NULL
+    count, minimum and maximum in its own type; distinct values are counted from a
+    long form of (column, value text) pairs deduplicated per partition before the
+    shuffle. Distinct counting column by column inside one aggregate would instead
+    copy every row once per column through a single huge expression.
     """
     fields = [(f.name, f.dataType.simpleString()) for f in events.schema.fields]
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for name, _ in fields:
-        aggs += [
-            F.count(name).alias(f"{name}__n"),
-            F.count_distinct(name).alias(f"{name}__d"),
-            F.min(name).alias(f"{name}__min"),
-            F.max(name).alias(f"{name}__max"),
-        ]
+        aggs += [F.count(name).alias(f"{name}__n"), F.min(name).alias(f"{name}__min"), F.max(name).alias(f"{name}__max")]
     summary = events.agg(*aggs)
-    rows = []
-    for name, data_type in fields:
-        rows.append(
-            F.struct(
-                F.lit(name).alias("column_name"),
-                (F.col("_rows") - F.col(f"{name}__n")).alias("nulls"),
-                F.col(f"{name}__d").alias("distinct_values"),
-                _value_text(f"{name}__min", data_type).alias("min_value"),
-                _value_text(f"{name}__max", data_type).alias("max_value"),
+    figures = summary.select(
+        F.col("_rows").alias("rows"),
+        F.explode(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(name).alias("column_name"),
+                        (F.col("_rows") - F.col(f"{name}__n")).alias("nulls"),
+                        _value_text(f"{name}__min", data_type).alias("min_value"),
+                        _value_text(f"{name}__max", data_type).alias("max_value"),
+                    )
+                    for name, data_type in fields
+                ]
             )
-        )
-    return summary.select(F.col("_rows").alias("rows"), F.explode(F.array(*rows)).alias("p")).select(
-        "p.column_name",
+        ).alias("p"),
+    ).select("p.column_name", "rows", "p.nulls", "p.min_value", "p.max_value")
+    pairs = events.select(
+        F.explode(
+            F.array(*[F.struct(F.lit(name).alias("column_name"), F.col(name).cast("string").alias("v")) for name, _ in fields])
+        ).alias("p")
+    ).select("p.column_name", "p.v")
+    distinct = (
+        pairs.where(F.col("v").isNotNull())
+        .select("column_name", "v")
+        .distinct()
+        .groupBy("column_name")
+        .agg(F.count(F.lit(1)).alias("distinct_values"))
+    )
+    # Both sides hold one row per column of the table (a fixed, small number).
+    joined = figures.join(F.broadcast(distinct), "column_name", "left")
+    return joined.select(
+        "column_name",
         F.col("rows").cast("bigint").alias("rows"),
-        F.col("p.nulls").cast("bigint").alias("nulls"),
-        F.col("p.distinct_values").cast("bigint").alias("distinct_values"),
-        "p.min_value",
-        "p.max_value",
+        F.col("nulls").cast("bigint").alias("nulls"),
+        F.coalesce(F.col("distinct_values"), F.lit(0)).cast("bigint").alias("distinct_values"),
+        "min_value",
+        "max_value",
     )
 
 

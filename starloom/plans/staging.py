@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.storage import flat_schema
 from starloom.plans import star
-from starloom.sources.jsontext import path_keys, rejected_texts, stage_texts, staged_rows
+from starloom.sources.jsontext import judge_records, path_keys, rejected_texts, staged_rows
 
 EVENT_COLUMNS = flat_schema(
     "artist string, auth string, first_name string, gender string, item_in_session int, "
@@ -41,8 +41,8 @@ def manifest_paths(manifest: DataFrame, expected: int = len(EVENT_COLUMNS.fields
 
 
 def judge_event_lines(lines: DataFrame, paths: list[list[str]]) -> DataFrame:
-    """Every log line judged and typed (see ``stage_texts``)."""
-    return stage_texts(lines, "line", EVENT_COLUMNS, paths, keep=["file_path", "line_no"], max_length=EVENT_MAX_LENGTH)
+    """Every record of every log line, typed and judged (see ``judge_records``)."""
+    return judge_records(lines, "line", EVENT_COLUMNS, paths, keep=["file_path", "line_no"], max_length=EVENT_MAX_LENGTH)
 
 
 def stage_events(judged: DataFrame) -> DataFrame:
@@ -56,9 +56,9 @@ def event_rejects(judged: DataFrame) -> DataFrame:
 
 
 def judge_song_files(files: DataFrame) -> DataFrame:
-    """Every song file judged and typed; keys match column names exactly."""
+    """Every record of every song file, typed and judged; keys match column names exactly."""
     paths = [[f.name] for f in SONG_COLUMNS.fields]
-    return stage_texts(files, "body", SONG_COLUMNS, paths, keep=["file_path"])
+    return judge_records(files, "body", SONG_COLUMNS, paths, keep=["file_path"])
 
 
 def stage_songs(judged: DataFrame) -> DataFrame:

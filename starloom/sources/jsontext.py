@@ -10,10 +10,11 @@ Splitting a text into records is the one step Spark's JSON expressions cannot do
 exactly: they read only the first object of a text and rewrite number text ('35.10'
 becomes '35.1'). A small Arrow-batched helper therefore splits each text with the
 standard library's decoder, keeping every scalar as its exact source text, and hands
-back one flat JSON object of strings per record. Everything after that (path lookup,
-type conversion, validation, explode, quarantine) is built-in Spark expressions, and
-all records of one text are judged inside one row, so no shuffle is needed to reject
-a whole text.
+back one flat JSON object of strings per record. Everything after that (explode,
+path lookup, type conversion, validation, quarantine) is built-in, code-generated
+Spark expressions. A text with one record (nearly all of them) is judged by that
+record alone; only the rare texts with several records are grouped to reject the
+whole text when one record is bad, so that shuffle stays small.
 """
 
 from __future__ import annotations
@@ -142,7 +143,7 @@ def _convert(raw: Column, data_type: DataType) -> tuple[Column, Column]:
     Text columns take any scalar as is. In numeric columns a missing key, JSON null
     or an empty string gives NULL; a (possibly quoted) number of the column's type
     converts; anything else, including a fraction in an integer column, is bad (the
-    value is then NULL, which ``stage_texts`` detects against the raw text).
+    value is then NULL, which ``judge_records`` detects against the raw text).
     """
     if isinstance(data_type, StringType):
         return raw, F.lit(True)
@@ -157,7 +158,17 @@ def _convert(raw: Column, data_type: DataType) -> tuple[Column, Column]:
     return typed, empty | typed.isNotNull()
 
 
-def stage_texts(
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread round-robin over the cluster's default parallelism when its scan
+    yields fewer partitions (a single small file or row group), so the per-text work
+    below runs on every core. Inputs already split wider are left as they are."""
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
+def judge_records(
     texts: DataFrame,
     text_column: str,
     schema: StructType,
@@ -165,58 +176,72 @@ def stage_texts(
     keep: Sequence[str],
     max_length: dict | None = None,
 ) -> DataFrame:
-    """Judge every text and type its records.
+    """One row per record of every text (one row, with NULL values, for a text with
+    no record), typed by ``schema``, with:
 
-    Returns one row per input text with ``keep`` columns, the text, ``reason`` (NULL
-    for a good text, else 'malformed' or 'bad_value') and ``rows``: an array of typed
-    record structs following ``schema`` (NULL for bad texts).
+    - ``_well_formed``: the text is a sequence of JSON objects;
+    - ``_records``: how many records the text holds;
+    - ``_good``: this record's values all convert and obey the column rules.
 
-    The records of a text are handled as arrays in a few steps, each computing an
-    expression once per record: parse to a map, look up the raw text of every path,
-    convert, then check every conversion and column rule.
+    Records are exploded before typing so every conversion is an ordinary,
+    code-generated expression.
     """
     if len(paths) != len(schema.fields):
         raise ValueError(f"{len(paths)} paths for {len(schema.fields)} columns")
     max_length = dict(max_length or {})
-    names = [f.name for f in schema.fields]
-    split = texts.select(*keep, F.col(text_column), _split_texts(F.col(text_column)).alias("_split"))
-    maps = F.transform(F.col("_split.records"), lambda r: F.from_json(r, "map<string,string>"))
-    raws = F.transform(maps, lambda m: F.struct(*[_lookup(m, k).alias(n) for n, k in zip(names, paths)]))
-
-    def convert(raw: Column) -> Column:
-        parts = [_convert(raw[f.name], f.dataType) for f in schema.fields]
-        return F.struct(
-            F.struct(*[v.alias(n) for (v, _), n in zip(parts, names)]).alias("row"),
-            raw.alias("raw"),
-        )
-
-    def good(t: Column) -> Column:
-        ok = F.lit(True)
-        for f in schema.fields:
-            value, raw = t["row"][f.name], t["raw"][f.name]
-            if not isinstance(f.dataType, StringType):
-                ok = ok & (raw.isNull() | (raw == "") | value.isNotNull())
-            if f.name in max_length:
-                ok = ok & (F.coalesce(F.length(value), F.lit(0)) <= max_length[f.name])
-        return ok
-
-    typed = F.transform(raws, convert)
-    judged = split.select(*keep, F.col(text_column), F.col("_split.well_formed").alias("_wf"), typed.alias("_typed"))
-    reason = F.when(~F.col("_wf"), F.lit("malformed")).when(~F.forall(F.col("_typed"), good), F.lit("bad_value"))
-    return judged.select(
+    split = spread(texts.select(*keep, text_column)).select(
+        *keep, text_column, _split_texts(F.col(text_column)).alias("_split")
+    )
+    exploded = split.select(
         *keep,
-        F.col(text_column),
-        reason.alias("reason"),
-        F.when(reason.isNull(), F.transform(F.col("_typed"), lambda t: t["row"])).alias("rows"),
+        text_column,
+        F.col("_split.well_formed").alias("_well_formed"),
+        F.size("_split.records").alias("_records"),
+        F.explode_outer("_split.records").alias("_record"),
+    ).withColumn("_map", F.from_json("_record", "map<string,string>"))
+    raws = [(f, _lookup(F.col("_map"), k)) for f, k in zip(schema.fields, paths)]
+    with_raw = exploded.select(*keep, text_column, "_well_formed", "_records", *[r.alias(f"_raw_{f.name}") for f, r in raws])
+    typed_cols, good = [], F.col("_records") > 0
+    for f in schema.fields:
+        raw = F.col(f"_raw_{f.name}")
+        value, ok = _convert(raw, f.dataType)
+        typed_cols.append(value.alias(f.name))
+        if not isinstance(f.dataType, StringType):
+            good = good & ok
+        if f.name in max_length:
+            good = good & (F.coalesce(F.length(raw), F.lit(0)) <= max_length[f.name])
+    return with_raw.select(*keep, text_column, "_well_formed", "_records", *typed_cols, good.alias("_good"))
+
+
+def _bad_multi_texts(records: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Texts holding several records of which one is bad (a rare, small set)."""
+    return (
+        records.where(F.col("_well_formed") & (F.col("_records") > 1) & ~F.col("_good"))
+        .select(*keep)
+        .distinct()
     )
 
 
-def staged_rows(judged: DataFrame, schema: StructType, keep: Sequence[str]) -> DataFrame:
-    """The typed rows of good texts: one row per record, schema columns then ``keep``."""
-    good = judged.where(F.col("reason").isNull()).select(*keep, F.explode("rows").alias("_r"))
-    return good.select(*[F.col(f"_r.{f.name}").alias(f.name) for f in schema.fields], *keep)
+def staged_rows(records: DataFrame, schema: StructType, keep: Sequence[str]) -> DataFrame:
+    """Typed rows of good texts: one row per record, schema columns then ``keep``.
 
-
-def rejected_texts(judged: DataFrame, text_column: str, keep: Sequence[str]) -> DataFrame:
-    """The quarantine: one row per bad text with its reason."""
-    return judged.where(F.col("reason").isNotNull()).select(*keep, "reason", text_column)
+    A text with one record is decided by that record alone; only texts with several
+    records are checked against their siblings, through a join restricted to them.
+    """
+    good = records.where(F.col("_well_formed") & F.col("_good"))
+    cols = [*[f.name for f in schema.fields], *keep]
+    single = good.where(F.col("_records") == 1).select(*cols)
+    multi = good.where(F.col("_records") > 1).join(_bad_multi_texts(records, keep), list(keep), "left_anti")
+    return single.unionByName(multi.select(*cols))
+
+
+def rejected_texts(records: DataFrame, text_column: str, keep: Sequence[str]) -> DataFrame:
+    """The quarantine: one row per bad text with its reason ('malformed' when the text
+    is not a sequence of JSON objects, else 'bad_value'). Only suspect rows (malformed,
+    bad, or from a multi-record text) reach the grouping, so its shuffle is small."""
+    suspects = records.where(~F.col("_well_formed") | ~F.col("_good") & (F.col("_records") > 0) | (F.col("_records") > 1))
+    per_text = suspects.groupBy(*keep, text_column).agg(
+        F.min("_well_formed").alias("_wf"), F.min(F.col("_good") | (F.col("_records") == 0)).alias("_all_good")
+    )
+    reason = F.when(~F.col("_wf"), F.lit("malformed")).when(~F.col("_all_good"), F.lit("bad_value"))
+    return per_text.select(*keep, reason.alias("reason"), text_column).where(F.col("reason").isNotNull())
