@@ -5,8 +5,10 @@ from starloom.operators.modeling import (
     distinct_instants,
     greatest_first,
     group_max,
+    hot_keys,
     latest_per_key,
     left_lookup_join,
+    salted_left_join,
 )
 from starloom.operators.quality import (
     Check,
@@ -30,7 +32,9 @@ __all__ = [
     "distinct_instants",
     "greatest_first",
     "group_max",
+    "hot_keys",
     "latest_per_key",
     "left_lookup_join",
     "run_checks",
+    "salted_left_join",
 ]

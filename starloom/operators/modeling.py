@@ -105,3 +105,47 @@ def broadcast_dimension_join(
         term = fact[fcol] == side[dcol]
         cond = term if cond is None else cond & term
     return fact.join(side, cond, how)
+
+
+def hot_keys(df: DataFrame, key: str, share: float) -> DataFrame:
+    """Values of ``key`` held by more than ``share`` of the rows of ``df`` (NULL never).
+
+    Counted with a map-side combined aggregate against the total row count (a scalar
+    subquery), so the plan stays lazy. At most ``1 / share`` values can qualify, which is
+    the proven bound that makes the result safe to broadcast.
+    """
+    if not 0.0 < share < 1.0:
+        raise ValueError("share must be within (0, 1)")
+    total = df.select(F.count(F.lit(1))).scalar()
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    return counts.where(F.col("_n") > total * F.lit(share)).select(F.col(key).alias("_hot_key"))
+
+
+def salted_left_join(
+    left: DataFrame,
+    right: DataFrame,
+    left_key: str,
+    right_key: str,
+    hot_share: float = 0.001,
+    salts: int = 32,
+) -> DataFrame:
+    """Left outer equi-join on one key that stays balanced when a key value holds a large
+    share of the left rows.
+
+    Left rows of a hot key (see ``hot_keys``) are spread over ``salts`` buckets by a
+    hash of their row position, so even identical copies of one row are split; the
+    right rows of hot keys, few by nature of a lookup table, are copied once per bucket.
+    Other keys use bucket 0 and join as usual. The result equals the plain left join.
+    """
+    hot = F.broadcast(hot_keys(left, left_key, hot_share).withColumn("_is_hot", F.lit(True)))
+    flagged_left = left.join(hot, left[left_key] == hot["_hot_key"], "left")
+    spread = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(salts))
+    salted_left = flagged_left.withColumn("_salt", F.when(F.col("_is_hot"), spread).otherwise(F.lit(0).cast("long")))
+    salted_left = salted_left.drop("_hot_key", "_is_hot")
+    flagged_right = right.join(hot, right[right_key] == hot["_hot_key"], "left")
+    copies = F.when(F.col("_is_hot"), F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))).otherwise(
+        F.array(F.lit(0).cast("long"))
+    )
+    salted_right = flagged_right.withColumn("_rsalt", F.explode(copies)).drop("_hot_key", "_is_hot")
+    cond = (salted_left[left_key] == salted_right[right_key]) & (salted_left["_salt"] == salted_right["_rsalt"])
+    return salted_left.join(salted_right, cond, "left").drop("_salt", "_rsalt")

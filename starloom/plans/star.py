@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions import calendar_parts, epoch_ms_to_timestamp, surrogate_key
-from starloom.operators.modeling import group_max, latest_per_key, left_lookup_join
+from starloom.operators.modeling import group_max, latest_per_key, salted_left_join
 from starloom.operators.storage import TableSpec, flat_schema
 
 STAGING_EVENTS = TableSpec(
@@ -97,6 +97,10 @@ ALL_SPECS = STAGING_SPECS + STAR_SPECS
 
 SONGPLAYS_COLUMNS = SONGPLAYS.columns
 
+# A title counts as hot in the fact's title join when it holds more than this share of
+# all plays (so at most 1,000 titles are hot, and their list is safe to broadcast).
+HOT_TITLE_SHARE = 0.001
+
 
 def song_plays(events: DataFrame) -> DataFrame:
     """Log events that are song plays: page exactly 'NextSong' (NULL pages are not)."""
@@ -123,7 +127,9 @@ def build_songplays(events: DataFrame, catalogue: DataFrame, keep: tuple[str, ..
         *keep,
     )
     songs = catalogue.select(F.col("title").alias("_title"), "song_id", "artist_id")
-    joined = left_lookup_join(plays, songs, [("song", "_title")])
+    # A popular title may take a large share of all plays: its plays are spread over
+    # salt buckets instead of landing in one join task.
+    joined = salted_left_join(plays, songs, "song", "_title", hot_share=HOT_TITLE_SHARE)
     return joined.select(
         surrogate_key("user_id", "song_id", "start_time").alias("songplay_id"),
         "start_time",

@@ -69,3 +69,30 @@ def test_interleaved_fact_keeps_rows(spark, sf001):
     events = spark.read.parquet(f"{sf001}/play_log.parquet")
     catalogue = spark.read.parquet(f"{sf001}/song_catalog.parquet")
     assert _rows(stored) == _rows(star.build_songplays(events, catalogue))
+
+
+def test_salted_join_equals_plain_join_under_skew(spark):
+    """A key holding a third of the left rows, with identical copies, and a right side
+    with repeated keys: the salted join returns exactly the plain left join's rows."""
+    from starloom.operators.modeling import hot_keys, salted_left_join
+
+    left_rows = [("hot", 1)] * 3000 + [(f"k{i % 50}", i) for i in range(6000)] + [(None, 7)]
+    right_rows = [("hot", "a"), ("hot", "b"), ("k1", "c"), ("k1", "c"), ("zz", "d"), (None, "e")]
+    left = spark.createDataFrame(left_rows, "k string, v int").repartition(4)
+    right = spark.createDataFrame(right_rows, "rk string, w string")
+    assert [r._hot_key for r in hot_keys(left, "k", 0.1).collect()] == ["hot"]
+    salted = salted_left_join(left, right, "k", "rk", hot_share=0.1, salts=8)
+    plain = left.join(right, left.k == right.rk, "left")
+    assert _rows(salted) == _rows(plain)
+    # At this size adaptive execution would merge everything into one task; turn that
+    # off to see where the hot key's rows are joined, as they would be at scale.
+    saved = {k: spark.conf.get(k) for k in ["spark.sql.adaptive.coalescePartitions.enabled", "spark.sql.autoBroadcastJoinThreshold"]}
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = salted_left_join(left, right, "k", "rk", hot_share=0.1, salts=8)
+        per_task = joined.where("k = 'hot'").groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+    assert len(per_task) > 4
