@@ -455,3 +455,17 @@ def approx_song_length_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 def approx_top_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 most played titles from a compact frequent-items summary."""
     return reports.approx_top_titles(_events(spark, data_dir))
+
+
+# ------------------------------------------------------------------ further checks
+
+
+def song_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Song ids whose catalogue records disagree."""
+    return reports.song_id_conflicts(_catalogue(spark, data_dir))
+
+
+def user_dim_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user known to the earlier users dimension and the log: what changed."""
+    configure_session(spark)
+    return reports.user_dim_changes(read_table(spark, data_dir, "user_dim"), read_table(spark, data_dir, "play_log"))

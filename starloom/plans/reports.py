@@ -21,6 +21,8 @@ from starloom.functions import (
     weekday_sunday_first,
 )
 from starloom.operators.sketches import heavy_hitters
+from starloom.operators.modeling import latest_per_key
+from starloom.plans import star
 from starloom.plans.star import build_artists, song_plays
 
 
@@ -530,3 +532,38 @@ def approx_top_titles(events: DataFrame, top: int = 50, counters: int = 1000) ->
     plays = song_plays(events).where(F.col("song").isNotNull()).select("song")
     found = heavy_hitters(plays, "song", top=top, k=counters)
     return found.select("song", F.col("estimate").cast("bigint").alias("plays"))
+
+
+def song_id_conflicts(catalogue: DataFrame) -> DataFrame:
+    """Song ids held by several catalogue records that disagree on title, artist, year
+    or duration, with how many distinct non-NULL values each attribute takes. This is
+    the detail behind a failed uniqueness check on the songs dimension: exact copies
+    of one record are not listed, only records that really differ."""
+    per_id = catalogue.where(F.col("song_id").isNotNull()).groupBy("song_id").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_distinct("title").alias("titles"),
+        F.count_distinct("artist_id").alias("artists"),
+        F.count_distinct("year").alias("years"),
+        F.count_distinct("duration").alias("durations"),
+        F.count_distinct(F.struct("title", "artist_id", "year", "duration")).alias("_versions"),
+    )
+    return per_id.where(F.col("_versions") > 1).drop("_versions")
+
+
+def user_dim_changes(existing: DataFrame, events: DataFrame) -> DataFrame:
+    """For each user in both an earlier users dimension and the log, the earlier and
+    latest level and last name, and which of the four attributes changed (NULL-safe).
+    An earlier dimension that holds a user twice is reduced to its greatest row first."""
+    values = list(star.USER_VALUES)
+    latest = star.build_users(events)
+    earlier = latest_per_key(existing.where(F.col("user_id").isNotNull()), ["user_id"], [], values)
+    joined = earlier.alias("e").join(latest.alias("l"), "user_id", "inner")
+    changed = [(~F.col(f"e.{v}").eqNullSafe(F.col(f"l.{v}"))).alias(f"{v}_changed") for v in values]
+    return joined.select(
+        "user_id",
+        F.col("e.level").alias("earlier_level"),
+        F.col("l.level").alias("latest_level"),
+        F.col("e.last_name").alias("earlier_last_name"),
+        F.col("l.last_name").alias("latest_last_name"),
+        *changed,
+    )

@@ -46,6 +46,11 @@ CASES = [
     (jobs.run_etl, "etl_row_counts"),
     (jobs.rerun_etl_append, "etl_append_row_counts"),
     (jobs.run_quality_checks, "star_key_checks"),
+    (jobs.song_id_conflicts, "song_id_conflicts"),
+    (jobs.user_dim_changes, "user_dim_changes"),
+    (jobs.upsert_users_dimension, "merged_users"),
+    (jobs.append_songplays_by_file, "songplays_by_file"),
+    (jobs.write_dimensions_sorted, "sorted_dimensions"),
 ]
 
 # Checks whose result is empty on consistent data: compared, but allowed to be empty.
