@@ -5,6 +5,7 @@ close while later files (holding late rows) still arrive."""
 from __future__ import annotations
 
 import glob
+import shutil
 import os
 import tempfile
 
@@ -86,3 +87,32 @@ def test_batch_sessions_match_sql(spark, odd):
     configure_session(spark)
     events = spark.read.parquet(f"{odd}/play_log.parquet")
     assert_same(streams.batch_sessions(events), odd, statement("activity_sessions"))
+
+
+def test_stream_staging_picks_up_new_files_once(spark, split_log, sf001):
+    """Run on half of the log files, then again after the rest arrive, with the same
+    checkpoint: every file is staged exactly once."""
+    from starloom.plans import staging
+
+    configure_session(spark)
+    incoming = tempfile.mkdtemp(prefix="starloom-incoming-")
+    parts = sorted(glob.glob(f"{split_log}/log_lines.parquet/part-*.parquet"))
+    for part in parts[: len(parts) // 2]:
+        shutil.copy2(part, incoming)
+    root = tempfile.mkdtemp(prefix="starloom-stage-run-")
+    paths = staging.manifest_paths(spark.read.parquet(f"{sf001}/path_manifest.parquet"))
+    schema = spark.read.parquet(f"{sf001}/log_lines.parquet").schema
+
+    def run():
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 2).parquet(incoming)
+        streams.stage_log_lines(stream, paths, root)
+
+    run()
+    first = spark.read.parquet(f"{root}/staging_events").count()
+    for part in parts[len(parts) // 2 :]:
+        shutil.copy2(part, incoming)
+    run()
+    run()
+    got = spark.read.parquet(f"{root}/staging_events").drop("_batch")
+    assert 0 < first < got.count()
+    assert _rows(got) == _rows(jobs.load_staging_events(spark, sf001))
