@@ -49,9 +49,10 @@ def write_sorted(df: DataFrame, path: str, keys: Sequence[str], files: int | Non
 
 
 def sorted_report(stored: DataFrame, key: str) -> DataFrame:
-    """One row ``sorted``: true when every file's rows are in ``key`` order (NULL first)
-    and the files' key ranges do not overlap. Works from per-file figures: a window per
-    file over row positions, then a window over one summary row per file."""
+    """One row ``row_count, sorted``: the stored rows, and whether every file's rows are
+    in ``key`` order (NULL first) with the files' key ranges not overlapping. Works from
+    per-file figures: a window per file over row positions, then a window over one
+    summary row per file."""
     rows = stored.select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.row_index").alias("pos"),
@@ -60,17 +61,20 @@ def sorted_report(stored: DataFrame, key: str) -> DataFrame:
     in_file = Window.partitionBy("file").orderBy("pos")
     steps = rows.withColumn("prev", F.lag("k").over(in_file))
     per_file = steps.groupBy("file").agg(
+        F.count(F.lit(1)).alias("n"),
         F.min("k").alias("lo"),
         F.max("k").alias("hi"),
         F.count(F.when(F.col("prev") > F.col("k"), True)).alias("disorder"),
     )
+    # One row per file: the number of files, not of rows, bounds this window.
     across = Window.orderBy("lo", "hi")
     ordered = per_file.withColumn("prev_hi", F.lag("hi").over(across))
     return ordered.agg(
-        (
-            (F.sum("disorder") == 0)
-            & (F.count(F.when(F.col("prev_hi") >= F.col("lo"), True)) == 0)
-        ).alias("sorted")
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("row_count"),
+        F.coalesce(
+            (F.sum("disorder") == 0) & (F.count(F.when(F.col("prev_hi") >= F.col("lo"), True)) == 0),
+            F.lit(True),
+        ).alias("sorted"),
     )
 
 

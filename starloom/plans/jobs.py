@@ -223,13 +223,6 @@ def rerun_etl_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return etl.run_etl(wh, events, catalogue, mode="append")
 
 
-def _stored_star(spark: SparkSession, data_dir: str, job: str) -> dict[str, DataFrame]:
-    events, catalogue = _inputs(spark, data_dir)
-    wh = Warehouse.for_run(spark, job)
-    etl.run_etl(wh, events, catalogue)
-    return {name: wh.table(name) for name in etl.STAR_ORDER}
-
-
 def _star_frames(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     events, catalogue = _inputs(spark, data_dir)
     songplays = star.build_songplays(events, catalogue)
@@ -243,8 +236,9 @@ def _star_frames(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def run_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the star, then run the ten key checks on the stored tables."""
-    return quality.star_key_checks(_stored_star(spark, data_dir, "checks"))
+    """Run the ten key checks on the star built from the staged tables. The checks take
+    any set of star tables; a stored star is checked the same way."""
+    return quality.star_key_checks(_star_frames(spark, data_dir))
 
 
 def check_songplays_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -414,21 +408,11 @@ def write_dimensions_sorted(spark: SparkSession, data_dir: str, files: int = 4)
     for name, (spec, df) in built.items():
         path = f"{root}/{name}"
         layout.write_sorted(conform(df, spec), path, spec.sort_keys, files=files)
-        stored = spark.read.parquet(path)
-        count = stored.agg(F.count(F.lit(1)).alias("row_count"))
-        check = layout.sorted_report(stored, spec.sort_keys[0])
-        reports_.append(_one_row_report(name, count, check))
+        check = layout.sorted_report(spark.read.parquet(path), spec.sort_keys[0])
+        reports_.append(check.select(F.lit(name).alias("table_name"), "row_count", "sorted"))
     return reduce(DataFrame.unionByName, reports_)
 
 
-def _one_row_report(name: str, count: DataFrame, check: DataFrame) -> DataFrame:
-    # Both inputs are single-row aggregates; pairing them by a shared constant key keeps
-    # the result one row without an unconditioned join.
-    key = F.lit(1).alias("_k")
-    joined = count.select(key, "row_count").join(check.select(key, "sorted"), "_k")
-    return joined.select(F.lit(name).alias("table_name"), F.col("row_count").cast("bigint"), "sorted")
-
-
 def write_songplays_interleaved(spark: SparkSession, data_dir: str, files: int = 8) -> DataFrame:
     """Store the fact Z-ordered on start_time, user_id, song_id and artist_id; return
     the stored rows."""

@@ -96,3 +96,24 @@ def test_salted_join_equals_plain_join_under_skew(spark):
         for k, v in saved.items():
             spark.conf.set(k, v)
     assert len(per_task) > 4
+
+
+def test_plans_stay_in_the_jvm_and_limit_groups(spark, sf001):
+    """Star builds and reports run without Python; the per-user top-k is limited on
+    both sides of its shuffle."""
+    from starloom.plans import reports
+
+    configure_session(spark)
+    events = spark.read.parquet(f"{sf001}/play_log.parquet")
+    catalogue = spark.read.parquet(f"{sf001}/song_catalog.parquet")
+    for df in [star.build_songplays(events, catalogue), star.build_users(events), star.build_artists(catalogue),
+               reports.top_artists(events, catalogue), reports.user_level_changes(events)]:
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "Python" not in plan and "ArrowEval" not in plan
+    top = reports.top_songs_per_user(events)._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in top
+    users = star.build_users(events)._jdf.queryExecution().executedPlan().toString()
+    assert "partial_max" in users
+    scan = reports.plays_by_hour(events)._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(page), EqualTo(page,NextSong)" in scan
+    assert "ReadSchema: struct<page:string,ts:bigint,user_id:int>" in scan
