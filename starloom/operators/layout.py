@@ -150,7 +150,7 @@ def write_interleaved(
 
 
 def files_touched(stored: DataFrame, column: str, value) -> DataFrame:
-    """How many files a point filter ``column = value`` must read, judged from each
+    """How many files a point filter ``column = value`` must read, parsed from each
     file's min and max of the column, against the total number of files."""
     per_file = stored.groupBy(F.col("_metadata.file_path").alias("file")).agg(
         F.min(column).alias("lo"), F.max(column).alias("hi")

@@ -76,16 +76,16 @@ def load_raw_staging(
     checked before any file is read."""
     spark = wh.spark
     paths = staging.manifest_paths(manifest)
-    judged_events = staging.judge_event_lines(read_text_lines(spark, log_uri), paths)
-    wh.save(judged_events, "staging_events_judged")
-    judged_events = wh.table("staging_events_judged")
-    judged_songs = staging.judge_song_files(read_text_files(spark, song_uri))
-    wh.save(judged_songs, "staging_songs_judged")
-    judged_songs = wh.table("staging_songs_judged")
-    wh.insert(staging.stage_events(judged_events), "staging_events", mode)
-    wh.insert(staging.stage_songs(judged_songs), "staging_songs", mode)
-    wh.save(staging.event_rejects(judged_events), "staging_events_rejects", mode)
-    wh.save(staging.song_rejects(judged_songs), "staging_songs_rejects", mode)
+    parsed_events = staging.parse_event_lines(read_text_lines(spark, log_uri), paths)
+    wh.save(parsed_events, "staging_events_parsed")
+    parsed_events = wh.table("staging_events_parsed")
+    parsed_songs = staging.parse_song_files(read_text_files(spark, song_uri))
+    wh.save(parsed_songs, "staging_songs_parsed")
+    parsed_songs = wh.table("staging_songs_parsed")
+    wh.insert(staging.stage_events(parsed_events), "staging_events", mode)
+    wh.insert(staging.stage_songs(parsed_songs), "staging_songs", mode)
+    wh.save(staging.event_rejects(parsed_events), "staging_events_rejects", mode)
+    wh.save(staging.song_rejects(parsed_songs), "staging_songs_rejects", mode)
 
 
 def run_raw_etl(

@@ -12,23 +12,23 @@ from starloom.plans import star, staging
 
 
 class ResumableEventLoad:
-    """Stage raw log lines file by file: each file's judged lines are committed in
+    """Stage raw log lines file by file: each file's parsed lines are committed in
     full or not at all, so a stopped load restarted any number of times stages every
-    file exactly once. Judged lines are stored once; staged rows and the quarantine
+    file exactly once. Parsed lines are stored once; staged rows and the quarantine
     are read from them."""
 
     def __init__(self, spark, location: str, paths: list[list[str]]):
         self.ledger = FileLedger(spark, location, outputs=("lines",))
         self.paths = paths
 
-    def _judge(self, lines: DataFrame) -> dict[str, DataFrame]:
-        judged = staging.judge_event_lines(lines, self.paths)
+    def _parse(self, lines: DataFrame) -> dict[str, DataFrame]:
+        parsed = staging.parse_event_lines(lines, self.paths)
         # Typed records are stored once; the line text is kept only where it may be quarantined.
         suspect = ~F.col("_well_formed") | ~F.col("_good") | (F.col("_records") > 1)
-        return {"lines": judged.withColumn("line", F.when(suspect, F.col("line")))}
+        return {"lines": parsed.withColumn("line", F.when(suspect, F.col("line")))}
 
     def run(self, lines: DataFrame, batches: int = 4, stop_after: int | None = None) -> int:
-        return self.ledger.load(lines, self._judge, batches=batches, stop_after=stop_after)
+        return self.ledger.load(lines, self._parse, batches=batches, stop_after=stop_after)
 
     def staged(self) -> DataFrame:
         return staging.stage_events(self.ledger.read("lines"))

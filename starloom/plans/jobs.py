@@ -301,14 +301,14 @@ def load_staging_events(spark: SparkSession, data_dir: str) -> DataFrame:
     rejected lines written to a quarantine table."""
     configure_session(spark)
     paths = _manifest(spark, data_dir)
-    judged = staging.judge_event_lines(read_table(spark, data_dir, "log_lines"), paths)
+    parsed = staging.parse_event_lines(read_table(spark, data_dir, "log_lines"), paths)
     wh = Warehouse.for_run(spark, "stage_events")
     wh.create(star.STAGING_EVENTS)
-    # Judge once: the judged lines are written, and rows and rejects are read from them.
-    wh.save(judged, "staging_events_judged")
-    judged = wh.table("staging_events_judged")
-    wh.insert(staging.stage_events(judged), "staging_events", mode="overwrite")
-    wh.save(staging.event_rejects(judged), "staging_events_rejects")
+    # Parse once: the parsed lines are written, and rows and rejects are read from them.
+    wh.save(parsed, "staging_events_parsed")
+    parsed = wh.table("staging_events_parsed")
+    wh.insert(staging.stage_events(parsed), "staging_events", mode="overwrite")
+    wh.save(staging.event_rejects(parsed), "staging_events_rejects")
     return wh.table("staging_events")
 
 
@@ -316,7 +316,7 @@ def validate_event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine of the event load: each rejected log line with its reason."""
     configure_session(spark)
     paths = _manifest(spark, data_dir)
-    return staging.event_rejects(staging.judge_event_lines(read_table(spark, data_dir, "log_lines"), paths))
+    return staging.event_rejects(staging.parse_event_lines(read_table(spark, data_dir, "log_lines"), paths))
 
 
 def load_staging_songs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -324,18 +324,18 @@ def load_staging_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     written to a quarantine table."""
     configure_session(spark)
     wh = Warehouse.for_run(spark, "stage_songs")
-    wh.save(staging.judge_song_files(read_table(spark, data_dir, "song_files")), "staging_songs_judged")
-    judged = wh.table("staging_songs_judged")
+    wh.save(staging.parse_song_files(read_table(spark, data_dir, "song_files")), "staging_songs_parsed")
+    parsed = wh.table("staging_songs_parsed")
     wh.create(star.STAGING_SONGS)
-    wh.insert(staging.stage_songs(judged), "staging_songs", mode="overwrite")
-    wh.save(staging.song_rejects(judged), "staging_songs_rejects")
+    wh.insert(staging.stage_songs(parsed), "staging_songs", mode="overwrite")
+    wh.save(staging.song_rejects(parsed), "staging_songs_rejects")
     return wh.table("staging_songs")
 
 
 def validate_song_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine of the song load: each rejected song file with its reason."""
     configure_session(spark)
-    return staging.song_rejects(staging.judge_song_files(read_table(spark, data_dir, "song_files")))
+    return staging.song_rejects(staging.parse_song_files(read_table(spark, data_dir, "song_files")))
 
 
 def resume_staging_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -373,11 +373,11 @@ def upsert_songs_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     songs dimension by song id, and rewrite it."""
     configure_session(spark)
     wh = Warehouse.for_run(spark, "upsert_songs")
-    wh.save(staging.judge_song_files(read_table(spark, data_dir, "song_files")), "staging_songs_judged")
-    judged = wh.table("staging_songs_judged")
+    wh.save(staging.parse_song_files(read_table(spark, data_dir, "song_files")), "staging_songs_parsed")
+    parsed = wh.table("staging_songs_parsed")
     wh.create(star.STAGING_SONGS)
-    wh.insert(staging.stage_songs(judged), "staging_songs", mode="overwrite")
-    wh.save(staging.song_rejects(judged), "staging_songs_rejects")
+    wh.insert(staging.stage_songs(parsed), "staging_songs", mode="overwrite")
+    wh.save(staging.song_rejects(parsed), "staging_songs_rejects")
     merged = incremental.merge_songs(read_table(spark, data_dir, "song_catalog"), wh.table("staging_songs"))
     wh.create(star.SONGS)
     wh.insert(merged, "songs", mode="overwrite")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.storage import flat_schema
 from starloom.plans import star
-from starloom.sources.jsontext import judge_records, path_keys, rejected_texts, staged_rows
+from starloom.sources.jsontext import parse_records, path_keys, rejected_texts, staged_rows
 
 EVENT_COLUMNS = flat_schema(
     "artist string, auth string, first_name string, gender string, item_in_session int, "
@@ -40,35 +40,35 @@ def manifest_paths(manifest: DataFrame, expected: int = len(EVENT_COLUMNS.fields
     return [path_keys(r["json_path"]) for r in rows]
 
 
-def judge_event_lines(lines: DataFrame, paths: list[list[str]]) -> DataFrame:
-    """Every record of every log line, typed and judged (see ``judge_records``)."""
-    return judge_records(lines, "line", EVENT_COLUMNS, paths, keep=["file_path", "line_no"], max_length=EVENT_MAX_LENGTH)
+def parse_event_lines(lines: DataFrame, paths: list[list[str]]) -> DataFrame:
+    """Every record of every log line, typed and checked (see ``parse_records``)."""
+    return parse_records(lines, "line", EVENT_COLUMNS, paths, keep=["file_path", "line_no"], max_length=EVENT_MAX_LENGTH)
 
 
-def stage_events(judged: DataFrame) -> DataFrame:
+def stage_events(parsed: DataFrame) -> DataFrame:
     """Staged event rows: the 18 staging columns, then ``file_path`` and ``line_no``."""
-    return staged_rows(judged, EVENT_COLUMNS, keep=["file_path", "line_no"])
+    return staged_rows(parsed, EVENT_COLUMNS, keep=["file_path", "line_no"])
 
 
-def event_rejects(judged: DataFrame) -> DataFrame:
+def event_rejects(parsed: DataFrame) -> DataFrame:
     """Quarantined log lines: ``file_path, line_no, reason, line``."""
-    return rejected_texts(judged, "line", keep=["file_path", "line_no"])
+    return rejected_texts(parsed, "line", keep=["file_path", "line_no"])
 
 
-def judge_song_files(files: DataFrame) -> DataFrame:
-    """Every record of every song file, typed and judged; keys match column names exactly."""
+def parse_song_files(files: DataFrame) -> DataFrame:
+    """Every record of every song file, typed and checked; keys match column names exactly."""
     paths = [[f.name] for f in SONG_COLUMNS.fields]
-    return judge_records(files, "body", SONG_COLUMNS, paths, keep=["file_path"])
+    return parse_records(files, "body", SONG_COLUMNS, paths, keep=["file_path"])
 
 
-def stage_songs(judged: DataFrame) -> DataFrame:
+def stage_songs(parsed: DataFrame) -> DataFrame:
     """Staged song rows: the 10 staging columns, then ``file_path``."""
-    return staged_rows(judged, SONG_COLUMNS, keep=["file_path"])
+    return staged_rows(parsed, SONG_COLUMNS, keep=["file_path"])
 
 
-def song_rejects(judged: DataFrame) -> DataFrame:
+def song_rejects(parsed: DataFrame) -> DataFrame:
     """Quarantined song files: ``file_path, reason, body``."""
-    return rejected_texts(judged, "body", keep=["file_path"])
+    return rejected_texts(parsed, "body", keep=["file_path"])
 
 
 def with_lineage(df: DataFrame, spec) -> DataFrame:
@@ -86,8 +86,8 @@ __all__ = [
     "EVENT_COLUMNS",
     "SONG_COLUMNS",
     "event_rejects",
-    "judge_event_lines",
-    "judge_song_files",
+    "parse_event_lines",
+    "parse_song_files",
     "manifest_paths",
     "song_rejects",
     "stage_events",

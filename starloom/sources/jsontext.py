@@ -12,7 +12,7 @@ becomes '35.1'). A small Arrow-batched helper therefore splits each text with th
 standard library's decoder, keeping every scalar as its exact source text, and hands
 back one flat JSON object of strings per record. Everything after that (explode,
 path lookup, type conversion, validation, quarantine) is built-in, code-generated
-Spark expressions. A text with one record (nearly all of them) is judged by that
+Spark expressions. A text with one record (nearly all of them) is decided by that
 record alone; only the rare texts with several records are grouped to reject the
 whole text when one record is bad, so that shuffle stays small.
 """
@@ -143,7 +143,7 @@ def _convert(raw: Column, data_type: DataType) -> tuple[Column, Column]:
     Text columns take any scalar as is. In numeric columns a missing key, JSON null
     or an empty string gives NULL; a (possibly quoted) number of the column's type
     converts; anything else, including a fraction in an integer column, is bad (the
-    value is then NULL, which ``judge_records`` detects against the raw text).
+    value is then NULL, which ``parse_records`` detects against the raw text).
     """
     if isinstance(data_type, StringType):
         return raw, F.lit(True)
@@ -168,7 +168,7 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def judge_records(
+def parse_records(
     texts: DataFrame,
     text_column: str,
     schema: StructType,

@@ -70,10 +70,10 @@ def stage_log_lines(lines: DataFrame, paths: list[list[str]], root: str) -> None
     lines in ``root``/staging_events_rejects, with progress in ``root``/_checkpoint."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        judged = staging.judge_event_lines(batch, paths).persist()
-        _batch_partition(staging.stage_events(judged), batch_id, f"{root}/staging_events")
-        _batch_partition(staging.event_rejects(judged), batch_id, f"{root}/staging_events_rejects")
-        judged.unpersist()
+        parsed = staging.parse_event_lines(batch, paths).persist()
+        _batch_partition(staging.stage_events(parsed), batch_id, f"{root}/staging_events")
+        _batch_partition(staging.event_rejects(parsed), batch_id, f"{root}/staging_events_rejects")
+        parsed.unpersist()
 
     _run(lines.writeStream.foreachBatch(write_batch).option("checkpointLocation", f"{root}/_checkpoint"))
 

@@ -105,9 +105,9 @@ def test_event_lines_match_reference(spark, request, folder):
     configure_session(spark)
     lines = spark.read.parquet(f"{data_dir}/log_lines.parquet")
     paths = staging.manifest_paths(spark.read.parquet(f"{data_dir}/path_manifest.parquet"))
-    judged = staging.judge_event_lines(lines, paths)
-    got_rows = [tuple(r) for r in staging.stage_events(judged).collect()]
-    got_bad = [(r.file_path, r.line_no, r.reason) for r in staging.event_rejects(judged).collect()]
+    parsed = staging.parse_event_lines(lines, paths)
+    got_rows = [tuple(r) for r in staging.stage_events(parsed).collect()]
+    got_bad = [(r.file_path, r.line_no, r.reason) for r in staging.event_rejects(parsed).collect()]
     texts = [((r.file_path, r.line_no), r.line) for r in lines.collect()]
     want_rows, want_bad = reference_stage(texts, _columns(staging.EVENT_COLUMNS), paths, {"gender": 1})
     assert _norm(got_bad) == _norm(want_bad)
@@ -120,9 +120,9 @@ def test_song_files_match_reference(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     configure_session(spark)
     files = spark.read.parquet(f"{data_dir}/song_files.parquet")
-    judged = staging.judge_song_files(files)
-    got_rows = [tuple(r) for r in staging.stage_songs(judged).collect()]
-    got_bad = [(r.file_path, r.reason) for r in staging.song_rejects(judged).collect()]
+    parsed = staging.parse_song_files(files)
+    got_rows = [tuple(r) for r in staging.stage_songs(parsed).collect()]
+    got_bad = [(r.file_path, r.reason) for r in staging.song_rejects(parsed).collect()]
     texts = [((r.file_path,), r.body) for r in files.collect()]
     cols = _columns(staging.SONG_COLUMNS)
     want_rows, want_bad = reference_stage(texts, cols, [[c] for c, _ in cols], {})
@@ -149,9 +149,9 @@ def test_ingestion_rules(spark):
         ("f", 10, '[1, 2]'),
     ]
     df = spark.createDataFrame(lines, "file_path string, line_no int, line string")
-    judged = staging.judge_event_lines(df, paths)
-    rows = {(r.line_no, r.user_id): r for r in staging.stage_events(judged).collect()}
-    bad = {r.line_no: r.reason for r in staging.event_rejects(judged).collect()}
+    parsed = staging.parse_event_lines(df, paths)
+    rows = {(r.line_no, r.user_id): r for r in staging.stage_events(parsed).collect()}
+    bad = {r.line_no: r.reason for r in staging.event_rejects(parsed).collect()}
     assert bad == {3: "bad_value", 4: "bad_value", 5: "malformed", 8: "bad_value", 10: "malformed"}
     assert rows[(1, 39)].status == 200 and rows[(1, 39)].ts == 1
     assert rows[(2, None)].length == 1540919166796.0
@@ -164,7 +164,7 @@ def test_song_text_keeps_number_text(spark):
     configure_session(spark)
     body = '{"artist_latitude": 35.10, "artist_longitude": "-97.7431", "Title": "x", "year": "", "duration": "1.5"}'
     df = spark.createDataFrame([("a/b.json", body)], "file_path string, body string")
-    row = staging.stage_songs(staging.judge_song_files(df)).collect()[0]
+    row = staging.stage_songs(staging.parse_song_files(df)).collect()[0]
     assert row.artist_latitude == "35.10" and row.artist_longitude == "-97.7431"
     assert row.title is None and row.year is None and row.duration == 1.5
 
@@ -202,7 +202,7 @@ def test_file_readers_walk_nested_folders(spark):
         ("top.json", 1, '{"userId": "3"}'),
     ]
     files = read_text_files(spark, f"{root}/song_data")
-    row = staging.stage_songs(staging.judge_song_files(files)).collect()[0]
+    row = staging.stage_songs(staging.parse_song_files(files)).collect()[0]
     assert row.file_path == "A/B/TR1.json" and row.song_id == "SO1" and row.artist_latitude == "35.10"
 
 
@@ -217,11 +217,11 @@ def test_resumed_load_equals_one_load(spark, sf001):
     assert 0 < partial
     load.run(lines, batches=4)
     assert load.run(lines, batches=4) == 0
-    whole = staging.stage_events(staging.judge_event_lines(lines, paths))
+    whole = staging.stage_events(staging.parse_event_lines(lines, paths))
     got = sorted((tuple(r) for r in load.staged().collect()), key=repr)
     want = sorted((tuple(r) for r in whole.collect()), key=repr)
     assert got == want and partial < len(want)
-    assert load.rejects().count() == staging.event_rejects(staging.judge_event_lines(lines, paths)).count()
+    assert load.rejects().count() == staging.event_rejects(staging.parse_event_lines(lines, paths)).count()
 
 
 def test_incremental_fact_equals_full_build(spark, sf001):
