@@ -36,3 +36,20 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     if is_directory(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
+
+
+def committed_subfolders(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """Names of the subfolders of ``path`` starting with ``prefix`` whose write committed
+    (they hold a ``_SUCCESS`` marker), from a directory listing: no data is read."""
+    jvm = spark.sparkContext._jvm
+    base = jvm.org.apache.hadoop.fs.Path(path)
+    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(base):
+        return []
+    names = []
+    for status in fs.listStatus(base):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix):
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                names.append(name)
+    return sorted(names)

@@ -23,7 +23,7 @@ from starloom.functions import epoch_ms_to_timestamp
 from starloom.operators.modeling import latest_per_key
 from starloom.plans import staging, star
 from starloom.session import configure_session, new_run_dir
-from starloom.sources.tables import read_table, stream_table
+from starloom.sources.tables import committed_subfolders, read_table, stream_table
 
 LATENESS = "4 days"
 SESSION_GAP = "30 minutes"
@@ -254,18 +254,14 @@ def upsert_users(updates: DataFrame, batch_id: int, root: str) -> None:
 
 
 def _latest_version(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
-    try:
-        versions = spark.read.parquet(path)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None
-        raise
+    """The newest committed version of the users table older than ``before``, found
+    from the folder listing so that earlier versions are never read."""
+    versions = [int(name[2:]) for name in committed_subfolders(spark, path, "v=")]
     if before is not None:
-        versions = versions.where(F.col("v") < before)
-    latest = versions.agg(F.max("v")).first()[0]
-    if latest is None:
+        versions = [v for v in versions if v < before]
+    if not versions:
         return None
-    return spark.read.parquet(f"{path}/v={latest:012d}")
+    return spark.read.parquet(f"{path}/v={max(versions):012d}")
 
 
 def stream_user_state(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
