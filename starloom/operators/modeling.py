@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -149,3 +149,29 @@ def salted_left_join(
     salted_right = flagged_right.withColumn("_rsalt", F.explode(copies)).drop("_hot_key", "_is_hot")
     cond = (salted_left[left_key] == salted_right[right_key]) & (salted_left["_salt"] == salted_right["_rsalt"])
     return salted_left.join(salted_right, cond, "left").drop("_salt", "_rsalt")
+
+
+def row_number_desc(df: DataFrame, key: str, order_by: str, tiebreak: Sequence[str] = (), partitions: int | None = None) -> DataFrame:
+    """Number each key's rows from the greatest ``order_by`` down (NULL first, then
+    ``tiebreak`` columns descending, NULL first), as ``row_number``; NULL keys excluded.
+
+    A plain window would sort each key's rows in one task, so a key holding a third
+    of all rows would be one task. Instead rows are range-partitioned on (key, order),
+    which splits a large key across partitions; each partition numbers its own part of
+    each key, and a second window over one count per (key, partition), at most one
+    row per partition for any key, turns those into offsets.
+    """
+    order_cols = [F.col(order_by).desc_nulls_first(), *[F.col(c).desc_nulls_first() for c in tiebreak]]
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (
+        df.where(F.col(key).isNotNull())
+        .repartitionByRange(n, F.col(key), *order_cols)
+        .withColumn("_part", F.spark_partition_id())
+    )
+    local = Window.partitionBy("_part", key).orderBy(*order_cols)
+    numbered = ranged.withColumn("_local", F.row_number().over(local))
+    counts = numbered.groupBy(key, "_part").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
+    joined = numbered.join(offsets, [key, "_part"], "inner")
+    return joined.select(*df.columns, (F.col("_offset") + F.col("_local")).cast("int").alias("row_number"))

@@ -129,7 +129,7 @@ class Warehouse:
         return f"{self.location}/{name}"
 
     def exists(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(name, self.database)
+        return self.spark.catalog.tableExists(f"{self.database}.{name}")
 
     def create(self, spec: TableSpec) -> None:
         """Create an empty Parquet table for ``spec``; nothing happens if it exists."""

@@ -29,7 +29,7 @@ def read_text_lines(spark: SparkSession, uri: str) -> DataFrame:
     lines = files.select(
         "file_path",
         "body",
-        F.posexplode(F.split(F.regexp_replace("body", r"\r?\n$", ""), r"\r?\n")).alias("pos", "line"),
+        F.posexplode(F.split(F.regexp_replace("body", r"\r?\n\z", ""), r"\r?\n")).alias("pos", "line"),
     )
     # An empty file holds no line, not one empty line.
     empty_file = (F.col("pos") == 0) & (F.col("line") == "") & (F.length("body") == 0)

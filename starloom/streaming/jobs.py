@@ -91,19 +91,24 @@ def stream_stage_log_lines(spark: SparkSession, data_dir: str, files_per_batch:
 
 
 def stream_songplays(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
-    """Build songplays from the event stream against the static catalogue, appending
-    to a Parquet sink; return the sink's rows."""
+    """Build songplays from the event stream against the static catalogue and append
+    each micro-batch to the fact; return the fact's rows.
+
+    The fact is built per micro-batch in ``foreachBatch``, where the batch is an
+    ordinary DataFrame: hot titles of the batch are salted exactly as in the batch
+    build, and the batch's rows land in a partition named by its id, which a replay
+    overwrites, so every source row is appended once across restarts.
+    """
     configure_session(spark)
     root = new_run_dir(spark, "stream_songplays")
     catalogue = read_table(spark, data_dir, "song_catalog")
-    fact = star.build_songplays(read_stream(spark, data_dir, "play_log", files_per_batch), catalogue)
-    _run(
-        fact.writeStream.format("parquet")
-        .option("path", f"{root}/songplays")
-        .option("checkpointLocation", f"{root}/_checkpoint")
-        .outputMode("append")
-    )
-    return spark.read.parquet(f"{root}/songplays")
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        _batch_partition(star.build_songplays(batch, catalogue), batch_id, f"{root}/songplays")
+
+    events = read_stream(spark, data_dir, "play_log", files_per_batch)
+    _run(events.writeStream.foreachBatch(write_batch).option("checkpointLocation", f"{root}/_checkpoint"))
+    return _read_batches(spark, f"{root}/songplays", star.SONGPLAYS.schema).select(*star.SONGPLAYS_COLUMNS)
 
 
 # ------------------------------------------------------------------ hourly plays

@@ -117,3 +117,24 @@ def test_plans_stay_in_the_jvm_and_limit_groups(spark, sf001):
     scan = reports.plays_by_hour(events)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(page), EqualTo(page,NextSong)" in scan
     assert "ReadSchema: struct<page:string,ts:bigint,user_id:int>" in scan
+
+
+def test_row_number_desc_matches_a_plain_window_under_skew(spark):
+    """A key with most rows, NULL orders and NULL keys: the balanced numbering gives each
+    key's rows 1..n in the same order as one window per key would."""
+    from pyspark.sql import Window
+
+    from starloom.operators.modeling import row_number_desc
+
+    rows = [(1, i % 997, f"t{i % 3}") for i in range(5000)] + [(2, None, "a"), (2, 5, "b"), (None, 1, "c")]
+    rows += [(k, i, "x") for k in range(3, 40) for i in range(20)]
+    df = spark.createDataFrame(rows, "k int, ts int, t string").repartition(3)
+    got = row_number_desc(df, "k", "ts", tiebreak=["t"], partitions=8)
+    w = Window.partitionBy("k").orderBy(F.col("ts").desc_nulls_first(), F.col("t").desc_nulls_first())
+    want = df.where("k is not null").withColumn("row_number", F.row_number().over(w))
+    # Exact ties (same k, ts, t) may be numbered either way; compare numbers per value.
+    def summary(d):
+        return sorted(map(tuple, d.groupBy("k", "ts", "t").agg(F.sort_array(F.collect_list("row_number")).alias("n")).collect()), key=repr)
+
+    assert summary(got) == summary(want)
+    assert got.columns == df.columns + ["row_number"]

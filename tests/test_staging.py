@@ -192,7 +192,7 @@ def test_file_readers_walk_nested_folders(spark):
     with open(f"{root}/log_data/2024/03/2024-03-01-events.json", "w") as f:
         f.write('{"userId": "1"}\n{"userId": "2"}\n')
     with open(f"{root}/log_data/top.json", "w") as f:
-        f.write('{"userId": "3"}')
+        f.write('{"userId": "3"}\n\n')
     with open(f"{root}/song_data/A/B/TR1.json", "w") as f:
         f.write('{\n  "song_id": "SO1",\n  "artist_latitude": 35.10\n}\n')
     lines = sorted(tuple(r) for r in read_text_lines(spark, f"{root}/log_data").collect())
@@ -200,6 +200,7 @@ def test_file_readers_walk_nested_folders(spark):
         ("2024/03/2024-03-01-events.json", 1, '{"userId": "1"}'),
         ("2024/03/2024-03-01-events.json", 2, '{"userId": "2"}'),
         ("top.json", 1, '{"userId": "3"}'),
+        ("top.json", 2, ""),
     ]
     files = read_text_files(spark, f"{root}/song_data")
     row = staging.stage_songs(staging.parse_song_files(files)).collect()[0]

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from starloom.plans import jobs
+from starloom.plans import jobs, operator_jobs
 from starloom.plans.sql import statement
 from tests.compare import assert_same
 
@@ -51,6 +51,44 @@ CASES = [
     (jobs.upsert_users_dimension, "merged_users"),
     (jobs.append_songplays_by_file, "songplays_by_file"),
     (jobs.write_dimensions_sorted, "sorted_dimensions"),
+    (operator_jobs.project_columns, "songs"),
+    (operator_jobs.derive_column, "events_with_start_time"),
+    (operator_jobs.filter_equals, "play_events"),
+    (operator_jobs.filter_not_null, "identified_events"),
+    (operator_jobs.filter_null, "anonymous_events"),
+    (operator_jobs.cte_chain, "songplays"),
+    (operator_jobs.assignment_cast, "songplays"),
+    (operator_jobs.left_lookup_join, "plays_with_catalogue_ids"),
+    (operator_jobs.group_max, "artists"),
+    (operator_jobs.group_count, "title_counts"),
+    (operator_jobs.having_filter, "repeated_titles"),
+    (operator_jobs.check_unique, "repeated_titles"),
+    (operator_jobs.count_rows, "repeated_title_count"),
+    (operator_jobs.latest_per_key, "latest_events"),
+    (operator_jobs.epoch_ms_to_timestamp, "event_instants"),
+    (operator_jobs.extract_hour, "event_hour"),
+    (operator_jobs.extract_day, "event_day"),
+    (operator_jobs.extract_week, "event_week"),
+    (operator_jobs.extract_month, "event_month"),
+    (operator_jobs.extract_year, "event_year"),
+    (operator_jobs.extract_weekday, "event_weekday"),
+    (operator_jobs.cast_to_text, "event_text"),
+    (operator_jobs.coalesce_default, "titles_or_empty"),
+    (operator_jobs.concat_text, "key_text"),
+    (operator_jobs.md5_hex, "key_digest"),
+    (operator_jobs.surrogate_key_job, "songplay_keys"),
+    (operator_jobs.load_staging, "staging_counts"),
+    (operator_jobs.create_table, "created_table_counts"),
+    (operator_jobs.drop_table, "dropped_tables"),
+    (operator_jobs.reset_schema, "reset_counts"),
+    (operator_jobs.insert_select, "songs"),
+    (operator_jobs.write_bucketed, "songs"),
+    (operator_jobs.write_interleaved, "songs"),
+    (operator_jobs.write_sorted, "sorted_users"),
+    (operator_jobs.check_not_null, "fact_rows_without_song"),
+    (operator_jobs.check_foreign_key, "fact_rows_without_paid_user"),
+    (operator_jobs.broadcast_dimension_join, "fact_with_user_names"),
+    (operator_jobs.scan_table, "stored_events"),
 ]
 
 # Checks whose result is empty on consistent data: compared, but allowed to be empty.
@@ -60,7 +98,7 @@ EMPTY_OK = [
 ]
 
 
-@pytest.mark.parametrize("job,sql", CASES, ids=[c[1] for c in CASES])
+@pytest.mark.parametrize("job,sql", CASES, ids=[f"{c[0].__name__}-{c[1]}" for c in CASES])
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_matches_oracle(spark, request, folder, job, sql):
     data_dir = request.getfixturevalue(folder)
