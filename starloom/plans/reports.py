@@ -246,7 +246,9 @@ def user_level_changes(events: DataFrame) -> DataFrame:
 def late_arrival_report(events: DataFrame) -> DataFrame:
     """Per log file date: rows, rows whose UTC event date is before the file date, and
     the greatest lateness in days (0 when none)."""
-    file_date = F.to_date(F.regexp_extract("file_path", r"(\d{4}-\d{2}-\d{2})[^/]*$", 1))
+    date_text = F.regexp_extract("file_path", r"(\d{4}-\d{2}-\d{2})[^/]*$", 1)
+    # A path without a date gives no file date (and is not counted), never an error.
+    file_date = F.when(date_text != "", F.to_date(date_text))
     days_late = F.datediff(F.col("file_date"), utc_date("ts"))
     late = F.col("ts").isNotNull() & (days_late > 0)
     return (
@@ -401,11 +403,10 @@ def _value_text(column: str, data_type: str) -> Column:
     if data_type == "double":
         text = col.cast("string")
         plain = F.regexp_replace(
-            F.regexp_replace(col.cast("decimal(38,15)").cast("string"), r"0+$", ""), r"\.$", ".0"
+            F.regexp_replace(col.try_cast("decimal(38,15)").cast("string"), r"0+$", ""), r"\.$", ".0"
         )
-        return F.when(F.isnan(col) | F.upper(text).contains("INFINITY"), text).when(
-            text.contains("E"), plain
-        ).otherwise(text)
+        # Values too large for the decimal keep Spark's own (exponent) text.
+        return F.when(text.contains("E") & plain.isNotNull(), plain).otherwise(text)
     return col.cast("string")
 
 
