@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.modeling import broadcast_dimension_join
+from starloom.operators.modeling import broadcast_dimension_join, salted_left_join
 
 
 def enrich_songplays(tables: dict[str, DataFrame]) -> DataFrame:
@@ -14,32 +14,31 @@ def enrich_songplays(tables: dict[str, DataFrame]) -> DataFrame:
 
     ``users`` and ``artists`` are the replicated dimensions of the star: they are
     broadcast when their measured size allows, so the fact is not shuffled for them.
-    ``songs`` and ``time`` grow with the data and are never forced to broadcast;
-    adaptive execution picks those joins from run-time sizes.
+    ``songs`` grows with the catalogue, and one song can take a large share of the
+    plays, so its join salts hot song ids. ``time`` grows with the fact and is left to
+    adaptive execution.
     """
-    fact = tables["songplays"].alias("f")
-    users = tables["users"].select(F.col("user_id").alias("u_user_id"), "first_name", "last_name")
-    songs = tables["songs"].select("song_id", "title", "duration").alias("s")
-    artists = tables["artists"].select(F.col("artist_id").alias("a_artist_id"), "name")
-    time = tables["time"].select("start_time", "hour", "weekday").alias("t")
-    with_users = broadcast_dimension_join(fact, users, [("user_id", "u_user_id")])
-    with_artists = broadcast_dimension_join(with_users, artists, [("artist_id", "a_artist_id")])
-    return (
-        with_artists.join(songs, F.col("f.song_id") == F.col("s.song_id"), "left")
-        .join(time, F.col("f.start_time") == F.col("t.start_time"), "left")
-        .select(
-            "f.songplay_id",
-            "f.start_time",
-            "f.user_id",
-            "f.song_id",
-            "f.artist_id",
-            "f.level",
-            "first_name",
-            "last_name",
-            "s.title",
-            "s.duration",
-            "name",
-            "t.hour",
-            "t.weekday",
-        )
+    fact = tables["songplays"]
+    users = tables["users"].select(F.col("user_id").alias("_u_id"), "first_name", "last_name")
+    songs = tables["songs"].select(F.col("song_id").alias("_s_id"), "title", "duration")
+    artists = tables["artists"].select(F.col("artist_id").alias("_a_id"), "name")
+    time = tables["time"].select(F.col("start_time").alias("_t_start"), "hour", "weekday")
+    with_users = broadcast_dimension_join(fact, users, [("user_id", "_u_id")])
+    with_artists = broadcast_dimension_join(with_users, artists, [("artist_id", "_a_id")])
+    with_songs = salted_left_join(with_artists, songs, "song_id", "_s_id")
+    with_time = with_songs.join(time, with_songs["start_time"] == time["_t_start"], "left")
+    return with_time.select(
+        "songplay_id",
+        "start_time",
+        "user_id",
+        "song_id",
+        "artist_id",
+        "level",
+        "first_name",
+        "last_name",
+        "title",
+        "duration",
+        "name",
+        "hour",
+        "weekday",
     )

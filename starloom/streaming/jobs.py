@@ -193,20 +193,58 @@ def activity_sessions(events: DataFrame) -> DataFrame:
 
 def batch_sessions(events: DataFrame) -> DataFrame:
     """The same sessions computed in batch: a gap over 30 minutes between consecutive
-    distinct events of a user starts a new session."""
+    distinct events of a user starts a new session.
+
+    Events are first handled per (user, UTC hour), so no task holds more than one hour
+    of one user: inside an hour, an event starts a session when it follows the hour's
+    previous event by more than the gap. The first event of an hour is a start only if
+    it is more than the gap after the user's last event of an earlier hour, found from
+    one summary row per active hour. Each event then belongs to the latest start at or
+    before it: within its hour if there is one, else the start carried in from earlier
+    hours (again from the hour summaries).
+    """
     from pyspark.sql import Window
 
-    rows = _session_events(events).drop("event_time").distinct()
-    w = Window.partitionBy("user_id").orderBy("ts")
-    gap = F.col("ts") - F.lag("ts").over(w)
-    marked = rows.withColumn("_new", F.when(gap.isNull() | (gap > SESSION_GAP_MS), 1).otherwise(0))
-    numbered = marked.withColumn("_sid", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return numbered.groupBy("user_id", "_sid").agg(
+    rows = (
+        _session_events(events)
+        .drop("event_time")
+        .distinct()
+        .select("user_id", "ts", "page")
+        .withColumn("_hour", F.floor(F.col("ts") / F.lit(3_600_000)))
+    )
+    in_hour = Window.partitionBy("user_id", "_hour").orderBy("ts")
+    local = rows.withColumn("_gap", F.col("ts") - F.lag("ts").over(in_hour))
+
+    hours = rows.groupBy("user_id", "_hour").agg(F.min("ts").alias("_first"), F.max("ts").alias("_last"))
+    by_hour = Window.partitionBy("user_id").orderBy("_hour")
+    hours = hours.withColumn("_prev_last", F.lag("_last").over(by_hour))
+    hours = hours.withColumn(
+        "_first_starts", F.col("_prev_last").isNull() | (F.col("_first") - F.col("_prev_last") > SESSION_GAP_MS)
+    )
+
+    marked = local.join(hours.select("user_id", "_hour", "_first", "_first_starts"), ["user_id", "_hour"], "inner")
+    # Decided by timestamps only, so events sharing an instant always agree.
+    is_start = ((F.col("ts") == F.col("_first")) & F.col("_first_starts")) | (F.col("_gap") > SESSION_GAP_MS)
+    marked = marked.withColumn("_start_ts", F.when(is_start, F.col("ts")))
+    # A range frame makes events with the same timestamp peers of each other.
+    upto = in_hour.rangeBetween(Window.unboundedPreceding, 0)
+    marked = marked.withColumn("_local_start", F.max("_start_ts").over(upto))
+
+    # Start of the session still open when each hour begins: the latest start of any
+    # earlier hour (per hour, its latest start), carried forward over the hour summaries.
+    last_start = marked.groupBy("user_id", "_hour").agg(F.max("_start_ts").alias("_hour_last_start"))
+    carried = last_start.withColumn(
+        "_carried", F.max("_hour_last_start").over(by_hour.rowsBetween(Window.unboundedPreceding, -1))
+    ).select("user_id", "_hour", "_carried")
+    placed = marked.join(carried, ["user_id", "_hour"], "inner").withColumn(
+        "_session", F.coalesce(F.col("_local_start"), F.col("_carried"))
+    )
+    return placed.groupBy("user_id", "_session").agg(
         epoch_ms_to_timestamp(F.min("ts")).alias("session_start"),
         (epoch_ms_to_timestamp(F.max("ts")) + F.expr("INTERVAL 30 MINUTES")).alias("session_end"),
         F.count(F.lit(1)).alias("events"),
         F.count(F.when(F.col("page") == "NextSong", True)).alias("plays"),
-    ).drop("_sid")
+    ).drop("_session")
 
 
 def final_sessions(emitted: DataFrame, events: DataFrame) -> DataFrame:

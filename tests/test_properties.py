@@ -67,3 +67,58 @@ def test_users_ignore_order_and_partitioning(spark, plays, parts):
     b = sorted(map(tuple, star.build_users(reversed_events).collect()), key=repr)
     assert a == b
     assert len(a) == len({uid for uid, _, _, _ in plays if uid is not None})
+
+
+def _brute_sessions(rows):
+    """Reference sessionizer over distinct (user, ts, page) rows."""
+    by_user: dict = {}
+    for uid, ts, page in set(rows):
+        by_user.setdefault(uid, []).append((ts, page))
+    out = []
+    for uid, items in by_user.items():
+        items.sort()
+        start = prev = None
+        events = plays = 0
+        for ts, page in items:
+            if prev is not None and ts - prev > 30 * 60 * 1000:
+                out.append((uid, start, prev, events, plays))
+                start, events, plays = None, 0, 0
+            if start is None:
+                start = ts
+            events += 1
+            plays += page == "NextSong"
+            prev = ts
+        out.append((uid, start, prev, events, plays))
+    return sorted(out)
+
+
+minute = 60 * 1000
+session_row = st.tuples(
+    st.integers(1, 3),
+    st.integers(0, 600).map(lambda m: 1_700_000_000_000 - 1_700_000_000_000 % 3_600_000 + m * minute // 4 * 4),
+    st.sampled_from(["NextSong", "Home"]),
+)
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(session_row, min_size=1, max_size=40))
+def test_batch_sessions_match_brute_force(spark, rows):
+    from pyspark.sql import functions as F
+
+    from starloom.streaming.jobs import batch_sessions
+
+    configure_session(spark)
+    df = spark.createDataFrame(rows, "user_id int, ts bigint, page string")
+    got = sorted(
+        (r.user_id, r.s, r.e, r.events, r.plays)
+        for r in batch_sessions(df)
+        .select(
+            "user_id",
+            F.unix_millis("session_start").alias("s"),
+            (F.unix_millis("session_end") - F.lit(30 * 60 * 1000)).alias("e"),
+            "events",
+            "plays",
+        )
+        .collect()
+    )
+    assert got == _brute_sessions(rows)
