@@ -2,6 +2,7 @@
 
 from starloom.operators.modeling import (
     broadcast_dimension_join,
+    broadcast_if_small,
     distinct_instants,
     greatest_first,
     group_max,
@@ -22,6 +23,7 @@ from starloom.operators.storage import TableSpec, Warehouse
 
 __all__ = [
     "broadcast_dimension_join",
+    "broadcast_if_small",
     "Check",
     "TableSpec",
     "Warehouse",

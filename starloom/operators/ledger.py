@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
+from starloom.operators.modeling import broadcast_if_small
+
 BATCH = "batch_id"
 
 
@@ -50,8 +52,13 @@ class FileLedger:
         return found
 
     def pending(self, source: DataFrame) -> DataFrame:
-        """Rows of ``source`` whose file is not committed yet."""
-        done = self.ledger().select(self.key).distinct()
+        """Rows of ``source`` whose file is not committed yet.
+
+        The ledger holds one short row per file, so it is normally broadcast and the
+        source is filtered where it is read; a ledger too large to prove small is
+        joined by Spark's own choice instead.
+        """
+        done = broadcast_if_small(self.ledger().select(self.key).distinct(), max_bytes=64 * 1024 * 1024)
         return source.join(done, self.key, "left_anti")
 
     def commit(self, outputs: dict[str, DataFrame], files: DataFrame) -> str:

@@ -77,6 +77,22 @@ def distinct_instants(df: DataFrame, column: str) -> DataFrame:
     return df.select(column).distinct()
 
 
+def broadcast_if_small(df: DataFrame, max_rows: int = 2_000_000, max_bytes: int = 256 * 1024 * 1024) -> DataFrame:
+    """``df`` marked for broadcast when it is proven small, else unchanged.
+
+    Rows and the bytes of their values (as text) are measured in one aggregate; only
+    when both are under the limits is the broadcast hint added. Otherwise Spark keeps
+    its own choice (a shuffle join, or a broadcast from measured sizes at run time).
+    """
+    value_bytes = [F.octet_length(F.coalesce(F.col(f"`{c}`").cast("string"), F.lit(""))) for c in df.columns]
+    measured = df.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.coalesce(F.sum(sum(value_bytes[1:], value_bytes[0])), F.lit(0)).alias("bytes"),
+    ).first()
+    small = measured["rows"] <= max_rows and measured["bytes"] <= max_bytes
+    return F.broadcast(df) if small else df
+
+
 def broadcast_dimension_join(
     fact: DataFrame,
     dimension: DataFrame,
@@ -86,20 +102,9 @@ def broadcast_dimension_join(
     max_bytes: int = 256 * 1024 * 1024,
 ) -> DataFrame:
     """Join a fact to a dimension meant to be replicated to every task, so the fact is
-    not shuffled, but only when the dimension is proven small.
-
-    The dimension's rows and the bytes of their values (as text) are measured first,
-    in one aggregate over the dimension; only when both are under the limits is it
-    broadcast. Otherwise the join is left to Spark, which shuffles both sides or
-    converts to a broadcast at run time from measured sizes.
-    """
-    value_bytes = [F.octet_length(F.coalesce(F.col(f"`{c}`").cast("string"), F.lit(""))) for c in dimension.columns]
-    measured = dimension.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.coalesce(F.sum(sum(value_bytes[1:], value_bytes[0])), F.lit(0)).alias("bytes"),
-    ).first()
-    small = measured["rows"] <= max_rows and measured["bytes"] <= max_bytes
-    side = F.broadcast(dimension) if small else dimension
+    not shuffled, but only when the dimension is proven small (see
+    ``broadcast_if_small``); otherwise the join is left to Spark."""
+    side = broadcast_if_small(dimension, max_rows, max_bytes)
     cond = None
     for fcol, dcol in on:
         term = fact[fcol] == side[dcol]
