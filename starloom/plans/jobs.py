@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators import layout
+from starloom.operators.quality import raise_on_failure
 from starloom.operators.storage import Warehouse, conform
 from starloom.plans import analysis, etl, incremental, quality, reports, staging, star
 from starloom.session import configure_session, new_run_dir, shared_dir
@@ -235,10 +236,16 @@ def _star_frames(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     }
 
 
-def run_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the ten key checks on the star built from the staged tables. The checks take
-    any set of star tables; a stored star is checked the same way."""
-    return quality.star_key_checks(_star_frames(spark, data_dir))
+def run_quality_checks(spark: SparkSession, data_dir: str, fail: bool = False) -> DataFrame:
+    """Run the ten key checks on the star built from the staged tables and report
+    them; every check runs even when another fails. With ``fail=True`` a failed check
+    raises after the whole report is computed. The checks take any set of star
+    tables; a stored star is checked the same way."""
+    report = quality.star_key_checks(_star_frames(spark, data_dir))
+    if fail:
+        report = report.cache()
+        raise_on_failure(report)
+    return report
 
 
 def check_songplays_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:

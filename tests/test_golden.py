@@ -105,3 +105,13 @@ def test_foreign_keys(star_tables):
     assert quality.songplays_foreign_key_orphans(star_tables).count() == 0
     without_8 = star_tables["users"].where("user_id <> '8'")
     assert check_foreign_key(star_tables["songplays"], ["user_id"], without_8).count() == 2
+
+
+def test_failing_checks_raise_only_on_request(spark, sf001):
+    from starloom.plans import jobs
+
+    report = jobs.run_quality_checks(spark, sf001)
+    assert report.count() == 10
+    if report.where("not passed").count():
+        with pytest.raises(AssertionError, match="quality checks failed"):
+            jobs.run_quality_checks(spark, sf001, fail=True)
