@@ -16,7 +16,7 @@ emitted window covers, so the full answer is emitted windows plus open ones.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions import epoch_ms_to_timestamp
@@ -284,27 +284,69 @@ def current_users(events: DataFrame) -> DataFrame:
     return star.build_users(events)
 
 
+USER_BUCKETS = 64
+
+
+def _user_bucket() -> Column:
+    return F.pmod(F.xxhash64(F.col("user_id")), F.lit(USER_BUCKETS)).cast("int")
+
+
+def _bucket_folders(spark: SparkSession, path: str) -> list[str]:
+    jvm = spark.sparkContext._jvm
+    base = jvm.org.apache.hadoop.fs.Path(path)
+    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [s.getPath().getName() for s in fs.listStatus(base) if s.isDirectory() and s.getPath().getName().startswith("bucket=")]
+
+
+def _latest_bucket_paths(spark: SparkSession, path: str, buckets: list[int] | None = None, before: int | None = None) -> list[str]:
+    """For each bucket (or the given ones), the folder of its newest committed version
+    older than ``before``, from folder listings only: no data is read."""
+    newest: dict[int, int] = {}
+    for version_name in committed_subfolders(spark, path, "v="):
+        version = int(version_name[2:])
+        if before is not None and version >= before:
+            continue
+        for bucket_name in _bucket_folders(spark, f"{path}/{version_name}"):
+            bucket = int(bucket_name[len("bucket="):])
+            if (buckets is None or bucket in buckets) and version > newest.get(bucket, -1):
+                newest[bucket] = version
+    return [f"{path}/v={v:012d}/bucket={b}" for b, v in sorted(newest.items())]
+
+
 def upsert_users(updates: DataFrame, batch_id: int, root: str) -> None:
-    """Merge one batch of updated users into the users table: the previous version's
-    rows of users not updated, plus the updated rows, written as version ``batch_id``.
-    A replayed batch rewrites the same version."""
+    """Merge one batch of updated users into the users table.
+
+    The table is kept in hash buckets of user id, each bucket in versions. A batch reads
+    only the newest versions of the buckets its updates fall in, replaces the updated
+    users there, and writes those buckets as version ``batch_id`` (a replayed batch
+    rewrites the same version). Buckets the batch does not touch are neither read nor
+    written, so a batch costs in proportion to the buckets it touches.
+    """
     spark = updates.sparkSession
-    previous = _latest_version(spark, f"{root}/users", before=batch_id)
+    updates = updates.withColumn("bucket", _user_bucket()).persist()
+    touched = [r[0] for r in updates.select("bucket").distinct().collect()]
+    paths = _latest_bucket_paths(spark, f"{root}/users", touched, before=batch_id)
     merged = updates
-    if previous is not None:
-        merged = previous.join(updates.select("user_id"), "user_id", "left_anti").unionByName(updates)
-    merged.write.mode("overwrite").parquet(f"{root}/users/v={batch_id:012d}")
+    if paths:
+        previous = spark.read.option("basePath", f"{root}/users").parquet(*paths).drop("v")
+        kept = previous.join(updates.select("user_id"), "user_id", "left_anti")
+        merged = kept.unionByName(updates)
+    (
+        merged.select(*star.USERS.columns, "bucket")
+        .repartition("bucket")
+        .write.mode("overwrite")
+        .partitionBy("bucket")
+        .parquet(f"{root}/users/v={batch_id:012d}")
+    )
+    updates.unpersist()
 
 
-def _latest_version(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
-    """The newest committed version of the users table older than ``before``, found
-    from the folder listing so that earlier versions are never read."""
-    versions = [int(name[2:]) for name in committed_subfolders(spark, path, "v=")]
-    if before is not None:
-        versions = [v for v in versions if v < before]
-    if not versions:
-        return None
-    return spark.read.parquet(f"{path}/v={max(versions):012d}")
+def current_users_table(spark: SparkSession, root: str) -> DataFrame:
+    """The users table as of the newest committed version of every bucket."""
+    paths = _latest_bucket_paths(spark, f"{root}/users")
+    if not paths:
+        return spark.createDataFrame([], star.USERS.schema)
+    return spark.read.option("basePath", f"{root}/users").parquet(*paths).select(*star.USERS.columns)
 
 
 def stream_user_state(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
@@ -317,10 +359,7 @@ def stream_user_state(spark: SparkSession, data_dir: str, files_per_batch: int |
         .foreachBatch(lambda df, bid: upsert_users(df, bid, root))
         .option("checkpointLocation", f"{root}/_checkpoint")
     )
-    latest = _latest_version(spark, f"{root}/users")
-    if latest is None:
-        return spark.createDataFrame([], star.USERS.schema)
-    return latest.select(*star.USERS.columns)
+    return current_users_table(spark, root)
 
 
 __all__ = ["latest_per_key"]
