@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions import epoch_ms_to_timestamp
-from starloom.operators.modeling import latest_per_key
+from starloom.operators.modeling import broadcast_if_small, latest_per_key
 from starloom.plans import staging, star
 from starloom.session import configure_session, new_run_dir
 from starloom.sources.tables import committed_subfolders, read_table, stream_table
@@ -254,7 +254,8 @@ def final_sessions(emitted: DataFrame, events: DataFrame) -> DataFrame:
     cutoff = emitted.groupBy("user_id").agg(
         (F.unix_millis(F.max("session_end")) - F.lit(SESSION_GAP_MS)).alias("_done_ms")
     )
-    rest = events.join(cutoff, "user_id", "left").where(
+    # One row per user: broadcast when measured small, so events are not shuffled by user.
+    rest = events.join(broadcast_if_small(cutoff, max_bytes=128 * 1024 * 1024), "user_id", "left").where(
         F.col("_done_ms").isNull() | (F.col("ts") > F.col("_done_ms"))
     )
     return emitted.unionByName(batch_sessions(rest.drop("_done_ms")))
