@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.ledger import FileLedger
-from starloom.operators.modeling import greatest_first, latest_per_key
+from starloom.operators.modeling import latest_per_key
 from starloom.plans import star, staging
 
 
@@ -85,4 +85,4 @@ def merge_songs(catalogue: DataFrame, new_records: DataFrame) -> DataFrame:
     return merged.select("song_id", "title", "artist_id", "year", "duration")
 
 
-__all__ = ["FileIncrementalFact", "ResumableEventLoad", "greatest_first", "merge_songs", "merge_users"]
+__all__ = ["FileIncrementalFact", "ResumableEventLoad", "merge_songs", "merge_users"]

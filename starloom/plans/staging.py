@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.storage import flat_schema
-from starloom.plans import star
 from starloom.sources.jsontext import parse_records, path_keys, rejected_texts, staged_rows
 
 EVENT_COLUMNS = flat_schema(
@@ -92,6 +91,5 @@ __all__ = [
     "song_rejects",
     "stage_events",
     "stage_songs",
-    "star",
     "with_lineage",
 ]
