@@ -116,3 +116,29 @@ def test_stream_staging_picks_up_new_files_once(spark, split_log, sf001):
     got = spark.read.parquet(f"{root}/staging_events").drop("_batch")
     assert 0 < first < got.count()
     assert _rows(got) == _rows(jobs.load_staging_events(spark, sf001))
+
+
+def test_hourly_windows_are_emitted_once_and_final(spark, split_log, sf001):
+    """Across a run of many micro-batches the sink receives each closed window once,
+    already with its final counts; the open windows are the newest ones."""
+    configure_session(spark)
+    root = tempfile.mkdtemp(prefix="starloom-hourly-")
+    stream = streams.read_stream(spark, split_log, "play_log", files_per_batch=1)
+    query = (
+        streams.hourly_plays(stream)
+        .writeStream.format("parquet")
+        .option("path", f"{root}/hourly")
+        .option("checkpointLocation", f"{root}/_checkpoint")
+        .outputMode("append")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    emitted = spark.read.parquet(f"{root}/hourly")
+    assert emitted.count() > 0
+    assert emitted.groupBy("window_start").count().where("count > 1").count() == 0
+    exact = {r.window_start: (r.plays, r.users) for r in streams.final_hourly(emitted.limit(0), spark.read.parquet(f"{sf001}/play_log.parquet")).collect()}
+    for r in emitted.collect():
+        assert exact[r.window_start] == (r.plays, r.users)
+    newest_emitted = emitted.agg(F.max("window_start")).first()[0]
+    assert newest_emitted < max(exact)
