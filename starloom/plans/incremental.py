@@ -36,6 +36,25 @@ class ResumableEventLoad:
     def rejects(self) -> DataFrame:
         return staging.event_rejects(self.ledger.read("lines"))
 
+    def file_status(self) -> DataFrame:
+        """Per committed log file: its batch, records staged, and lines quarantined as
+        malformed or with bad values. One aggregate over the stored parsed records,
+        joined to the ledger's one row per file."""
+        rejects = self.rejects().groupBy("file_path").agg(
+            F.count(F.when(F.col("reason") == "malformed", True)).alias("malformed_lines"),
+            F.count(F.when(F.col("reason") == "bad_value", True)).alias("bad_value_lines"),
+        )
+        staged = self.staged().groupBy("file_path").agg(F.count(F.lit(1)).alias("staged_records"))
+        files = self.ledger.ledger().select("file_path", "batch_id")
+        report = files.join(staged, "file_path", "left").join(rejects, "file_path", "left")
+        return report.select(
+            "file_path",
+            "batch_id",
+            F.coalesce("staged_records", F.lit(0)).cast("bigint").alias("staged_records"),
+            F.coalesce("malformed_lines", F.lit(0)).cast("bigint").alias("malformed_lines"),
+            F.coalesce("bad_value_lines", F.lit(0)).cast("bigint").alias("bad_value_lines"),
+        )
+
 
 class FileIncrementalFact:
     """Append songplays for log files not seen before. Rows of one file are built

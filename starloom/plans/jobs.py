@@ -356,6 +356,15 @@ def resume_staging_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.staged()
 
 
+def file_load_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage the log file by file with the commit ledger, then report per file its
+    committing batch, records staged and lines quarantined by reason."""
+    configure_session(spark)
+    load = incremental.ResumableEventLoad(spark, new_run_dir(spark, "file_status"), _manifest(spark, data_dir))
+    load.run(read_table(spark, data_dir, "log_lines"))
+    return load.file_status()
+
+
 def append_songplays_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build songplays for new log files only; a rerun over the same files adds nothing."""
     events, catalogue = _inputs(spark, data_dir)

@@ -244,3 +244,22 @@ def test_registered_staging_jobs_agree(spark, sf001):
     staged = jobs.load_staging_events(spark, sf001)
     resumed = jobs.resume_staging_load(spark, sf001)
     assert sorted(map(tuple, staged.collect()), key=repr) == sorted(map(tuple, resumed.collect()), key=repr)
+
+
+def test_file_load_status_accounts_for_every_line(spark, sf001):
+    """Per file, staged records plus quarantined lines cover the file's non-blank
+    lines, and every file appears once with its batch."""
+    from pyspark.sql import functions as F
+
+    status = jobs.file_load_status(spark, sf001)
+    lines = spark.read.parquet(f"{sf001}/log_lines.parquet")
+    assert status.count() == lines.select("file_path").distinct().count()
+    assert status.where("batch_id is null").count() == 0
+    totals = status.agg(F.sum("staged_records"), F.sum("malformed_lines"), F.sum("bad_value_lines")).first()
+    configure_session(spark)
+    paths = staging.manifest_paths(spark.read.parquet(f"{sf001}/path_manifest.parquet"))
+    records = staging.parse_event_lines(lines, paths)
+    assert totals[0] == staging.stage_events(records).count()
+    rejects = staging.event_rejects(records)
+    assert totals[1] == rejects.where("reason = 'malformed'").count()
+    assert totals[2] == rejects.where("reason = 'bad_value'").count()
