@@ -469,3 +469,8 @@ def user_dim_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user known to the earlier users dimension and the log: what changed."""
     configure_session(spark)
     return reports.user_dim_changes(read_table(spark, data_dir, "user_dim"), read_table(spark, data_dir, "play_log"))
+
+
+def listening_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's longest run of consecutive days with plays."""
+    return reports.listening_streaks(_events(spark, data_dir))

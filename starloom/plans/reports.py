@@ -568,3 +568,32 @@ def user_dim_changes(existing: DataFrame, events: DataFrame) -> DataFrame:
         F.col("l.last_name").alias("latest_last_name"),
         *changed,
     )
+
+
+def listening_streaks(events: DataFrame) -> DataFrame:
+    """Per identified user with plays, the longest run of consecutive UTC days with at
+    least one play (ties to the earliest run), with its first and last day.
+
+    Plays are reduced to distinct (user, day) pairs first, so the per-user window that
+    numbers days handles one row per active day, however many plays a user has.
+    """
+    days = (
+        song_plays(events)
+        .where(F.col("user_id").isNotNull() & F.col("ts").isNotNull())
+        .select("user_id", utc_date("ts").alias("day"))
+        .distinct()
+    )
+    w = Window.partitionBy("user_id").orderBy("day")
+    islands = days.withColumn("_island", F.date_sub(F.col("day"), F.row_number().over(w)))
+    runs = islands.groupBy("user_id", "_island").agg(
+        F.count(F.lit(1)).alias("days"), F.min("day").alias("first_day"), F.max("day").alias("last_day")
+    )
+    best = runs.groupBy("user_id").agg(
+        F.max(F.struct(F.col("days"), F.negative(F.datediff("first_day", F.lit("1970-01-01"))).alias("_early"), "first_day", "last_day")).alias("_b")
+    )
+    return best.select(
+        "user_id",
+        F.col("_b.days").cast("bigint").alias("longest_streak_days"),
+        F.col("_b.first_day").alias("first_day"),
+        F.col("_b.last_day").alias("last_day"),
+    )
