@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.llm.id_filter import split_by_ids
 from starloom.llm.tasks import map_batches
 from starloom.llm.textarrays import BY_SPACE, Words, find_words, mix, powers, slices
 from starloom.session import new_run_dir
@@ -83,7 +84,8 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
     are; removed sentences go with the white space after them, and a text may end up empty.
     NULL texts stay NULL. Rows under one id count as one document, so their own repeats
     stay; a NULL id comes first. Columns with the names of the added ones are replaced.
-    All runs are stored in the shared folder.
+    Runs and
+    the places of repeats are stored in the shared folder.
     """
     spark = docs.sparkSession
     id_type = docs.schema[id_column].dataType.simpleString()
@@ -113,8 +115,12 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
         .groupBy(F.col("id").alias("_covered_id"))
         .agg(F.collect_set(F.struct("first", "last")).alias("_covered"))
     )
+    covered.write.parquet(f"{folder}-covered")
+    covered = spark.read.schema(covered.schema).parquet(f"{folder}-covered")
     columns = [c for c in docs.columns if c not in ("n_sentences", "n_removed", "removed_words")]
-    joined = docs.select(*columns).join(covered, F.col(id_column).eqNullSafe(F.col("_covered_id")), "left").drop("_covered_id")
+    whole, likely = split_by_ids(docs.select(*columns), id_column, covered.select("_covered_id"))
+    joined = likely.join(covered, F.col(id_column).eqNullSafe(F.col("_covered_id")), "left").drop("_covered_id")
+    joined = joined.unionByName(whole.withColumn("_covered", F.lit(None).cast(covered.schema["_covered"].dataType)))
     place = columns.index(text_column)
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

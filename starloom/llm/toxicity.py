@@ -161,16 +161,32 @@ def score_texts(docs: DataFrame, model: Model, id_column: str = "doc_id", text_c
     NULL and empty texts get the score of a text without features. Repeated rows and NULL
     ids give a row each; other columns are ignored.
     """
-    id_type = docs.schema[id_column].dataType.simpleString()
+    rows = docs.select(F.col(id_column), F.col(text_column).alias("_text"))
+    scored = score_rows(rows, model, "_text")
+    return scored.select(id_column, F.col(scored.columns[-1]).alias("score"))
+
+
+def score_rows(docs: DataFrame, model: Model, text_column: str) -> DataFrame:
+    """``docs`` with the score as one more column at the end, under a name not yet taken."""
+    name = "_score"
+    while name in docs.columns:
+        name = f"_{name}"
+    place = docs.columns.index(text_column)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for batch in slices(whole):
+            for batch in slices(whole, text_column):
                 total = np.full(batch.num_rows, model.bias)
                 if len(model.features):
-                    row, feature = text_features(batch.column(1), model.features)
+                    row, feature = text_features(batch.column(place), model.features)
                     total += np.bincount(row, model.weights[np.searchsorted(model.features, feature)], batch.num_rows)
-                yield pa.record_batch({"id": batch.column(0), "score": 1 / (1 + np.exp(-np.clip(total, -30, 30)))})
+                yield batch.append_column(name, pa.array(1 / (1 + np.exp(-np.clip(total, -30, 30)))))
+
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
+    return map_batches(docs, score, f"{fields}, {name} double")
+
 
-    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    return map_batches(rows, score, f"id {id_type}, score double").withColumnRenamed("id", id_column)
+def drop_toxic(docs: DataFrame, model: Model, limit: float = 0.5, text_column: str = "text") -> DataFrame:
+    """The rows of ``docs`` that the model scores below ``limit``, with all their columns."""
+    scored = score_rows(docs, model, text_column)
+    return scored.where(F.col(scored.columns[-1]) < limit).drop(scored.columns[-1])
