@@ -82,7 +82,7 @@ def sum_by(values: np.ndarray, group: np.ndarray, count: int) -> np.ndarray:
 def term_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Parts of stored term sequences: the rows, all their terms, and the number per row."""
     for whole in batches:
-        for batch in slices(whole, "terms", 4 << 20):
+        for batch in slices(whole, "terms", 2 << 20):
             sizes = np.array([len(x) // 2 for x in batch.column("terms").to_pylist()], np.int64)
             yield batch, np.frombuffer(b"".join(batch.column("terms").to_pylist()), np.uint16), sizes
 
@@ -90,6 +90,7 @@ def term_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordB
 def latent_space(sequences: DataFrame, weight: np.ndarray, seed: int = 5) -> np.ndarray:
     """Directions (terms by ``RANK``) of most variance among all passages, by randomised SVD.
 
+    Each is scaled to equal variance, so that common topics don't drown rare ones.
     One pass multiplies a random matrix by the passages and back, a second one measures the
     passages within its range. Sums over passages are made by the tasks and by Spark.
     """
@@ -124,14 +125,14 @@ def latent_space(sequences: DataFrame, weight: np.ndarray, seed: int = 5) -> np.
     basis, _ = np.linalg.qr(multiply(start, True))
     if basis.shape[1] < RANK:
         basis = np.pad(basis, ((0, 0), (0, RANK - basis.shape[1])))
-    _, turn = np.linalg.eigh(multiply(basis, False))
-    return basis @ turn[:, ::-1]
+    variance, turn = np.linalg.eigh(multiply(basis, False))
+    return basis @ (turn / np.sqrt(np.maximum(variance, variance.max(initial=0) * 1e-6 + 1e-12)))
 
 
 def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
-    least_cosine: float = 0.25,
+    least_cosine: float = 0.35,
     id_column: str = "doc_id",
     text_column: str = "text",
     item_id_column: str = "item_id",
@@ -192,8 +193,10 @@ def _find_block(docs: DataFrame, items: Items, least_cosine: float, item_field)
         total = np.zeros(len(words) + 1, np.int64)
         for _, terms, sizes in term_batches(batches):
             term, step, step_row, _ = steps_of(terms, sizes, np.append(0, np.ones(len(words))))
-            pairs = np.unique(step * (len(words) + 1) + term)
-            total += np.bincount(pairs % (len(words) + 1), minlength=len(total))
+            order = np.argsort(term, kind="stable")
+            term, step = term[order], step[order]
+            new = np.append(True, (term[1:] != term[:-1]) | (step[1:] != step[:-1]))[: len(term)]
+            total += np.bincount(term[new], minlength=len(total))
             total[0] += len(step_row)
         yield pa.record_batch({"term": np.arange(len(total), dtype=np.int32), "n": total})
 
@@ -201,7 +204,7 @@ def _find_block(docs: DataFrame, items: Items, least_cosine: float, item_field)
     for term, n in map_batches(sequences.select("terms"), count_passages, "term int, n long").groupBy("term").agg(F.sum("n")).collect():
         counts[term] = n
     weight = np.log((counts[0] + 1) / (counts + 1))
-    weight[(counts > counts[0] / 20) & (counts > 5)] = 0  # words of more than a twentieth of all passages tell nothing
+    weight[(counts > counts[0] / 300) & (counts > 5)] = 0  # words of many passages tell little
     weight[0] = 0
     space = (latent_space(sequences, weight) * weight[:, None]).astype(np.float32)
 
@@ -227,13 +230,14 @@ def _find_block(docs: DataFrame, items: Items, least_cosine: float, item_field)
             before = np.cumsum(sizes) - sizes
             term, step, step_row, step_word = steps_of(terms, sizes, weight)
             n = len(step_row)
-            passages = sum_by(space[term], step, n)
+            halves = sum_by(space[term], step, n)
             follows = np.flatnonzero(step_row[1:] == step_row[:-1])
-            passages[follows] += sum_by(space[term], step, n)[follows + 1]
+            passages = halves.copy()
+            passages[follows] += halves[follows + 1]
             passages /= np.maximum(np.linalg.norm(passages, axis=1, keepdims=True), 1e-9)
             leaks = {}
-            for first in range(0, n, 1 << 14):
-                cosines = passages[first : first + (1 << 14)] @ queries.T
+            for first in range(0, n, 1 << 13):
+                cosines = passages[first : first + (1 << 13)] @ queries.T
                 at, query = np.nonzero(cosines >= least_cosine)
                 cosine = cosines[at, query]
                 at += first
