@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from starloom.operators.storage import Warehouse
 
 
-def write_bucketed(df: DataFrame, wh: Warehouse, table: str, key: str, buckets: int) -> DataFrame:
+def write_bucketed(df: DataFrame, wh: Warehouse, table: str, key: str, buckets: int | None = None) -> DataFrame:
     """Store ``df`` as a catalog table hashed on ``key`` into ``buckets`` buckets, each
     sorted on the key. Grouping or joining the stored table on ``key`` then needs no
-    exchange. Rows are first hash-partitioned the same way the buckets are, so every
+    exchange. The number defaults to the shuffle partitions. Rows are first hash-partitioned the same way the buckets are, so every
     task writes exactly one bucket file. Returns the stored table."""
+    buckets = _file_count(df.sparkSession, buckets)
     (
         df.repartition(buckets, key)
         .write.mode("overwrite")
@@ -107,16 +108,17 @@ def zorder_value(df: DataFrame, keys: Sequence[str], bits: int = 6, sample_rows:
     tree of 63 comparisons that stays inside generated code.
 
     Buckets come from quantiles of a uniform random sample of at most ``sample_rows``
-    rows: each partition keeps its ``sample_rows`` rows of smallest random tag, and the
-    driver receives the overall smallest, so what reaches the driver is bounded no
-    matter how large the data grows. Timestamps are compared as epoch microseconds.
+    rows. A share of the rows, drawn to twice that number, is all that leaves the
+    executors, however many partitions there are. ``df`` should be a stored table. Timestamps are compared as epoch microseconds.
     NULL falls in bucket 0.
     """
     if bits * len(keys) > 62:
         raise ValueError("keys times bits must fit in 62 bits")
     comparable = {k: (F.unix_micros(F.col(k)) if dict(df.dtypes)[k] == "timestamp" else F.col(k)) for k in keys}
     tagged = df.select(*[comparable[k].alias(k) for k in keys], F.rand(seed).alias("_tag"))
-    sample = tagged.orderBy("_tag").limit(sample_rows).collect()
+    # A share of about twice the sample is drawn first, so that no more leaves the executors.
+    share = 2 * sample_rows / max(df.count(), 1)
+    sample = tagged.where(F.col("_tag") < share).orderBy("_tag").limit(sample_rows).collect()
     slots = (1 << bits) - 1
     ranks = {}
     for i, k in enumerate(keys):

@@ -17,10 +17,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
+from pyspark.sql.types import IntegerType, StructType
 
 from starloom.operators.modeling import broadcast_if_small
 
 BATCH = "batch_id"
+GROUP = "_load_group"
 
 
 class FileLedger:
@@ -77,9 +79,10 @@ class FileLedger:
         data = self._read(name)
         if data is None:
             raise FileNotFoundError(f"nothing committed yet for {name}")
-        # One ledger row per file; the batch ids are far fewer (one per committed batch).
-        committed = self.ledger().select(BATCH).distinct()
-        return data.join(committed, BATCH, "left_semi").drop(BATCH)
+        # File and batch must both match: a ledger write cut short may name only some files of
+        # its batch, and the others come again in a later one.
+        committed = self.ledger().select(BATCH, self.key).distinct()
+        return data.join(committed, [BATCH, self.key], "left_semi").drop(BATCH)
 
     def load(
         self,
@@ -93,15 +96,20 @@ class FileLedger:
         a batch's source rows into the outputs. ``stop_after`` ends the run after that
         many batches, as an interrupted run would. Returns the number of batches written.
         """
-        pending = self.pending(source)
+        # One pass over the source deals the pending rows out by batch; each batch then
+        # reads its own part only.
         group = F.pmod(F.xxhash64(F.col(self.key)), F.lit(batches))
+        dealt = f"{self.location}/_pending-{uuid.uuid4().hex}"
+        schema = StructType(list(source.schema))
+        self.pending(source).select(*source.columns, group.cast("int").alias(GROUP)).write.partitionBy(GROUP).parquet(dealt)
+        pending = self.spark.read.schema(schema.add(GROUP, IntegerType())).parquet(dealt)
         # The batch numbers that still have files: at most ``batches`` values.
-        todo = sorted(r[0] for r in pending.select(group.alias("g")).distinct().collect())
+        todo = sorted(r[0] for r in pending.select(GROUP).distinct().collect())
         written = 0
         for b in todo:
             if stop_after is not None and written >= stop_after:
                 break
-            part = pending.where(group == b)
+            part = pending.where(F.col(GROUP) == b).drop(GROUP)
             files = part.select(self.key).distinct()
             outputs = build(part)
             self.commit(outputs, files)

@@ -140,12 +140,12 @@ def salted_left_join(
     Left rows of a hot key (see ``hot_keys``) are spread over ``salts`` buckets by a
     hash of their row position, so even identical copies of one row are split; the
     right rows of hot keys, few by nature of a lookup table, are copied once per bucket.
-    Other keys use bucket 0 and join as usual. The result equals the plain left join.
+    NULL keys, which match nothing, are spread alike; other keys use bucket 0 and join as usual. The result equals the plain left join.
     """
     hot = F.broadcast(hot_keys(left, left_key, hot_share).withColumn("_is_hot", F.lit(True)))
     flagged_left = left.join(hot, left[left_key] == hot["_hot_key"], "left")
     spread = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(salts))
-    salted_left = flagged_left.withColumn("_salt", F.when(F.col("_is_hot"), spread).otherwise(F.lit(0).cast("long")))
+    salted_left = flagged_left.withColumn("_salt", F.when(F.col("_is_hot") | left[left_key].isNull(), spread).otherwise(F.lit(0).cast("long")))
     salted_left = salted_left.drop("_hot_key", "_is_hot")
     flagged_right = right.join(hot, right[right_key] == hot["_hot_key"], "left")
     copies = F.when(F.col("_is_hot"), F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))).otherwise(
@@ -156,27 +156,25 @@ def salted_left_join(
     return salted_left.join(salted_right, cond, "left").drop("_salt", "_rsalt")
 
 
-def row_number_desc(df: DataFrame, key: str, order_by: str, tiebreak: Sequence[str] = (), partitions: int | None = None) -> DataFrame:
+def row_number_desc(df: DataFrame, key: str, order_by: str, tiebreak: Sequence[str] = (), span: int = 86_400_000) -> DataFrame:
     """Number each key's rows from the greatest ``order_by`` down (NULL first, then
     ``tiebreak`` columns descending, NULL first), as ``row_number``; NULL keys excluded.
 
     A plain window would sort each key's rows in one task, so a key holding a third
-    of all rows would be one task. Instead rows are range-partitioned on (key, order),
-    which splits a large key across partitions; each partition numbers its own part of
-    each key, and a second window over one count per (key, partition), at most one
-    row per partition for any key, turns those into offsets.
+    of all rows would be one task. Instead rows are numbered within each ``span`` of the
+    numeric ``order_by`` (a day of epoch milliseconds by default), and the rows of the
+    key's later spans are added. A row's span follows from the row alone, so both steps
+    agree on it however they are partitioned.
     """
     order_cols = [F.col(order_by).desc_nulls_first(), *[F.col(c).desc_nulls_first() for c in tiebreak]]
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (
-        df.where(F.col(key).isNotNull())
-        .repartitionByRange(n, F.col(key), *order_cols)
-        .withColumn("_part", F.spark_partition_id())
+    rows = df.where(F.col(key).isNotNull()).withColumn("_span", F.floor(F.col(order_by) / span))
+    numbered = rows.withColumn("_local", F.row_number().over(Window.partitionBy(key, "_span").orderBy(*order_cols)))
+    later = Window.partitionBy("_key").orderBy(F.col("_at").desc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        rows.groupBy(F.col(key).alias("_key"), F.col("_span").alias("_at"))
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .select("_key", "_at", F.coalesce(F.sum("_n").over(later), F.lit(0)).alias("_offset"))
     )
-    local = Window.partitionBy("_part", key).orderBy(*order_cols)
-    numbered = ranged.withColumn("_local", F.row_number().over(local))
-    counts = numbered.groupBy(key, "_part").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
-    joined = numbered.join(offsets, [key, "_part"], "inner")
-    return joined.select(*df.columns, (F.col("_offset") + F.col("_local")).cast("int").alias("row_number"))
+    same = (numbered[key] == offsets["_key"]) & numbered["_span"].eqNullSafe(offsets["_at"])
+    joined = numbered.join(offsets, same)
+    return joined.select(*[numbered[c] for c in df.columns], (F.col("_offset") + F.col("_local")).cast("int").alias("row_number"))

@@ -22,10 +22,7 @@ class ResumableEventLoad:
         self.paths = paths
 
     def _parse(self, lines: DataFrame) -> dict[str, DataFrame]:
-        parsed = staging.parse_event_lines(lines, self.paths)
-        # Typed records are stored once; the line text is kept only where it may be quarantined.
-        suspect = ~F.col("_well_formed") | ~F.col("_good") | (F.col("_records") > 1)
-        return {"lines": parsed.withColumn("line", F.when(suspect, F.col("line")))}
+        return {"lines": staging.parse_event_lines(lines, self.paths)}
 
     def run(self, lines: DataFrame, batches: int = 4, stop_after: int | None = None) -> int:
         return self.ledger.load(lines, self._parse, batches=batches, stop_after=stop_after)

@@ -403,7 +403,7 @@ def upsert_songs_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ stored layouts
 
 
-def write_songplays_bucketed(spark: SparkSession, data_dir: str, buckets: int = 8) -> DataFrame:
+def write_songplays_bucketed(spark: SparkSession, data_dir: str, buckets: int | None = None) -> DataFrame:
     """Store the fact bucketed on songplay_id; return the stored table."""
     events, catalogue = _inputs(spark, data_dir)
     wh = Warehouse.for_run(spark, "songplays_bucketed")
@@ -411,7 +411,7 @@ def write_songplays_bucketed(spark: SparkSession, data_dir: str, buckets: int =
     return layout.write_bucketed(fact, wh, "songplays", "songplay_id", buckets)
 
 
-def write_dimensions_sorted(spark: SparkSession, data_dir: str, files: int = 4) -> DataFrame:
+def write_dimensions_sorted(spark: SparkSession, data_dir: str, files: int | None = None) -> DataFrame:
     """Store users, artists and time sorted on their keys; report rows and sortedness."""
     events, catalogue = _inputs(spark, data_dir)
     root = new_run_dir(spark, "sorted_dimensions")
@@ -429,12 +429,14 @@ def write_dimensions_sorted(spark: SparkSession, data_dir: str, files: int = 4)
     return reduce(DataFrame.unionByName, reports_)
 
 
-def write_songplays_interleaved(spark: SparkSession, data_dir: str, files: int = 8) -> DataFrame:
+def write_songplays_interleaved(spark: SparkSession, data_dir: str, files: int | None = None) -> DataFrame:
     """Store the fact Z-ordered on start_time, user_id, song_id and artist_id; return
     the stored rows."""
     events, catalogue = _inputs(spark, data_dir)
     path = f"{new_run_dir(spark, 'songplays_interleaved')}/songplays"
     fact = conform(star.build_songplays(events, catalogue), star.SONGPLAYS)
+    fact.write.parquet(f"{path}-built")
+    fact = spark.read.schema(fact.schema).parquet(f"{path}-built")
     layout.write_interleaved(fact, path, star.SONGPLAYS.cluster_keys, files=files)
     return spark.read.parquet(path)
 

@@ -377,13 +377,13 @@ def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def write_bucketed(spark: SparkSession, data_dir: str, buckets: int = 8) -> DataFrame:
+def write_bucketed(spark: SparkSession, data_dir: str, buckets: int | None = None) -> DataFrame:
     """The songs dimension stored in buckets on song_id; returns the stored table."""
     songs = conform(star.build_songs(_catalogue(spark, data_dir)), star.SONGS)
     return layout.write_bucketed(songs, Warehouse.for_run(spark, "songs_bucketed"), "songs", "song_id", buckets)
 
 
-def write_sorted(spark: SparkSession, data_dir: str, files: int = 4) -> DataFrame:
+def write_sorted(spark: SparkSession, data_dir: str, files: int | None = None) -> DataFrame:
     """The users dimension stored sorted on user_id; reports rows and sortedness."""
     users = conform(star.build_users(_log(spark, data_dir)), star.USERS)
     path = f"{new_run_dir(spark, 'users_sorted')}/users"
@@ -391,10 +391,12 @@ def write_sorted(spark: SparkSession, data_dir: str, files: int = 4) -> DataFram
     return layout.sorted_report(spark.read.parquet(path), "user_id")
 
 
-def write_interleaved(spark: SparkSession, data_dir: str, files: int = 4) -> DataFrame:
+def write_interleaved(spark: SparkSession, data_dir: str, files: int | None = None) -> DataFrame:
     """The songs dimension stored Z-ordered on artist_id and song_id; returns the rows."""
     songs = conform(star.build_songs(_catalogue(spark, data_dir)), star.SONGS)
     path = f"{new_run_dir(spark, 'songs_interleaved')}/songs"
+    songs.write.parquet(f"{path}-built")
+    songs = spark.read.schema(songs.schema).parquet(f"{path}-built")
     layout.write_interleaved(songs, path, star.SONGS.cluster_keys, files=files)
     return spark.read.parquet(path)
 

@@ -20,7 +20,6 @@ from starloom.functions import (
     utc_date,
     weekday_sunday_first,
 )
-from starloom.operators.sketches import heavy_hitters
 from starloom.operators.modeling import latest_per_key
 from starloom.plans import star
 from starloom.plans.star import build_artists, song_plays
@@ -247,8 +246,8 @@ def late_arrival_report(events: DataFrame) -> DataFrame:
     """Per log file date: rows, rows whose UTC event date is before the file date, and
     the greatest lateness in days (0 when none)."""
     date_text = F.regexp_extract("file_path", r"(\d{4}-\d{2}-\d{2})[^/]*$", 1)
-    # A path without a date gives no file date (and is not counted), never an error.
-    file_date = F.when(date_text != "", F.to_date(date_text))
+    # A path without a date, or with an impossible one, gives no file date (and is not counted), never an error.
+    file_date = F.try_to_date(date_text)
     days_late = F.datediff(F.col("file_date"), utc_date("ts"))
     late = F.col("ts").isNotNull() & (days_late > 0)
     return (
@@ -526,13 +525,14 @@ def approx_song_length_quantiles(events: DataFrame, accuracy: int = 10_000) -> D
     )
 
 
-def approx_top_titles(events: DataFrame, top: int = 50, counters: int = 1000) -> DataFrame:
-    """The ``top`` most played exact titles from a frequent-items summary of
-    ``counters`` counters per partition; each estimate overcounts by at most
-    plays/(counters+1)."""
+def approx_top_titles(events: DataFrame, top: int = 50, counters: int = 10_000) -> DataFrame:
+    """The ``top`` most played exact titles from Spark's frequent-items sketch of up to
+    ``counters`` titles; estimates are never below the true number of plays."""
     plays = song_plays(events).where(F.col("song").isNotNull()).select("song")
-    found = heavy_hitters(plays, "song", top=top, k=counters)
-    return found.select("song", F.col("estimate").cast("bigint").alias("plays"))
+    found = plays.agg(F.expr(f"approx_top_k(song, {int(top)}, {int(counters)})").alias("found"))
+    return found.select(F.explode("found").alias("title")).select(
+        F.col("title.item").alias("song"), F.col("title.count").cast("bigint").alias("plays")
+    )
 
 
 def song_id_conflicts(catalogue: DataFrame) -> DataFrame:

@@ -40,7 +40,8 @@ def read_text_lines(spark: SparkSession, uri: str) -> DataFrame:
 
 def _relative_path(uri: str):
     base = uri.rstrip("/")
-    full = F.col("_metadata.file_path")
+    # The metadata path is URL-encoded, where a plus sign stands for itself.
+    full = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     # The metadata path is fully qualified (file:/..., s3a://...); keep the part after the prefix.
     return F.regexp_replace(full, r"^.*?" + _escape(base.split("://")[-1].lstrip("/")) + "/", "")
 

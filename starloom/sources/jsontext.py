@@ -75,9 +75,12 @@ def _record_splitter():
                 return False, []
             try:
                 obj, pos = decoder().raw_decode(text, pos)
-            except ValueError:
+                record = json.dumps({k: scalar_text(v) for k, v in obj.items()}, ensure_ascii=False)
+                record.encode()
+            except (ValueError, RecursionError):
+                # Not JSON, half of a surrogate pair (no valid text), or nested too deeply.
                 return False, []
-            records.append(json.dumps({k: scalar_text(v) for k, v in obj.items()}, ensure_ascii=False))
+            records.append(record)
 
     return split
 
@@ -181,7 +184,9 @@ def parse_records(
 
     - ``_well_formed``: the text is a sequence of JSON objects;
     - ``_records``: how many records the text holds;
-    - ``_good``: this record's values all convert and obey the column rules.
+    - ``_good``: this record's values all convert and obey the column rules;
+    - ``_text_id``: a hash of the text. The text itself stays only with the first record,
+      and only where it may be quarantined.
 
     Records are exploded before typing so every conversion is an ordinary,
     code-generated expression.
@@ -190,17 +195,20 @@ def parse_records(
         raise ValueError(f"{len(paths)} paths for {len(schema.fields)} columns")
     max_length = dict(max_length or {})
     split = spread(texts.select(*keep, text_column)).select(
-        *keep, text_column, _split_texts(F.col(text_column)).alias("_split")
+        *keep, text_column, F.xxhash64(text_column).alias("_text_id"), _split_texts(F.col(text_column)).alias("_split")
     )
     exploded = split.select(
         *keep,
         text_column,
+        "_text_id",
         F.col("_split.well_formed").alias("_well_formed"),
         F.size("_split.records").alias("_records"),
-        F.explode_outer("_split.records").alias("_record"),
+        F.posexplode_outer("_split.records").alias("_place", "_record"),
     ).withColumn("_map", F.from_json("_record", "map<string,string>"))
     raws = [(f, _lookup(F.col("_map"), k)) for f, k in zip(schema.fields, paths)]
-    with_raw = exploded.select(*keep, text_column, "_well_formed", "_records", *[r.alias(f"_raw_{f.name}") for f, r in raws])
+    # The text goes with its first record only: a text of many records is not copied to each.
+    first_text = F.when(F.coalesce("_place", F.lit(0)) == 0, F.col(text_column)).alias(text_column)
+    with_raw = exploded.select(*keep, first_text, "_text_id", "_well_formed", "_records", *[r.alias(f"_raw_{f.name}") for f, r in raws])
     typed_cols, good = [], F.col("_records") > 0
     for f in schema.fields:
         raw = F.col(f"_raw_{f.name}")
@@ -210,7 +218,9 @@ def parse_records(
             good = good & ok
         if f.name in max_length:
             good = good & (F.coalesce(F.length(raw), F.lit(0)) <= max_length[f.name])
-    return with_raw.select(*keep, text_column, "_well_formed", "_records", *typed_cols, good.alias("_good"))
+    suspect = ~F.col("_well_formed") | ~F.col("_good") | (F.col("_records") > 1)
+    typed = with_raw.select(*keep, text_column, "_text_id", "_well_formed", "_records", *typed_cols, good.alias("_good"))
+    return typed.withColumn(text_column, F.when(suspect, F.col(text_column)))
 
 
 def _bad_multi_texts(records: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -240,7 +250,8 @@ def rejected_texts(records: DataFrame, text_column: str, keep: Sequence[str]) ->
     is not a sequence of JSON objects, else 'bad_value'). Only suspect rows (malformed,
     bad, or from a multi-record text) reach the grouping, so its shuffle is small."""
     suspects = records.where(~F.col("_well_formed") | ~F.col("_good") & (F.col("_records") > 0) | (F.col("_records") > 1))
-    per_text = suspects.groupBy(*keep, text_column).agg(
+    per_text = suspects.groupBy(*keep, "_text_id").agg(
+        F.max(text_column).alias(text_column),
         F.min("_well_formed").alias("_wf"), F.min(F.col("_good") | (F.col("_records") == 0)).alias("_all_good")
     )
     reason = F.when(~F.col("_wf"), F.lit("malformed")).when(~F.col("_all_good"), F.lit("bad_value"))

@@ -72,3 +72,23 @@ def test_sample_takes_whole_histories_reproducibly(spark, sf001):
     se = math.sqrt(users * 0.05 * 0.95)
     assert abs(len(chosen) - 0.05 * users) <= 3 * se
     assert reports.sample_users(events, fraction=0.05, seed=4).select("user_id").distinct().count() >= 0
+
+
+def test_half_recorded_batch_counts_once(spark, tmp_path):
+    """A ledger write cut short names some files of its batch; a restart loads the others once."""
+    from starloom.operators.ledger import BATCH, FileLedger
+
+    source = spark.createDataFrame([(f"f{i % 8}", i) for i in range(80)], "file_path string, n int")
+    ledger = FileLedger(spark, str(tmp_path / "load"))
+    files = source.select("file_path").distinct()
+    source.withColumn(BATCH, F.lit("b0")).write.partitionBy(BATCH).parquet(f"{ledger.location}/rows")
+    files.where("file_path < 'f3'").withColumn(BATCH, F.lit("b0")).write.parquet(f"{ledger.location}/_ledger")
+    ledger.load(source, lambda part: {"rows": part})
+    assert sorted(r.n for r in ledger.read().collect()) == list(range(80))
+    assert ledger.load(source, lambda part: {"rows": part}) == 0
+
+
+def test_late_arrivals_skip_impossible_file_dates(spark):
+    configure_session(spark)
+    events = spark.createDataFrame([(0, "2018-13-45-events.json"), (0, "1970-01-02-events.json")], "ts bigint, file_path string")
+    assert [tuple(r)[1:] for r in reports.late_arrival_report(events).collect()] == [(1, 1, 1)]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from starloom import configure_session
@@ -129,7 +130,7 @@ def test_row_number_desc_matches_a_plain_window_under_skew(spark):
     rows = [(1, i % 997, f"t{i % 3}") for i in range(5000)] + [(2, None, "a"), (2, 5, "b"), (None, 1, "c")]
     rows += [(k, i, "x") for k in range(3, 40) for i in range(20)]
     df = spark.createDataFrame(rows, "k int, ts int, t string").repartition(3)
-    got = row_number_desc(df, "k", "ts", tiebreak=["t"], partitions=8)
+    got = row_number_desc(df, "k", "ts", tiebreak=["t"], span=100)
     w = Window.partitionBy("k").orderBy(F.col("ts").desc_nulls_first(), F.col("t").desc_nulls_first())
     want = df.where("k is not null").withColumn("row_number", F.row_number().over(w))
     # Exact ties (same k, ts, t) may be numbered either way; compare numbers per value.
@@ -138,3 +139,20 @@ def test_row_number_desc_matches_a_plain_window_under_skew(spark):
 
     assert summary(got) == summary(want)
     assert got.columns == df.columns + ["row_number"]
+
+
+@pytest.mark.parametrize("partitions", [3, 16, 200])
+def test_row_numbers_are_complete_with_all_columns(spark, sf001, partitions):
+    """Every event comes back with all its columns, and each user's numbers run from 1 to n."""
+    from starloom.plans import operator_jobs
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    try:
+        got = operator_jobs.row_number_desc(spark, sf001).toPandas()
+        events = spark.read.parquet(f"{sf001}/play_log.parquet").where("user_id IS NOT NULL")
+        assert len(got) == events.count()
+        numbers = got.groupby("user_id")["row_number"].agg(["min", "max", "count", "nunique"])
+        assert (numbers["min"] == 1).all() and (numbers["max"] == numbers["count"]).all() and (numbers["nunique"] == numbers["count"]).all()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)

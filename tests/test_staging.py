@@ -263,3 +263,24 @@ def test_file_load_status_accounts_for_every_line(spark, sf001):
     rejects = staging.event_rejects(records)
     assert totals[1] == rejects.where("reason = 'malformed'").count()
     assert totals[2] == rejects.where("reason = 'bad_value'").count()
+
+
+def test_texts_that_python_cannot_encode_or_nest_are_malformed():
+    """Half an emoji's escape and a very deep value (made up) are quarantined, not raised."""
+    from starloom.sources.jsontext import split_records
+
+    assert split_records('{"artist":"a\\ud83d"}') == (False, [])
+    assert split_records('{"a":' + "[" * 200_000 + "]" * 200_000 + "}") == (False, [])
+    assert split_records('{"a":"\\ud83d\\ude00"}')[0]
+
+
+def test_many_records_carry_their_text_once(spark):
+    from pyspark.sql.types import LongType, StructField, StructType
+
+    from starloom.sources.jsontext import parse_records
+
+    body = " ".join('{"n": %d}' % i for i in range(2000))
+    texts = spark.createDataFrame([("f", body)], "file_path string, body string")
+    found = parse_records(texts, "body", StructType([StructField("n", LongType())]), [["n"]], ["file_path"])
+    assert found.count() == 2000
+    assert found.where("body IS NOT NULL").count() == 1
