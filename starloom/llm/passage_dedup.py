@@ -18,15 +18,17 @@ from starloom.llm.tasks import map_batches
 from starloom.llm.textarrays import BY_SPACE, Words, find_words, mix, powers, slices
 from starloom.session import new_run_dir
 
-LONGEST = 16  # words; longer sentences are cut, so that any passage of some length holds several
+LONGEST = 12  # words; longer sentences are cut, so that any passage of some length holds several
+NEAR = 4  # words on each side that decide where a long sentence is cut
 LEAST_WORDS = 20  # in a run
 
 
 def find_sentences(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First word, number of words and hash of every sentence.
 
-    A sentence ends after ``.``, ``!`` or ``?`` at the end of a word, at a line break, at
-    the end of its text, and after every ``LONGEST`` words.
+    A sentence ends after ``.``, ``!`` or ``?`` at the end of a word, at a line break and at
+    the end of its text. One of more than ``LONGEST`` words is cut after each word whose hash
+    is the least among its neighbours: a passage is then cut alike wherever it begins.
     """
     n = len(words.row)
     if not n:
@@ -35,12 +37,17 @@ def find_sentences(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     ends = np.isin(words.data[words.end - 1], list(b".!?"))
     ends[-1] = True
     ends[:-1] |= (words.row[1:] != words.row[:-1]) | (lines[words.start[1:]] != lines[words.end[:-1]])
-    first = np.concatenate([[0], np.flatnonzero(ends)[:-1] + 1])
+    sizes = np.diff(np.flatnonzero(ends), prepend=-1)
+    least = np.repeat(sizes > LONGEST, sizes)
+    for step in range(1, NEAR + 1):
+        left, right = words.hash[:-step], words.hash[step:]
+        apart = words.row[:-step] != words.row[step:]
+        least[:-step] &= apart | (left <= right)
+        least[step:] &= apart | (right <= left)
+    first = np.append(0, np.flatnonzero(ends | least)[:-1] + 1)
     sizes = np.diff(np.append(first, n))
     place = np.arange(n) - np.repeat(first, sizes)
-    first = np.flatnonzero(place % LONGEST == 0)
-    place = place % LONGEST
-    return first, np.diff(np.append(first, n)), np.add.reduceat(words.hash * powers()[0][place], first)
+    return first, sizes, np.add.reduceat(words.hash * powers()[0][place], first)
 
 
 def find_runs(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -84,8 +91,7 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
     are; removed sentences go with the white space after them, and a text may end up empty.
     NULL texts stay NULL. Rows under one id count as one document, so their own repeats
     stay; a NULL id comes first. Columns with the names of the added ones are replaced.
-    Runs and
-    the places of repeats are stored in the shared folder.
+    Runs and the places of repeats are stored in the shared folder.
     """
     spark = docs.sparkSession
     id_type = docs.schema[id_column].dataType.simpleString()
