@@ -19,6 +19,8 @@ from starloom.llm.tasks import map_batches
 from starloom.llm.textarrays import ALPHANUMERIC, find_words, mix, range_hashes, slices
 
 STEMS = (4, 5)  # bytes of a word's opening that count as features besides the word
+#: Occurrences in a text from which a feature counts once more, and what marks its hash then.
+REPEATS = ((2, np.uint64(0x5851F42D4C957F2D)), (4, np.uint64(0x14057B7EF767814F)))
 
 
 class Model(NamedTuple):
@@ -30,7 +32,11 @@ class Model(NamedTuple):
 
 
 def text_features(texts: pa.Array, known: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct (row, feature hash) pairs: words and word openings, of ``known`` ones only if given."""
+    """Distinct (row, feature hash) pairs, by row: words, word openings and their repeats.
+
+    One such word may stand in a clean text by chance, several rarely do. With ``known``,
+    only those features are listed.
+    """
     words = find_words(texts, ALPHANUMERIC)
     rows, hashes = [words.row], [words.hash]
     for size in STEMS:
@@ -40,16 +46,26 @@ def text_features(texts: pa.Array, known: np.ndarray | None = None) -> tuple[np.
         hashes.append(mix(range_hashes(words.data, start, start + size) + np.uint64(size)))
     row, feature = np.concatenate(rows), np.concatenate(hashes)
     if known is not None:
+        plain = np.unique(np.concatenate([known, *(known ^ mark for _, mark in REPEATS)]))
         likely = np.zeros(1 << 20, bool)
-        likely[known >> np.uint64(44)] = True
+        likely[plain >> np.uint64(44)] = True
         some = np.flatnonzero(likely[feature >> np.uint64(44)])
-        some = some[np.isin(feature[some], known)]
+        some = some[np.isin(feature[some], plain)]
         row, feature = row[some], feature[some]
     order = np.lexsort((feature, row))
     row, feature = row[order], feature[order]
     new = np.ones(len(row), bool)
     new[1:] = (row[1:] != row[:-1]) | (feature[1:] != feature[:-1])
-    return row[new], feature[new]
+    first = np.flatnonzero(new)
+    times = np.diff(np.append(first, len(row)))
+    again = [(first[times >= least], mark) for least, mark in REPEATS]
+    row = np.concatenate([row[first], *(row[at] for at, _ in again)])
+    feature = np.concatenate([feature[first], *(feature[at] ^ mark for at, mark in again)])
+    if known is not None:
+        some = np.isin(feature, known)
+        row, feature = row[some], feature[some]
+    order = np.argsort(row, kind="stable")
+    return row[order], feature[order]
 
 
 def fit_risk(
