@@ -41,8 +41,12 @@ def load_staging(wh: Warehouse, events: DataFrame, catalogue: DataFrame, mode: s
 
 
 def fill_star(wh: Warehouse, mode: str = "overwrite") -> None:
-    """Build the five star tables from the staged tables and write them, fact before time."""
-    events, catalogue = wh.table("staging_events"), wh.table("staging_songs")
+    """Build the five star tables from the staged tables and write them."""
+    write_star(wh, wh.table("staging_events"), wh.table("staging_songs"), mode)
+
+
+def write_star(wh: Warehouse, events: DataFrame, catalogue: DataFrame, mode: str = "overwrite") -> None:
+    """Build the five star tables and write them, fact before time."""
     wh.insert(star.build_songplays(events, catalogue), "songplays", mode)
     wh.insert(star.build_users(events), "users", mode)
     wh.insert(star.build_songs(catalogue), "songs", mode)
@@ -74,12 +78,17 @@ def load_raw_staging(
     path manifest, every song file under ``song_uri`` by key name. Bad lines and files
     go to ``staging_events_rejects`` and ``staging_songs_rejects``. The manifest is
     checked before any file is read."""
-    spark = wh.spark
     paths = staging.manifest_paths(manifest)
-    parsed_events = staging.parse_event_lines(read_text_lines(spark, log_uri), paths)
+    stage_texts(wh, read_text_lines(wh.spark, log_uri), paths, read_text_files(wh.spark, song_uri), mode)
+
+
+def stage_texts(wh: Warehouse, lines: DataFrame, paths: list[list[str]], files: DataFrame, mode: str = "overwrite") -> None:
+    """Stage log lines through the manifest's ``paths`` and song files by key name; bad
+    lines and files go to the two quarantine tables. Each text is parsed once."""
+    parsed_events = staging.parse_event_lines(lines, paths)
     wh.save(parsed_events, "staging_events_parsed")
     parsed_events = wh.table("staging_events_parsed")
-    parsed_songs = staging.parse_song_files(read_text_files(spark, song_uri))
+    parsed_songs = staging.parse_song_files(files)
     wh.save(parsed_songs, "staging_songs_parsed")
     parsed_songs = wh.table("staging_songs_parsed")
     wh.insert(staging.stage_events(parsed_events), "staging_events", mode)

@@ -224,24 +224,34 @@ def rerun_etl_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return etl.run_etl(wh, events, catalogue, mode="append")
 
 
-def _star_frames(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+def run_raw_etl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole load from raw JSON: stage log lines and song files (quarantining bad
+    ones), fill the star from them, report row counts. A manifest of the wrong length
+    fails before any line is read."""
+    configure_session(spark)
+    paths = _manifest(spark, data_dir)
+    wh = Warehouse.for_run(spark, "raw_etl")
+    etl.prepare(wh)
+    etl.stage_texts(wh, read_table(spark, data_dir, "log_lines"), paths, read_table(spark, data_dir, "song_files"))
+    etl.fill_star(wh)
+    return etl.row_counts(wh)
+
+
+def _stored_star(spark: SparkSession, data_dir: str, job: str) -> dict[str, DataFrame]:
+    """The five star tables, built and written once, as stored."""
     events, catalogue = _inputs(spark, data_dir)
-    songplays = star.build_songplays(events, catalogue)
-    return {
-        "songplays": songplays,
-        "users": star.build_users(events),
-        "songs": star.build_songs(catalogue),
-        "artists": star.build_artists(catalogue),
-        "time": star.build_time(songplays),
-    }
+    wh = Warehouse.for_run(spark, job)
+    for spec in star.STAR_SPECS:
+        wh.create(spec)
+    etl.write_star(wh, events, catalogue)
+    return {spec.name: wh.table(spec.name) for spec in star.STAR_SPECS}
 
 
 def run_quality_checks(spark: SparkSession, data_dir: str, fail: bool = False) -> DataFrame:
-    """Run the ten key checks on the star built from the staged tables and report
-    them; every check runs even when another fails. With ``fail=True`` a failed check
-    raises after the whole report is computed. The checks take any set of star
-    tables; a stored star is checked the same way."""
-    report = quality.star_key_checks(_star_frames(spark, data_dir))
+    """Store the star, then run the ten key checks on the stored tables and report them;
+    every check runs even when another fails. With ``fail=True`` a failed check raises
+    after the whole report is computed."""
+    report = quality.star_key_checks(_stored_star(spark, data_dir, "quality_checks"))
     if fail:
         report = report.cache()
         raise_on_failure(report)
@@ -250,7 +260,7 @@ def run_quality_checks(spark: SparkSession, data_dir: str, fail: bool = False) -
 
 def check_songplays_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact rows whose user, song, artist or start time has no dimension row."""
-    return quality.songplays_foreign_key_orphans(_star_frames(spark, data_dir))
+    return quality.songplays_foreign_key_orphans(_stored_star(spark, data_dir, "foreign_keys"))
 
 
 def check_songs_artist_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -273,7 +283,7 @@ def reconcile_fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fact row with its user, song, artist and time attributes."""
-    return analysis.enrich_songplays(_star_frames(spark, data_dir))
+    return analysis.enrich_songplays(_stored_star(spark, data_dir, "enrich"))
 
 
 def dedupe_staging_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -476,3 +486,8 @@ def user_dim_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def listening_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's longest run of consecutive days with plays."""
     return reports.listening_streaks(_events(spark, data_dir))
+
+
+def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per week of first play, the share of its users who play again in each later week."""
+    return reports.retention_cohorts(_events(spark, data_dir))

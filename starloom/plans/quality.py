@@ -20,6 +20,26 @@ def star_key_checks(tables: dict[str, DataFrame]) -> DataFrame:
     return key_check_report([(spec.name, tables[spec.name], spec.key[0]) for spec in order])
 
 
+def star_checks(tables: dict[str, DataFrame]) -> DataFrame:
+    """The ten key checks and every declared foreign key: ``table_name, check, violations,
+    passed``. A foreign key's violations are the rows whose non-NULL key has no parent row.
+
+    Rows are counted per key before they meet the parent's keys, so a user or song with a
+    large share of the fact is one row in the join.
+    """
+    parts = [star_key_checks(tables).drop("passed")]
+    for spec in (star.SONGPLAYS, star.SONGS):
+        for columns, parent, parent_columns in spec.foreign_keys:
+            per_key = tables[spec.name].groupBy(*columns).agg(F.count(F.lit(1)).alias("n"))
+            orphans = check_foreign_key(per_key, columns, tables[parent], parent_columns)
+            parts.append(
+                orphans.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("violations")).select(
+                    F.lit(spec.name).alias("table_name"), F.lit(f"foreign key {columns[0]}").alias("check"), "violations"
+                )
+            )
+    return reduce(DataFrame.unionByName, parts).withColumn("passed", F.col("violations") == 0)
+
+
 def songplays_foreign_key_orphans(tables: dict[str, DataFrame]) -> DataFrame:
     """Fact rows whose non-NULL user, song, artist or start time has no parent row.
     One output row per orphan fact row and key: ``fk, songplay_id, key_value``."""

@@ -597,3 +597,22 @@ def listening_streaks(events: DataFrame) -> DataFrame:
         F.col("_b.first_day").alias("first_day"),
         F.col("_b.last_day").alias("last_day"),
     )
+
+
+def retention_cohorts(events: DataFrame) -> DataFrame:
+    """Per cohort (the Monday of each user's first week with a play) and week in which some
+    of it played: weeks since, users who played, all users of the cohort, and their share.
+
+    Plays are reduced to one row per user and week before any of it is ordered.
+    """
+    weeks = (
+        song_plays(events)
+        .where(F.col("user_id").isNotNull() & F.col("ts").isNotNull())
+        .select("user_id", F.trunc(utc_date("ts"), "week").alias("week"))
+        .distinct()
+    )
+    cohort = F.min("week").over(Window.partitionBy("user_id"))
+    later = (F.datediff("week", "cohort_week") / 7).cast("int")
+    counts = weeks.withColumn("cohort_week", cohort).groupBy("cohort_week", later.alias("weeks_later")).agg(F.count(F.lit(1)).alias("users"))
+    own = F.max(F.when(F.col("weeks_later") == 0, F.col("users"))).over(Window.partitionBy("cohort_week"))
+    return counts.withColumn("cohort_users", own).withColumn("share", F.col("users") / F.col("cohort_users"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starloom import configure_session
 from starloom.operators.modeling import broadcast_dimension_join
 from starloom.operators.storage import Warehouse
-from starloom.plans import etl, star
+from starloom.plans import etl, jobs, quality, star
 
 # Made-up events and songs for the test, in the raw JSON shape of the log and catalogue.
 EVENTS = [
@@ -74,6 +74,28 @@ def test_raw_etl_fills_the_star(spark, raw):
     assert again == counts
 
 
+def test_raw_load_stages_what_the_single_loads_stage(spark, sf0001):
+    counts = {r.table_name: r.row_count for r in jobs.run_raw_etl(spark, sf0001).collect()}
+    assert list(counts) == etl.REPORT_ORDER
+    assert counts["staging_events"] == jobs.load_staging_events(spark, sf0001).count()
+    assert counts["staging_songs"] == counts["songs"] == jobs.load_staging_songs(spark, sf0001).count()
+    assert all(counts.values())
+
+
+def test_orphans_planted_in_a_stored_star_are_found(spark, raw):
+    configure_session(spark)
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="starloom-orphans-"), "orphans_test")
+    etl.run_raw_etl(wh, f"{raw}/log_data", _manifest(spark), f"{raw}/song_data")
+    stored = lambda: {s.name: wh.table(s.name) for s in star.STAR_SPECS}
+    before = quality.star_checks(stored()).collect()
+    assert len(before) == 15
+    assert {(r.table_name, r.check) for r in before if not r.passed} == set()
+    row = wh.table("songplays").limit(1).withColumn("user_id", F.lit("404")).withColumn("song_id", F.lit(None).cast("string"))
+    wh.insert(row.unionByName(row), "songplays")
+    found = {(r.table_name, r.check): r.violations for r in quality.star_checks(stored()).collect() if not r.passed}
+    assert found == {("songplays", "id uniqueness"): 1, ("songplays", "foreign key user_id"): 2}
+
+
 def test_reset_drops_and_recreates(spark):
     wh = Warehouse(spark, tempfile.mkdtemp(prefix="starloom-reset-"), "reset_test")
     etl.prepare(wh)

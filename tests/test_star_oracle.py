@@ -49,6 +49,7 @@ CASES = [
     (jobs.song_id_conflicts, "song_id_conflicts"),
     (jobs.user_dim_changes, "user_dim_changes"),
     (jobs.listening_streaks, "listening_streaks"),
+    (jobs.retention_cohorts, "retention_cohorts"),
     (jobs.upsert_users_dimension, "merged_users"),
     (jobs.append_songplays_by_file, "songplays_by_file"),
     (jobs.write_dimensions_sorted, "sorted_dimensions"),
