@@ -114,7 +114,8 @@ def resample(
         for whole in batches:
             for batch in slices(whole):
                 row, bucket = sequences(batch.column(1))
-                yield pa.record_batch({"id": batch.column(0), "log_weight": np.bincount(row, ratio[bucket], batch.num_rows)})
+                weight = np.bincount(row, ratio[bucket], batch.num_rows).astype(float)  # counts are integers where no text has words
+                yield pa.record_batch({"id": batch.column(0), "log_weight": weight})
 
     uniform = (F.pmod(F.xxhash64("id", F.lit(seed + 1)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     scored = map_batches(rows, weigh, f"id {id_type}, log_weight double")
