@@ -210,7 +210,7 @@ def score_texts(docs: DataFrame, may_learn: Column, id_column: str = "doc_id", t
                 index, symbols = lexicon.look_up(tokens)
                 likelihood = forward(chain, symbols, sizes)[0] - np.bincount(row, log_weight[symbols], n)
                 known = index >= 0
-                logs = np.bincount(row[known], log_count[index[known]], n)
+                logs = np.bincount(row[known], log_count[index[known]], n).astype(float)  # counts are integers where no token is known
                 within = known & (symbols >= OWN_SYMBOL)
                 likelihood += np.bincount(row[within], log_count[index[within]], n)
                 yield pa.record_batch(
