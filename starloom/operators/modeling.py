@@ -132,16 +132,18 @@ def salted_left_join(
     left_key: str,
     right_key: str,
     hot_share: float = 0.001,
-    salts: int = 32,
+    salts: int | None = None,
 ) -> DataFrame:
     """Left outer equi-join on one key that stays balanced when a key value holds a large
     share of the left rows.
 
-    Left rows of a hot key (see ``hot_keys``) are spread over ``salts`` buckets by a
-    hash of their row position, so even identical copies of one row are split; the
-    right rows of hot keys, few by nature of a lookup table, are copied once per bucket.
-    NULL keys, which match nothing, are spread alike; other keys use bucket 0 and join as usual. The result equals the plain left join.
+    Left rows of a hot key (see ``hot_keys``) are spread over ``salts`` buckets (as many
+    as there are shuffle partitions, by default) by a hash of their row position, so even
+    identical copies of one row are split; the right rows of hot keys, few by nature of a
+    lookup table, are copied once per bucket. NULL keys, which match nothing, are spread
+    alike; other keys use bucket 0 and join as usual. The result equals the plain left join.
     """
+    salts = salts or int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     hot = F.broadcast(hot_keys(left, left_key, hot_share).withColumn("_is_hot", F.lit(True)))
     flagged_left = left.join(hot, left[left_key] == hot["_hot_key"], "left")
     spread = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(salts))

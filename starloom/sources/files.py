@@ -5,6 +5,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
+
+from starloom.session import new_run_dir
 
 
 def read_text_files(spark: SparkSession, uri: str) -> DataFrame:
@@ -21,21 +24,29 @@ def read_text_lines(spark: SparkSession, uri: str) -> DataFrame:
     """One row per line of every file under ``uri``: ``file_path`` (relative to
     ``uri``), 1-based ``line_no`` and ``line`` (without its line break).
 
-    Each file is read whole so lines keep their number; log files are expected to be
-    moderate in size, as daily or hourly event files are. A final line break does not
-    start an extra line.
+    Files of any size are read in blocks, by as many tasks. A line's number is its place in
+    its block plus the lines of the file's earlier blocks. Lines are stored in the shared
+    folder first, because another scan may cut the files into other blocks. A final line
+    break does not start an extra line.
     """
-    files = read_text_files(spark, uri)
-    lines = files.select(
-        "file_path",
-        "body",
-        F.posexplode(F.split(F.regexp_replace("body", r"\r?\n\z", ""), r"\r?\n")).alias("pos", "line"),
+    raw = spark.read.option("recursiveFileLookup", "true").text(uri, lineSep="\n")
+    lines = raw.select(
+        _relative_path(uri).alias("file_path"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"),
+        F.regexp_replace("value", r"\r\z", "").alias("line"),
     )
-    # An empty file holds no line, not one empty line.
-    empty_file = (F.col("pos") == 0) & (F.col("line") == "") & (F.length("body") == 0)
-    return lines.where(~empty_file).select(
-        "file_path", (F.col("pos") + 1).cast("int").alias("line_no"), "line"
+    folder = new_run_dir(spark, "text-lines")
+    lines.write.parquet(folder)
+    stored = spark.read.schema(lines.schema).parquet(folder)
+    earlier = Window.partitionBy("file_path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (
+        stored.groupBy("file_path", "block")
+        .agg(F.min("place").alias("first"), F.count("*").alias("n"))
+        .withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
     )
+    number = F.col("place") - F.col("first") + F.col("before") + 1
+    return stored.join(blocks, ["file_path", "block"]).select("file_path", number.cast("int").alias("line_no"), "line")
 
 
 def _relative_path(uri: str):

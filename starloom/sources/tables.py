@@ -38,6 +38,12 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
 
 
+def is_committed(spark: SparkSession, path: str) -> bool:
+    """Whether a write to the folder ``path`` committed (it holds a ``_SUCCESS`` marker)."""
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
+
 def committed_subfolders(spark: SparkSession, path: str, prefix: str) -> list[str]:
     """Names of the subfolders of ``path`` starting with ``prefix`` whose write committed
     (they hold a ``_SUCCESS`` marker), from a directory listing: no data is read."""

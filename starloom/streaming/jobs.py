@@ -23,7 +23,7 @@ from starloom.functions import epoch_ms_to_timestamp
 from starloom.operators.modeling import broadcast_if_small
 from starloom.plans import staging, star
 from starloom.session import configure_session, new_run_dir
-from starloom.sources.tables import committed_subfolders, read_table, stream_table
+from starloom.sources.tables import committed_subfolders, is_committed, read_table, stream_table
 
 LATENESS = "4 days"
 SESSION_GAP = "30 minutes"
@@ -285,33 +285,28 @@ def current_users(events: DataFrame) -> DataFrame:
     return star.build_users(events)
 
 
-USER_BUCKETS = 64
+USER_INDEX = "bucket int, version long, buckets int"
 
 
-def _user_bucket() -> Column:
-    return F.pmod(F.xxhash64(F.col("user_id")), F.lit(USER_BUCKETS)).cast("int")
+def _newest_versions(spark: SparkSession, root: str, before: int | None = None) -> tuple[dict[int, int], int | None]:
+    """The newest version of each bucket of the users table, and the table's number of buckets.
 
-
-def _bucket_folders(spark: SparkSession, path: str) -> list[str]:
-    jvm = spark.sparkContext._jvm
-    base = jvm.org.apache.hadoop.fs.Path(path)
-    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return [s.getPath().getName() for s in fs.listStatus(base) if s.isDirectory() and s.getPath().getName().startswith("bucket=")]
+    Every batch writes a full index of at most one row per bucket, so a batch reads that of the
+    batch before it. Folders are listed only where there is none, or to find the last one.
+    """
+    index = f"{root}/users_index"
+    last = None if before is None else f"v={before - 1:012d}"
+    if last is None or not is_committed(spark, f"{index}/{last}"):
+        earlier = [name for name in committed_subfolders(spark, index, "v=") if before is None or int(name[2:]) < before]
+        if not earlier:
+            return {}, None
+        last = earlier[-1]
+    rows = spark.read.schema(USER_INDEX).parquet(f"{index}/{last}").collect()
+    return {r["bucket"]: r["version"] for r in rows}, rows[0]["buckets"] if rows else None
 
 
-def _latest_bucket_paths(spark: SparkSession, path: str, buckets: list[int] | None = None, before: int | None = None) -> list[str]:
-    """For each bucket (or the given ones), the folder of its newest committed version
-    older than ``before``, from folder listings only: no data is read."""
-    newest: dict[int, int] = {}
-    for version_name in committed_subfolders(spark, path, "v="):
-        version = int(version_name[2:])
-        if before is not None and version >= before:
-            continue
-        for bucket_name in _bucket_folders(spark, f"{path}/{version_name}"):
-            bucket = int(bucket_name[len("bucket="):])
-            if (buckets is None or bucket in buckets) and version > newest.get(bucket, -1):
-                newest[bucket] = version
-    return [f"{path}/v={v:012d}/bucket={b}" for b, v in sorted(newest.items())]
+def _bucket_paths(root: str, versions: dict[int, int]) -> list[str]:
+    return [f"{root}/users/v={v:012d}/bucket={b}" for b, v in sorted(versions.items())]
 
 
 def upsert_users(updates: DataFrame, batch_id: int, root: str) -> None:
@@ -321,12 +316,16 @@ def upsert_users(updates: DataFrame, batch_id: int, root: str) -> None:
     only the newest versions of the buckets its updates fall in, replaces the updated
     users there, and writes those buckets as version ``batch_id`` (a replayed batch
     rewrites the same version). Buckets the batch does not touch are neither read nor
-    written, so a batch costs in proportion to the buckets it touches.
+    written, so a batch costs in proportion to the buckets it touches. The first users
+    fix the number of buckets, as many as there are shuffle partitions. A version counts
+    once the index written after it names it.
     """
     spark = updates.sparkSession
-    updates = updates.withColumn("bucket", _user_bucket()).persist()
+    versions, buckets = _newest_versions(spark, root, before=batch_id)
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    updates = updates.withColumn("bucket", F.pmod(F.xxhash64("user_id"), F.lit(buckets)).cast("int")).persist()
     touched = [r[0] for r in updates.select("bucket").distinct().collect()]
-    paths = _latest_bucket_paths(spark, f"{root}/users", touched, before=batch_id)
+    paths = _bucket_paths(root, {b: versions[b] for b in touched if b in versions})
     merged = updates
     if paths:
         previous = spark.read.option("basePath", f"{root}/users").parquet(*paths).drop("v")
@@ -340,11 +339,14 @@ def upsert_users(updates: DataFrame, batch_id: int, root: str) -> None:
         .parquet(f"{root}/users/v={batch_id:012d}")
     )
     updates.unpersist()
+    versions |= dict.fromkeys(touched, batch_id)
+    index = spark.createDataFrame([(b, v, buckets) for b, v in versions.items()], USER_INDEX)
+    index.coalesce(1).write.mode("overwrite").parquet(f"{root}/users_index/v={batch_id:012d}")
 
 
 def current_users_table(spark: SparkSession, root: str) -> DataFrame:
     """The users table as of the newest committed version of every bucket."""
-    paths = _latest_bucket_paths(spark, f"{root}/users")
+    paths = _bucket_paths(root, _newest_versions(spark, root)[0])
     if not paths:
         return spark.createDataFrame([], star.USERS.schema)
     return spark.read.option("basePath", f"{root}/users").parquet(*paths).select(*star.USERS.columns)

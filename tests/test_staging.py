@@ -207,6 +207,22 @@ def test_file_readers_walk_nested_folders(spark):
     assert row.file_path == "A/B/TR1.json" and row.song_id == "SO1" and row.artist_latitude == "35.10"
 
 
+def test_lines_of_a_file_read_in_blocks(spark, tmp_path):
+    """Every line keeps its number and its file's exact path, however the file is cut."""
+    lines = [f"{i} " + "x" * (i % 97) for i in range(5000)]
+    (tmp_path / "day one").mkdir()
+    (tmp_path / "day one" / "a b+c%20.json").write_bytes("\r\n".join(lines).encode())
+    (tmp_path / "empty.json").write_bytes(b"")
+    saved = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        assert spark.read.option("recursiveFileLookup", "true").text(str(tmp_path)).rdd.getNumPartitions() > 5
+        got = sorted(tuple(r) for r in read_text_lines(spark, str(tmp_path)).collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", saved)
+    assert got == sorted(("day one/a b+c%20.json", i, line) for i, line in enumerate(lines, 1))
+
+
 def test_resumed_load_equals_one_load(spark, sf001):
     """A load stopped after one batch and restarted twice stages each file once."""
     configure_session(spark)
