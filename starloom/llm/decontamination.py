@@ -23,6 +23,7 @@ from starloom.session import new_run_dir
 
 STEP = 32  # words; a passage is two steps, and passages overlap by one
 RANK = 64
+RAREST = 8  # words of each item that always count, however often they stand in documents
 ITEMS = 2_000  # benchmark items handled together, which bounds what every task holds
 VERBATIM, PARAPHRASE = 0.85, 0.6  # least shares of an item in the common subsequence
 
@@ -46,6 +47,21 @@ def read_items(rows: list) -> Items:
     return Items([r[0] for r in rows], numbers[: len(rows)], numbers[len(rows) :], words)
 
 
+def weigh_terms(items: Items, counts: np.ndarray) -> np.ndarray:
+    """Weight of every term from the number of steps it stands in; ``counts[0]`` is that of all steps.
+
+    Words of many steps tell little and get none. A leak in many documents makes an item's
+    own words as common, so the rarest words of every item keep theirs.
+    """
+    weight = np.log1p((counts[0] + 1) / (counts + 1))
+    kept = (counts <= counts[0] / 300) | (counts <= 5)
+    for terms in items.terms:
+        own = np.unique(terms)
+        kept[own[np.argsort(counts[own], kind="stable")[:RAREST]]] = True
+    kept[0] = False
+    return weight * kept
+
+
 def common_length(a: np.ndarray, b: np.ndarray) -> int:
     """Length of the longest common subsequence, with ``a``'s places as bits of one number."""
     places: dict[int, int] = {}
@@ -90,7 +106,8 @@ def term_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordB
 def latent_space(sequences: DataFrame, weight: np.ndarray, seed: int = 5) -> np.ndarray:
     """Directions (terms by ``RANK``) of most variance among all passages, by randomised SVD.
 
-    Each is scaled to equal variance, so that common topics don't drown rare ones.
+    Each is scaled halfway to equal variance: common topics then don't drown rare ones, nor
+    chance words an item that many documents hold.
     One pass multiplies a random matrix by the passages and back, a second one measures the
     passages within its range. Sums over passages are made by the tasks and by Spark.
     """
@@ -126,7 +143,7 @@ def latent_space(sequences: DataFrame, weight: np.ndarray, seed: int = 5) -> np.
     if basis.shape[1] < RANK:
         basis = np.pad(basis, ((0, 0), (0, RANK - basis.shape[1])))
     variance, turn = np.linalg.eigh(multiply(basis, False))
-    return basis @ (turn / np.sqrt(np.maximum(variance, variance.max(initial=0) * 1e-6 + 1e-12)))
+    return basis @ (turn / np.maximum(variance, variance.max(initial=0) * 1e-6 + 1e-12) ** 0.25)
 
 
 def find_leaks(
@@ -203,9 +220,7 @@ def _find_block(docs: DataFrame, items: Items, least_cosine: float, item_field)
     counts = np.zeros(len(words) + 1)
     for term, n in map_batches(sequences.select("terms"), count_passages, "term int, n long").groupBy("term").agg(F.sum("n")).collect():
         counts[term] = n
-    weight = np.log((counts[0] + 1) / (counts + 1))
-    weight[(counts > counts[0] / 300) & (counts > 5)] = 0  # words of many passages tell little
-    weight[0] = 0
+    weight = weigh_terms(items, counts)
     space = (latent_space(sequences, weight) * weight[:, None]).astype(np.float32)
 
     # Items as passages of their own, each with its vector, its item and its place in it.
