@@ -37,14 +37,30 @@ class Items(NamedTuple):
     words: np.ndarray  # hashes, sorted; a word's number is its place plus 1
 
 
+def last_sentence(text: str) -> str:
+    """The last of several sentences; nothing if there is only one."""
+    sentences = [s for s in text.replace("\n", ". ").split(". ") if s.strip(" .")]
+    return sentences[-1] if len(sentences) > 1 else ""
+
+
 def read_items(rows: list) -> Items:
-    """Items from (id, text, answer) rows; without an answer, the last sentence stands for it."""
+    """Items from (id, text, answer) rows.
+
+    Without an answer, the last of several sentences stands for it. For a single sentence it
+    is the tenth of its words that fewest items hold, of equally rare ones the last.
+    """
     texts = [r[1] or "" for r in rows]
-    answers = [r[2] or next((s for s in reversed(t.replace("\n", ". ").split(". ")) if s.strip(" .")), "") for r, t in zip(rows, texts, strict=True)]
+    answers = [r[2] or last_sentence(t) for r, t in zip(rows, texts, strict=True)]
     found = find_words(pa.array(texts + answers, pa.string()), ALPHANUMERIC)
     words = np.unique(found.hash)
     numbers = np.split(np.searchsorted(words, found.hash) + 1, np.searchsorted(found.row, np.arange(1, 2 * len(rows))))
-    return Items([r[0] for r in rows], numbers[: len(rows)], numbers[len(rows) :], words)
+    terms, answers = numbers[: len(rows)], numbers[len(rows) :]
+    held = np.bincount(np.concatenate([np.unique(t) for t in terms]), minlength=len(words) + 1)
+    for i, own in enumerate(terms):
+        if not len(answers[i]):
+            order = np.lexsort((-np.arange(len(own)), held[own]))
+            answers[i] = own[np.sort(order[: -(-len(own) // 10)])]
+    return Items([r[0] for r in rows], terms, answers, words)
 
 
 def weigh_terms(items: Items, counts: np.ndarray) -> np.ndarray:
