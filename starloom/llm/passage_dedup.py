@@ -23,20 +23,20 @@ NEAR = 4  # words on each side that decide where a long sentence is cut
 LEAST_WORDS = 20  # in a run
 
 
-def find_sentences(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First word, number of words and hash of every sentence.
+def find_sentences(words: Words, breaks: int) -> np.ndarray:
+    """First word of every sentence.
 
-    A sentence ends after ``.``, ``!`` or ``?`` at the end of a word, at a line break and at
-    the end of its text. One of more than ``LONGEST`` words is cut after each word whose hash
+    A sentence ends after ``.``, ``!`` or ``?`` at the end of a word, at ``breaks`` or more
+    line breaks in a row and at the end of its text. One of more than ``LONGEST`` words is cut after each word whose hash
     is the least among its neighbours: a passage is then cut alike wherever it begins.
     """
     n = len(words.row)
     if not n:
-        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64)
+        return np.empty(0, np.int64)
     lines = np.concatenate([[0], np.cumsum(words.data == 10, dtype=np.int32)])
     ends = np.isin(words.data[words.end - 1], list(b".!?"))
     ends[-1] = True
-    ends[:-1] |= (words.row[1:] != words.row[:-1]) | (lines[words.start[1:]] != lines[words.end[:-1]])
+    ends[:-1] |= (words.row[1:] != words.row[:-1]) | (lines[words.start[1:]] - lines[words.end[:-1]] >= breaks)
     sizes = np.diff(np.flatnonzero(ends), prepend=-1)
     least = np.repeat(sizes > LONGEST, sizes)
     for step in range(1, NEAR + 1):
@@ -44,21 +44,28 @@ def find_sentences(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         apart = words.row[:-step] != words.row[step:]
         least[:-step] &= apart | (left <= right)
         least[step:] &= apart | (right <= left)
-    first = np.append(0, np.flatnonzero(ends | least)[:-1] + 1)
-    sizes = np.diff(np.append(first, n))
-    place = np.arange(n) - np.repeat(first, sizes)
-    return first, sizes, np.add.reduceat(words.hash * powers()[0][place], first)
+    return np.append(0, np.flatnonzero(ends | least)[:-1] + 1)
 
 
-def find_runs(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Row, first and last sentence (from 0 in each row) and hash of every run.
+def divide(words: Words) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """First word and number of words of every part, and the parts that begin sentences, in two ways.
+
+    Lines of a list are sentences of their own, lines of wrapped prose are not. Texts don't
+    tell which they hold, so sentences are found both with single line breaks as ends and
+    without, and parts are what both ways leave whole.
+    """
+    ways = [find_sentences(words, breaks) for breaks in (1, 2)]
+    first = np.union1d(*ways)
+    return first, np.diff(np.append(first, len(words.row))), [np.searchsorted(first, way) for way in ways]
+
+
+def shortest_runs(row: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last sentence of every run, from each sentence's row and number of words.
 
     From each sentence on, and up to each sentence, the shortest run of at least two
     sentences and ``LEAST_WORDS`` words: together they cover any repeated passage.
     """
-    first, sizes, hashes = find_sentences(words)
-    n = len(first)
-    row = words.row[first] if n else np.empty(0, np.int64)
+    n = len(row)
     before = np.concatenate([[0], np.cumsum(sizes)])
     each = np.arange(n)
     forward = np.maximum(np.searchsorted(before, before[:-1] + LEAST_WORDS) - 1, each + 1)
@@ -68,18 +75,34 @@ def find_runs(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndar
     inside = (start >= 0) & (end < n)
     start, end = start[inside], end[inside]
     inside = row[start] == row[end]
-    runs = np.unique(start[inside] * n + end[inside]) if inside.any() else np.empty(0, np.int64)
-    start, end = runs // max(n, 1), runs % max(n, 1)
-    # A run's hash: its sentences' hashes, each under a power by its place in the run.
+    return start[inside], end[inside]
+
+
+def find_runs(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Row, first and last part (from 0 in each row) and hash of every run of sentences."""
+    first, sizes, ways = divide(words)
+    n = len(first)
+    if not n:
+        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64)
+    row = words.row[first]
+    found = []
+    for way in ways:
+        start, end = shortest_runs(row[way], np.diff(np.append(first[way], len(words.row))))
+        found.append(way[start] * n + np.append(way, n)[end + 1] - 1)
+    runs = np.unique(np.concatenate(found))
+    start, end = runs // n, runs % n
+    # A run's hash covers its words alone, so that it is the same however they are divided.
+    place = np.arange(len(words.row)) - np.repeat(first, sizes)
+    hashes = np.add.reduceat(words.hash * powers()[0][place], first)
     value = np.zeros(len(start), np.uint64)
     left = np.arange(len(start))
     step = 0
     while len(left):
-        value[left] = value[left] * np.uint64(0x9E3779B97F4A7C15) + mix(hashes[start[left] + step])
+        part = start[left] + step
+        value[left] += hashes[part] * powers()[0][first[part] - first[start[left]]]
         step += 1
         left = left[start[left] + step <= end[left]]
-    origin = np.searchsorted(row, np.arange(row[-1] + 1)) if n else np.empty(0, np.int64)
-    base = origin[row[start]] if len(start) else start
+    base = np.searchsorted(row, row[start])
     return row[start], start - base, end - base, mix(value)
 
 
@@ -91,6 +114,7 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
     are; removed sentences go with the white space after them, and a text may end up empty.
     NULL texts stay NULL. Rows under one id count as one document, so their own repeats
     stay; a NULL id comes first. Columns with the names of the added ones are replaced.
+    The line breaks of wrapped prose don't matter; sentences are counted as they divide it.
     Runs and the places of repeats are stored in the shared folder.
     """
     spark = docs.sparkSession
@@ -134,7 +158,7 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
             for batch in slices(whole, text_column):
                 texts = batch.column(place)
                 words = find_words(texts, BY_SPACE)
-                first, sizes, _ = find_sentences(words)
+                first, sizes, _ = divide(words)
                 per_row = np.bincount(words.row[first], minlength=len(texts)) if len(first) else np.zeros(len(texts), np.int64)
                 before = np.cumsum(per_row) - per_row
                 gone = np.zeros(len(first), bool)
