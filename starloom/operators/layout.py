@@ -5,6 +5,7 @@ Layout changes which file a row lands in and the order inside files, never the r
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from functools import reduce
 
@@ -101,7 +102,18 @@ def _quantile_bounds(values: list, count: int) -> list:
     return sorted({distinct[int(step * (i + 1))] for i in range(count)})
 
 
-def zorder_value(df: DataFrame, keys: Sequence[str], bits: int = 6, sample_rows: int = 20_000, seed: int = 7) -> DataFrame:
+def _row_bounds(values: list, count: int) -> tuple[int, list]:
+    """Bounds that cut the rows, not the distinct values, into equal parts, NULL lowest:
+    how many of them are NULL, and the others. A frequent value may be several of them."""
+    ordered = sorted(values, key=lambda v: (v is not None, v))
+    bounds = [ordered[(i + 1) * len(ordered) // (count + 1)] for i in range(count)] if ordered else []
+    nulls = sum(b is None for b in bounds)
+    return nulls, bounds[nulls:]
+
+
+def zorder_value(
+    df: DataFrame, keys: Sequence[str], bits: int = 6, sample_rows: int = 20_000, seed: int = 7, by_rows: bool = False
+) -> DataFrame:
     """Add ``_zorder``: the bits of each key's order-preserving bucket (0 to
     2**bits - 1), interleaved so every key weighs the same. Six bits per key give
     2**24 cells for four keys, far more than files, while keeping each bucket lookup a
@@ -110,7 +122,8 @@ def zorder_value(df: DataFrame, keys: Sequence[str], bits: int = 6, sample_rows:
     Buckets come from quantiles of a uniform random sample of at most ``sample_rows``
     rows. A share of the rows, drawn to twice that number, is all that leaves the
     executors, however many partitions there are. ``df`` should be a stored table. Timestamps are compared as epoch microseconds.
-    NULL falls in bucket 0.
+    NULL falls in bucket 0. With ``by_rows`` the buckets hold equal numbers of rows instead
+    of distinct values, so that each bit halves the rows where frequent values allow it.
     """
     if bits * len(keys) > 62:
         raise ValueError("keys times bits must fit in 62 bits")
@@ -122,6 +135,10 @@ def zorder_value(df: DataFrame, keys: Sequence[str], bits: int = 6, sample_rows:
     slots = (1 << bits) - 1
     ranks = {}
     for i, k in enumerate(keys):
+        if by_rows:
+            nulls, bounds = _row_bounds([row[i] for row in sample], slots)
+            ranks[k] = F.when(comparable[k].isNotNull(), _bucket_of(comparable[k], bounds) + nulls).otherwise(0)
+            continue
         bounds = _quantile_bounds([row[i] for row in sample if row[i] is not None], slots)
         ranks[k] = _bucket_of(comparable[k], bounds) if bounds else F.lit(0)
     width = len(keys)
@@ -151,6 +168,66 @@ def write_interleaved(
     )
 
 
+def write_bucketed_interleaved(
+    df: DataFrame, wh: Warehouse, table: str, key: str, cluster_keys: Sequence[str], buckets: int | None = None, rows_per_block: int | None = None
+) -> DataFrame:
+    """Store ``df`` (a stored table) hashed on ``key`` and, inside each bucket, clustered with
+    equal weight on ``cluster_keys``. Returns the stored table.
+
+    Grouping or joining on ``key`` needs no exchange, as each bucket is one file, and a
+    filter on any cluster key skips blocks (Parquet row groups) inside the files. By default a
+    bucket has 64 blocks, or more where they would exceed a million rows.
+    """
+    buckets = _file_count(df.sparkSession, buckets)
+    rows_per_block = rows_per_block or block_rows(df, buckets)
+    # The write sorts each bucket by stored columns only, so the clustering value is stored too.
+    # The table is then declared over the same files without it.
+    files, name = wh.path(f"{table}-{uuid.uuid4().hex[:12]}"), wh.qualified(f"{table}_files")
+    (
+        zorder_value(df, cluster_keys, by_rows=True)
+        .repartition(buckets, key)
+        .write.format("parquet")
+        .option("path", files)
+        .option("parquet.block.row.count.limit", rows_per_block)
+        .bucketBy(buckets, key)
+        .sortBy("_zorder")
+        .saveAsTable(name)
+    )
+    wh.drop(f"{table}_files")
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
+    df.sparkSession.sql(f"CREATE TABLE {wh.qualified(table)} ({columns}) USING parquet CLUSTERED BY (`{key}`) INTO {buckets} BUCKETS LOCATION '{files}'")
+    return wh.table(table)
+
+
+def block_rows(df: DataFrame, buckets: int, blocks: int = 64, most: int = 1_000_000) -> int:
+    """Rows per block that give each bucket ``blocks`` blocks, ``most`` at the utmost."""
+    return min(max(df.count() // (buckets * blocks), 1), most)
+
+
+def blocks_read(stored: DataFrame, keys: Sequence[str], rows_per_block: int) -> DataFrame:
+    """How many blocks a filter on the rarest value of each key reads.
+
+    One row ``key_column, value, row_count, blocks, blocks_read`` per key with a non-NULL
+    value; ties go to the least text. A block must be read when the value lies between its
+    least and greatest, which is what Parquet keeps for each row group.
+    """
+    block = F.col("_metadata.file_path").alias("file"), F.floor(F.col("_metadata.row_index") / rows_per_block).alias("block")
+    ranges = [f(k).alias(f"{name}_{k}") for k in keys for name, f in (("lo", F.min), ("hi", F.max))]
+    blocks = stored.groupBy(*block).agg(*ranges)
+    rows = []
+    for k in keys:
+        per_value = stored.where(F.col(k).isNotNull()).groupBy(F.col(k).alias("v")).agg(F.count(F.lit(1)).alias("n"))
+        rarest = per_value.agg(F.min(F.struct("n", F.col("v").cast("string").alias("text"), "v")).alias("r"))
+        value = rarest.select("r.v").scalar()
+        counted = blocks.agg(F.count(F.lit(1)).alias("blocks"), F.count_if((F.col(f"lo_{k}") <= value) & (F.col(f"hi_{k}") >= value)).alias("blocks_read"))
+        rows.append(
+            counted.select(
+                F.lit(k).alias("key_column"), rarest.select("r.text").scalar().alias("value"), rarest.select("r.n").scalar().alias("row_count"), "blocks", "blocks_read"
+            ).where("value IS NOT NULL")
+        )
+    return reduce(DataFrame.unionAll, rows)
+
+
 def files_touched(stored: DataFrame, column: str, value) -> DataFrame:
     """How many files a point filter ``column = value`` must read, parsed from each
     file's min and max of the column, against the total number of files."""

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from starloom.operators import layout
 from starloom.operators.quality import raise_on_failure
 from starloom.operators.storage import Warehouse, conform
-from starloom.plans import analysis, etl, incremental, quality, reports, staging, star
+from starloom.plans import analysis, etl, incremental, listening, quality, reports, staging, star, upkeep
 from starloom.session import configure_session, new_run_dir
 from starloom.sources.tables import read_table
 
@@ -237,6 +237,31 @@ def run_raw_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     return etl.row_counts(wh)
 
 
+def run_incremental_etl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the raw log lines and song files into a star built from play_log and
+    song_catalog; report per table its rows and how many were added and removed."""
+    events, catalogue = _inputs(spark, data_dir)
+    paths = _manifest(spark, data_dir)
+    store = upkeep.star_store(spark, new_run_dir(spark, "star"))
+    upkeep.replace_star(store, events, catalogue)
+    return upkeep.add_files(store, read_table(spark, data_dir, "log_lines"), read_table(spark, data_dir, "song_files"), paths)
+
+
+def replace_star_at_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace a star built from raw files by one from play_log and song_catalog, with a
+    first load that breaks off after three tables; report the rows readers find after each."""
+    events, catalogue = _inputs(spark, data_dir)
+    paths = _manifest(spark, data_dir)
+    store = upkeep.star_store(spark, new_run_dir(spark, "star"))
+    lines, files = read_table(spark, data_dir, "log_lines"), read_table(spark, data_dir, "song_files")
+    upkeep.add_files(store, lines, files, paths)
+    found = []
+    for number, stop_after in ((1, 3), (2, None)):
+        upkeep.replace_star(store, events, catalogue, stop_after)
+        found.append(upkeep.star_row_counts(store.current()).select(F.lit(number).alias("load"), "table_name", "row_count"))
+    return reduce(DataFrame.unionAll, found)
+
+
 def _stored_star(spark: SparkSession, data_dir: str, job: str) -> dict[str, DataFrame]:
     """The five star tables, built and written once, as stored."""
     events, catalogue = _inputs(spark, data_dir)
@@ -306,6 +331,18 @@ def attribute_logged_out_events(spark: SparkSession, data_dir: str) -> DataFrame
     return reports.attribute_logged_out_events(_events(spark, data_dir))
 
 
+def match_plays_to_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each play with the one catalogue song it most likely was."""
+    return listening.match_plays_to_songs(*_inputs(spark, data_dir))
+
+
+def build_users_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and store the history of every user's name, gender and level."""
+    wh = Warehouse.for_run(spark, "users_history")
+    wh.save(listening.users_history(_events(spark, data_dir)), "users_history")
+    return wh.table("users_history")
+
+
 # ------------------------------------------------------------------ staging raw JSON
 
 
@@ -451,6 +488,21 @@ def write_songplays_interleaved(spark: SparkSession, data_dir: str, files: int |
     return spark.read.parquet(path)
 
 
+def store_songplays_as_declared(spark: SparkSession, data_dir: str, buckets: int | None = None, rows_per_block: int | None = None) -> DataFrame:
+    """Store the fact in buckets of songplay_id, each clustered on its four keys; report how
+    many blocks a filter on the rarest value of each key reads."""
+    events, catalogue = _inputs(spark, data_dir)
+    wh = Warehouse.for_run(spark, "songplays_declared")
+    wh.create(star.SONGPLAYS)
+    wh.insert(star.build_songplays(events, catalogue), "songplays", mode="overwrite")
+    built = wh.table("songplays")
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows_per_block = rows_per_block or layout.block_rows(built, buckets)
+    keys = star.SONGPLAYS.cluster_keys
+    stored = layout.write_bucketed_interleaved(built, wh, "songplays_declared", star.SONGPLAYS.bucket_key, keys, buckets, rows_per_block)
+    return layout.blocks_read(stored, keys, rows_per_block)
+
+
 # ------------------------------------------------------------------ approximate reports
 
 

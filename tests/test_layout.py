@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import glob
+import os
 import tempfile
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from starloom import configure_session
 from starloom.operators import layout
+from starloom.operators.changes import count_changes
 from starloom.plans import jobs, star
 
 
@@ -156,3 +160,28 @@ def test_row_numbers_are_complete_with_all_columns(spark, sf001, partitions):
         assert (numbers["min"] == 1).all() and (numbers["max"] == numbers["count"]).all() and (numbers["nunique"] == numbers["count"]).all()
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_buckets_clustered_on_four_keys(spark, odd):
+    """The stored rows are the fact's, a count per key needs no exchange, and the reported
+    blocks are those whose Parquet statistics admit the value."""
+    for folder in ("odd", "sf0.01"):
+        data = odd.replace("odd", folder)
+        report = {r.key_column: r for r in jobs.store_songplays_as_declared(spark, data, buckets=4, rows_per_block=20).collect()}
+        assert list(report) == ["start_time", "user_id", "song_id", "artist_id"]
+        databases = [d for d in spark.catalog.listDatabases() if d.name.startswith("songplays_declared")]
+        database = max(databases, key=lambda d: os.path.getmtime(d.locationUri.removeprefix("file:")))
+        stored = spark.table(f"{database.name}.songplays_declared")
+        fact = jobs.build_songplays(spark, data)
+        assert stored.schema == fact.schema and tuple(count_changes(stored, fact).first()) == (0, 0)
+        assert "Exchange" not in stored.groupBy("songplay_id").count()._jdf.queryExecution().executedPlan().toString()
+        files = glob.glob(f"{database.locationUri.removeprefix('file:')}/songplays_declared-*/*.parquet")
+        assert len(files) == 4
+        groups = [m.row_group(i) for m in (pq.ParquetFile(f).metadata for f in files) for i in range(m.num_row_groups)]
+        place = {groups[0].column(i).path_in_schema: i for i in range(groups[0].num_columns)}
+        for key, r in report.items():
+            assert r.blocks == len(groups) and 1 <= r.blocks_read < r.blocks
+            assert r.row_count == stored.where(f"cast({key} as string) = '{r.value}'").count()
+            if key != "start_time":
+                ranges = [g.column(place[key]).statistics for g in groups]
+                assert r.blocks_read == sum(s.has_min_max and s.min <= r.value <= s.max for s in ranges)
