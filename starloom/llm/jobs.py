@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import decontamination, exact_dedup, license_scan, markov_scoring, near_duplicates, passage_dedup, quality_sampling, source_mixing, token_counts, toxicity
+from starloom.llm import decontamination, exact_dedup, lexical_search, license_scan, markov_scoring, near_duplicates, passage_dedup, quality_sampling, source_mixing, token_counts, toxicity, vector_search, whitening
+from starloom.llm.vectors import as_integers, is_usable
 from starloom.sources.tables import read_table
 
 TOKEN_LIMIT = 4096
@@ -105,3 +106,23 @@ def training_mix(docs: DataFrame) -> DataFrame:
 def mixed_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which documents the training mix takes, and in which epochs."""
     return training_mix(read_table(spark, sf_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The first eight whitened components of every embedding, in steps of 1/1024."""
+    vectors = read_table(spark, sf_dir, "embeddings").where(is_usable("embedding"))
+    return whitening.whitened_components(vectors.select("vec_id", as_integers("embedding", 1024, 100_000).alias("steps")), "vec_id", "steps")
+
+
+def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five embeddings with the greatest inner product, in steps of 1/256, for every fiftieth id."""
+    vectors = read_table(spark, sf_dir, "embeddings").where(is_usable("embedding"))
+    rows = vectors.select(F.col("vec_id").alias("id"), as_integers("embedding", 256).alias("vector"))
+    return vector_search.top_k(rows, rows.where(F.col("id") % 50 == 0), k=5)
+
+
+def ranked_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The twenty documents that rank highest for the words of each benchmark item."""
+    docs, items = read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark")
+    found = lexical_search.rank_documents(docs.withColumn("id", F.col("doc_id")), items.withColumn("id", F.col("item_id")))
+    return found.withColumnRenamed("id", "doc_id")
