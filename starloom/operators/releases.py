@@ -9,7 +9,7 @@ release names, and what readers see stays as it was.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 LOG = "release long, loads map<string, array<string>>"
+PART = "_part"
 
 
 class Release:
@@ -25,8 +26,10 @@ class Release:
     def __init__(self, store: Releases, number: int, loads: Mapping[str, list[str]]):
         self.store, self.number, self.loads = store, number, dict(loads)
 
-    def table(self, name: str) -> DataFrame:
-        return self.store.read(name, self.loads.get(name, []))
+    def table(self, name: str, parts: Collection[str] | None = None) -> DataFrame:
+        """The table, or only some parts of it."""
+        loads = self.loads.get(name, [])
+        return self.store.read(name, loads if parts is None else [load for load in loads if part_of(load) in parts])
 
 
 class Load:
@@ -36,17 +39,22 @@ class Load:
         self.store, self.base, self.id = store, base, uuid.uuid4().hex[:12]
         self.loads = dict(base.loads)
 
-    def add(self, name: str, rows: DataFrame) -> DataFrame:
-        """Write rows that join those the table has; returns the new ones, as stored."""
-        written = self._write(name, rows)
-        self.loads[name] = [*self.loads.get(name, []), self.id]
-        return written
+    def add(self, name: str, rows: DataFrame, part: str | None = None) -> DataFrame:
+        """Write rows that join those the table has; returns the new ones, as stored.
+
+        With ``part``, a further column of ``rows``, the rows of each of its values are kept
+        apart, so that they can be replaced on their own.
+        """
+        written = self._write(name, rows, part)
+        self.loads[name] = [*self.loads.get(name, []), *written]
+        return self.store.read(name, written)
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Write rows that take the place of all the table has; returns them, as stored."""
-        written = self._write(name, rows)
-        self.loads[name] = [self.id]
-        return written
+    def replace(self, name: str, rows: DataFrame, part: str | None = None, only: Collection[str] | None = None) -> DataFrame:
+        """Write rows that take the place of all the table has, or of the parts ``only``; returns them, as stored."""
+        written = self._write(name, rows, part)
+        kept = [] if only is None else [load for load in self.loads.get(name, []) if part_of(load) not in only]
+        self.loads[name] = [*kept, *written]
+        return self.store.read(name, written)
 
     def aside(self, name: str, rows: DataFrame) -> DataFrame:
         """Store an intermediate result that several steps of this load read."""
@@ -62,13 +70,25 @@ class Load:
         """Let readers see this load, in all tables at once."""
         return self.store.publish(self)
 
-    def _write(self, name: str, rows: DataFrame) -> DataFrame:
-        fields = self.store.schemas[name].fields
-        if len(rows.columns) != len(fields):
-            raise ValueError(f"{name}: {len(rows.columns)} columns given, the table has {len(fields)}")
-        typed = rows.select(*[rows[c].cast(f.dataType).alias(f.name) for c, f in zip(rows.columns, fields)])
-        typed.write.parquet(self.store.folder(name, self.id))
-        return self.store.read(name, [self.id])
+    def _write(self, name: str, rows: DataFrame, part: str | None) -> list[str]:
+        fields, columns = self.store.schemas[name].fields, [c for c in rows.columns if c != part]
+        if len(columns) != len(fields):
+            raise ValueError(f"{name}: {len(columns)} columns given, the table has {len(fields)}")
+        typed = [rows[c].cast(f.dataType).alias(f.name) for c, f in zip(columns, fields)]
+        write = f"{self.id}-{uuid.uuid4().hex[:6]}"
+        folder = self.store.folder(name, write)
+        if part is None:
+            rows.select(*typed).write.parquet(folder)
+            return [write]
+        # Rebalancing gives each part few files, and a large one several tasks.
+        rows.select(*typed, rows[part].alias(PART)).hint("rebalance", PART).write.partitionBy(PART).parquet(folder)
+        parts = self.store.spark.read.schema(f"{PART} string").parquet(folder).distinct().collect()
+        return [f"{write}/{PART}={r[PART]}" for r in parts]
+
+
+def part_of(load: str) -> str | None:
+    """The part whose rows a folder holds; None where a load wasn't divided."""
+    return load.partition(f"/{PART}=")[2] or None
 
 
 class Releases:

@@ -3,7 +3,8 @@
 The star's tables are released together (see ``operators.releases``). Next to the five
 tables the store keeps what later loads need: the staged rows, the time of each user's
 latest event, and the plays that match no song yet, apart from the others, since a song
-that arrives later takes their rows back.
+that arrives later takes their rows back. What comes from the log is kept by the day of its
+file, so that a corrected file touches the rows of its day only.
 """
 
 from __future__ import annotations
@@ -23,10 +24,13 @@ STAR = [star.SONGPLAYS, star.USERS, star.SONGS, star.ARTISTS, star.TIME]
 
 SCHEMAS = {
     **{spec.name: spec.schema for spec in star.ALL_SPECS},
-    # Fact rows without song and artist, with the title that found none.
-    "unmatched_songplays": flat_schema(", ".join(f"{f.name} {f.dataType.simpleString()}" for f in star.SONGPLAYS.schema) + ", song string"),
+    # Fact rows without song and artist, with the title that found none and the day of the log file.
+    "unmatched_songplays": flat_schema(", ".join(f"{f.name} {f.dataType.simpleString()}" for f in star.SONGPLAYS.schema) + ", song string, log_day string"),
     # The users dimension with the time of the event that each row comes from.
     "latest_users": flat_schema(", ".join(f"{c} string" for c in star.USERS.columns) + ", ts bigint"),
+    "daily_users": flat_schema(", ".join(f"{c} string" for c in star.USERS.columns) + ", ts bigint"),
+    # How many rows a staged log file gave, and two sums of their hashes.
+    "file_contents": flat_schema("file_path string, n bigint, low bigint, high bigint"),
     "loaded_files": flat_schema("kind string, file_path string"),
     "rejected_lines": flat_schema("file_path string, line_no int, reason string, line string"),
     "rejected_files": flat_schema("file_path string, reason string, body string"),
@@ -43,24 +47,57 @@ def star_table(version: Release | Load, name: str) -> DataFrame:
     if name == "users":
         return version.table("latest_users").drop("ts")
     if name == "songplays":
-        return version.table("songplays").unionAll(version.table("unmatched_songplays").drop("song"))
+        return version.table("songplays").unionAll(version.table("unmatched_songplays").drop("song", "log_day"))
     return version.table(name)
 
 
+def _day(file_path: str = "file_path") -> Column:
+    """The date in a log file's name."""
+    found = F.regexp_extract(file_path, r"\d{4}-\d{2}-\d{2}", 0)
+    return F.when(found != "", found).otherwise("none")
+
+
+def _with_day(events: DataFrame) -> DataFrame:
+    return events.withColumn("_day", _day())
+
+
 def _no_ids() -> Column:
     return F.col("song_id").isNull() & F.col("artist_id").isNull()
 
 
 def _songplays(events: DataFrame, songs: DataFrame) -> DataFrame:
-    """Fact rows with the title that was played."""
-    titled = events.withColumn("_played", F.col("song"))
-    return star.build_songplays(titled, songs, keep=("_played",)).withColumnRenamed("_played", "song")
+    """Fact rows with the title that was played and the day of the log file."""
+    titled = _with_day(events).withColumn("_played", F.col("song"))
+    return star.build_songplays(titled, songs, keep=("_played", "_day")).withColumnRenamed("_played", "song")
+
+
+def _matched(fact: DataFrame) -> DataFrame:
+    return fact.where(~_no_ids()).drop("song")
+
+
+def _unmatched(fact: DataFrame) -> DataFrame:
+    return fact.where(_no_ids()).withColumn("log_day", F.col("_day"))
+
+
+def _daily_users(events: DataFrame) -> DataFrame:
+    """Each user's state at their latest event in the log files of a day, by the rule of the
+    users dimension, with its time."""
+    rows = _with_day(events).select(F.col("user_id").cast("string").alias("user_id"), "_day", *star.USER_VALUES, "ts")
+    latest = latest_per_key(rows, ["user_id", "_day"], ["ts"], [*star.USER_VALUES, "ts"])
+    return latest.select(*SCHEMAS["daily_users"].names, "_day")
+
 
+def _latest_users(users: DataFrame) -> DataFrame:
+    """The latest of several states of each user."""
+    return latest_per_key(users, ["user_id"], ["ts"], [*star.USER_VALUES, "ts"])
 
-def _latest_users(events: DataFrame) -> DataFrame:
-    """Each user's state at their latest event, by the rule of the users dimension, with its time."""
-    rows = events.select(F.col("user_id").cast("string").alias("user_id"), *star.USER_VALUES, "ts")
-    return latest_per_key(rows, ["user_id"], ["ts"], [*star.USER_VALUES, "ts"])
+
+def _contents(events: DataFrame) -> DataFrame:
+    """What tells one version of a log file from another, whatever the order of its rows."""
+    code = F.xxhash64(*[c for c in star.STAGING_EVENTS.columns if c != "file_path"])
+    # Sums of 32-bit halves can't overflow, and repeated rows don't cancel out.
+    low, high = code.bitwiseAND(F.lit(0xFFFFFFFF)), F.shiftrightunsigned(code, 32)
+    return events.groupBy("file_path").agg(F.count(F.lit(1)).alias("n"), F.sum(low).alias("low"), F.sum(high).alias("high"))
 
 
 def replace_star(store: Releases, events: DataFrame, catalogue: DataFrame, stop_after: int | None = None) -> Release | None:
@@ -71,17 +108,20 @@ def replace_star(store: Releases, events: DataFrame, catalogue: DataFrame, stop_
     released then and None is returned.
     """
     load = store.begin()
-    events = load.replace("staging_events", staging.with_lineage(events, star.STAGING_EVENTS))
+    events = load.replace("staging_events", _with_day(staging.with_lineage(events, star.STAGING_EVENTS)), "_day")
     catalogue = load.replace("staging_songs", staging.with_lineage(catalogue, star.STAGING_SONGS))
 
     def songplays() -> None:
         fact = load.aside("songplays", _songplays(events, catalogue))
-        load.replace("songplays", fact.where(~_no_ids()).drop("song"))
-        load.replace("unmatched_songplays", fact.where(_no_ids()))
+        load.replace("songplays", _matched(fact), "_day")
+        load.replace("unmatched_songplays", _unmatched(fact), "_day")
+
+    def users() -> None:
+        load.replace("latest_users", _latest_users(load.replace("daily_users", _daily_users(events), "_day")))
 
     steps = [
         songplays,
-        lambda: load.replace("latest_users", _latest_users(events)),
+        users,
         lambda: load.replace("songs", star.build_songs(catalogue)),
         lambda: load.replace("artists", star.build_artists(catalogue)),
         lambda: load.replace("time", star.build_time(star_table(load, "songplays"))),
@@ -90,6 +130,7 @@ def replace_star(store: Releases, events: DataFrame, catalogue: DataFrame, stop_
         if done == stop_after:
             return None
         step()
+    load.replace("file_contents", _contents(events))
     for name in ("loaded_files", "rejected_lines", "rejected_files"):
         load.loads.pop(name, None)
     return load.publish()
@@ -127,7 +168,8 @@ def add_files(store: Releases, lines: DataFrame, files: DataFrame, paths: list[l
         return changes(before, before)
 
     parsed = load.aside("parsed_lines", staging.parse_event_lines(new_lines, paths))
-    events = load.add("staging_events", conform(staging.stage_events(parsed), star.STAGING_EVENTS))
+    events = load.add("staging_events", _with_day(conform(staging.stage_events(parsed), star.STAGING_EVENTS)), "_day")
+    load.add("file_contents", _contents(events))
     load.add("rejected_lines", staging.event_rejects(parsed))
     parsed = load.aside("parsed_files", staging.parse_song_files(new_files))
     songs = load.add("staging_songs", staging.stage_songs(parsed))
@@ -143,12 +185,12 @@ def add_files(store: Releases, lines: DataFrame, files: DataFrame, paths: list[l
     unmatched = before.table("unmatched_songplays")
     columns = SCHEMAS["unmatched_songplays"].names
     withdrawn = unmatched.join(first_titles, "song", "left_semi").select(*columns)
-    kept = unmatched.join(first_titles, "song", "left_anti").select(*columns)
-    load.add("songplays", added.where(~_no_ids()).drop("song"))
-    load.replace("unmatched_songplays", kept.unionAll(added.where(_no_ids()).select(*columns)))
+    kept = unmatched.join(first_titles, "song", "left_anti").select(*columns, F.col("log_day").alias("_day"))
+    load.add("songplays", _matched(added), "_day")
+    load.replace("unmatched_songplays", kept.unionByName(_unmatched(added)), "_day")
 
-    users = before.table("latest_users").unionByName(_latest_users(events))
-    load.replace("latest_users", latest_per_key(users, ["user_id"], ["ts"], [*star.USER_VALUES, "ts"]))
+    users = load.add("daily_users", _daily_users(events), "_day")
+    load.replace("latest_users", _latest_users(before.table("latest_users").unionByName(users)))
     artists = before.table("artists").unionByName(star.build_artists(songs))
     load.replace("artists", group_max(artists, ["artist_id"], {c: c for c in star.ARTISTS.columns[1:]}))
     new_songs = load.add("songs", star.build_songs(songs))
@@ -160,20 +202,60 @@ def add_files(store: Releases, lines: DataFrame, files: DataFrame, paths: list[l
         before,
         after,
         {
-            "songplays": (added.drop("song"), withdrawn.drop("song")),
+            "songplays": (added.drop("song", "_day"), withdrawn.drop("song", "log_day")),
             "songs": (new_songs, none["songs"]),
             "time": (new_time, none["time"]),
         },
     )
 
 
-def changes(before: Release, after: Release, known: dict[str, tuple[DataFrame, DataFrame]] | None = None) -> DataFrame:
-    """``table_name, row_count, rows_added, rows_removed`` of the star tables from one release to another.
+def reload_files(store: Releases, delivered: DataFrame) -> DataFrame:
+    """Take new versions of log files into the star; report what changed.
+
+    ``delivered`` holds the staged rows of whole files. A file whose rows are those it had,
+    in any order, is left alone. The others' old rows go and their new ones come in the same
+    release, and only the days with such files are built again. A file that was not there
+    before only adds rows; one that has no row left can't be delivered.
+
+    Returns ``table_name, row_count, rows_added, rows_removed`` for the staged log and the star.
+    """
+    before = store.current()
+    load = store.begin()
+    delivered = load.aside("delivered", staging.with_lineage(delivered, star.STAGING_EVENTS))
+    contents, known = load.aside("contents", _contents(delivered)), before.table("file_contents")
+    changed = load.aside("changed", contents.join(known, known.columns, "left_anti"))
+    days = [r[0] for r in changed.select(_day()).distinct().collect()]
+    if not days:
+        return changes(before, before, log=True)
+
+    old = before.table("staging_events", days)
+    withdrawn = old.join(changed, "file_path", "left_semi").select(*old.columns)
+    corrected = delivered.join(changed, "file_path", "left_semi").select(*old.columns)
+    rest = old.join(changed, "file_path", "left_anti").select(*old.columns)
+    events = load.replace("staging_events", _with_day(rest.unionAll(corrected)), "_day", days)
+    load.replace("file_contents", known.join(changed, "file_path", "left_anti").unionByName(changed))
+
+    fact = load.aside("rebuilt_songplays", _songplays(events, load.table("staging_songs")))
+    load.replace("songplays", _matched(fact), "_day", days)
+    load.replace("unmatched_songplays", _unmatched(fact), "_day", days)
+    load.replace("daily_users", _daily_users(events), "_day", days)
+    load.replace("latest_users", _latest_users(load.table("daily_users")))
+    load.replace("time", star.build_time(star_table(load, "songplays")))
+    after = load.publish()
+
+    old_fact = before.table("songplays", days).unionAll(before.table("unmatched_songplays", days).drop("song", "log_day"))
+    same = {name: (before.store.read(name, []),) * 2 for name in ("songs", "artists")}
+    return changes(before, after, {"staging_events": (corrected, withdrawn), "songplays": (fact.drop("song", "_day"), old_fact), **same}, log=True)
+
+
+def changes(before: Release, after: Release, known: dict[str, tuple[DataFrame, DataFrame]] | None = None, log: bool = False) -> DataFrame:
+    """``table_name, row_count, rows_added, rows_removed`` from one release to another, for the
+    star tables and, with ``log``, the staged log.
 
     Where ``known`` gives the rows that were added and removed, only they are compared.
     """
     rows = []
-    for spec in STAR:
+    for spec in [star.STAGING_EVENTS, *STAR] if log else STAR:
         table = star_table(after, spec.name)
         if after.number == before.number:
             changed = table.limit(0).agg(*[F.count(F.lit(1)).alias(c) for c in ("rows_added", "rows_removed")])

@@ -107,3 +107,32 @@ def test_changes_count_repeats_and_nulls(spark):
     after, before = rows((1, None), (1, None), (1, None), (2, "x")), rows((1, None), (2, "y"), (2, "y"))
     assert tuple(count_changes(after, before).first()) == (3, 2)
     assert tuple(count_changes(rows((1, "a")).limit(0), rows((1, "a")).limit(0)).first()) == (0, 0)
+
+
+def test_a_corrected_file_changes_only_its_own_rows(spark, odd, tmp_path):
+    configure_session(spark)
+    events, catalogue = read_table(spark, odd, "play_log"), read_table(spark, odd, "song_catalog")
+    lines, files = read_table(spark, odd, "log_lines"), read_table(spark, odd, "song_files")
+    store = upkeep.star_store(spark, str(tmp_path))
+    upkeep.replace_star(store, events, catalogue)
+    upkeep.add_files(store, lines, files, staging.manifest_paths(read_table(spark, odd, "path_manifest")))
+    before = store.current()
+    staged = before.table("staging_events")
+    paths = [r.file_path for r in staged.where("page = 'NextSong'").select("file_path").distinct().orderBy("file_path").limit(2).collect()]
+    # One file comes with its rows in another order, the other with one song corrected and the last row twice.
+    row = staged.where((F.col("file_path") == paths[1]) & (F.col("page") == "NextSong") & F.col("song").isNotNull()).orderBy("ts", "user_id").first()
+    fixed = F.when(F.struct("ts", "user_id", "song").eqNullSafe(F.struct(F.lit(row.ts), F.lit(row.user_id), F.lit(row.song))), "Made Up").otherwise(F.col("song"))
+    delivered = staged.where(F.col("file_path").isin(paths)).orderBy(F.desc("ts")).withColumn("song", F.when(F.col("file_path") == paths[1], fixed).otherwise(F.col("song")))
+    report = {r.table_name: r for r in upkeep.reload_files(store, delivered).collect()}
+    after = store.current()
+    assert_equals_rebuild(after)
+    touched = staged.where(F.struct("file_path", "ts", "user_id", "song").eqNullSafe(F.struct(F.lit(row.file_path), F.lit(row.ts), F.lit(row.user_id), F.lit(row.song)))).count()
+    assert report["staging_events"].rows_added == report["staging_events"].rows_removed == touched > 0
+    assert report["songplays"].rows_added == touched and report["users"].rows_added == 0
+    for name, r in report.items():
+        assert (r.rows_added, r.rows_removed) == tuple(count_changes(upkeep.star_table(after, name), upkeep.star_table(before, name)).first())
+    # Other days' rows are the same stored files.
+    kept = set(before.loads["songplays"]) & set(after.loads["songplays"])
+    assert len(kept) >= len(before.loads["songplays"]) - 2
+    again = upkeep.reload_files(store, delivered).collect()
+    assert store.current().number == after.number and {(r.rows_added, r.rows_removed) for r in again} == {(0, 0)}
