@@ -242,7 +242,7 @@ def run_incremental_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     song_catalog; report per table its rows and how many were added and removed."""
     events, catalogue = _inputs(spark, data_dir)
     paths = _manifest(spark, data_dir)
-    store = upkeep.star_store(spark, new_run_dir(spark, "star"))
+    store = upkeep.StarStore(spark, new_run_dir(spark, "star"))
     upkeep.replace_star(store, events, catalogue)
     return upkeep.add_files(store, read_table(spark, data_dir, "log_lines"), read_table(spark, data_dir, "song_files"), paths)
 
@@ -252,7 +252,7 @@ def replace_star_at_once(spark: SparkSession, data_dir: str) -> DataFrame:
     first load that breaks off after three tables; report the rows readers find after each."""
     events, catalogue = _inputs(spark, data_dir)
     paths = _manifest(spark, data_dir)
-    store = upkeep.star_store(spark, new_run_dir(spark, "star"))
+    store = upkeep.StarStore(spark, new_run_dir(spark, "star"))
     lines, files = read_table(spark, data_dir, "log_lines"), read_table(spark, data_dir, "song_files")
     upkeep.add_files(store, lines, files, paths)
     found = []

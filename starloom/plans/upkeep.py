@@ -3,8 +3,8 @@
 The star's tables are released together (see ``operators.releases``). Next to the five
 tables the store keeps what later loads need: the staged rows, the time of each user's
 latest event, and the plays that match no song yet, apart from the others, since a song
-that arrives later takes their rows back. What comes from the log is kept by the day of its
-file, so that a corrected file touches the rows of its day only.
+that arrives later takes their rows back. What comes from the log is kept by the month or day
+of its file, so that a corrected file touches the rows of that period only.
 """
 
 from __future__ import annotations
@@ -24,11 +24,11 @@ STAR = [star.SONGPLAYS, star.USERS, star.SONGS, star.ARTISTS, star.TIME]
 
 SCHEMAS = {
     **{spec.name: spec.schema for spec in star.ALL_SPECS},
-    # Fact rows without song and artist, with the title that found none and the day of the log file.
-    "unmatched_songplays": flat_schema(", ".join(f"{f.name} {f.dataType.simpleString()}" for f in star.SONGPLAYS.schema) + ", song string, log_day string"),
+    # Fact rows without song and artist, with the title that found none and the period of the log file.
+    "unmatched_songplays": flat_schema(", ".join(f"{f.name} {f.dataType.simpleString()}" for f in star.SONGPLAYS.schema) + ", song string, log_period string"),
     # The users dimension with the time of the event that each row comes from.
     "latest_users": flat_schema(", ".join(f"{c} string" for c in star.USERS.columns) + ", ts bigint"),
-    "daily_users": flat_schema(", ".join(f"{c} string" for c in star.USERS.columns) + ", ts bigint"),
+    "period_users": flat_schema(", ".join(f"{c} string" for c in star.USERS.columns) + ", ts bigint"),
     # How many rows a staged log file gave, and two sums of their hashes.
     "file_contents": flat_schema("file_path string, n bigint, low bigint, high bigint"),
     "loaded_files": flat_schema("kind string, file_path string"),
@@ -37,9 +37,28 @@ SCHEMAS = {
 }
 
 
-def star_store(spark: SparkSession, location: str) -> Releases:
-    """The releases of a star kept under ``location``."""
-    return Releases(spark, location, SCHEMAS)
+#: The part of a log file's name by which its rows are kept together.
+PERIODS = {"month": r"\d{4}-\d{2}", "day": r"\d{4}-\d{2}-\d{2}"}
+
+
+class StarStore(Releases):
+    """The releases of a star kept under ``location``.
+
+    Choose the shorter ``period`` where a month's log is too much to build again for one
+    corrected file. It stays the same for the life of the store.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, period: str = "month"):
+        super().__init__(spark, location, SCHEMAS)
+        self.pattern = PERIODS[period]
+
+    def period(self) -> Column:
+        """The period of a row's log file; 'none' where its name has no date."""
+        found = F.regexp_extract("file_path", self.pattern, 0)
+        return F.when(found != "", found).otherwise("none")
+
+    def with_period(self, events: DataFrame) -> DataFrame:
+        return events.withColumn("_period", self.period())
 
 
 def star_table(version: Release | Load, name: str) -> DataFrame:
@@ -47,28 +66,18 @@ def star_table(version: Release | Load, name: str) -> DataFrame:
     if name == "users":
         return version.table("latest_users").drop("ts")
     if name == "songplays":
-        return version.table("songplays").unionAll(version.table("unmatched_songplays").drop("song", "log_day"))
+        return version.table("songplays").unionAll(version.table("unmatched_songplays").drop("song", "log_period"))
     return version.table(name)
 
 
-def _day(file_path: str = "file_path") -> Column:
-    """The date in a log file's name."""
-    found = F.regexp_extract(file_path, r"\d{4}-\d{2}-\d{2}", 0)
-    return F.when(found != "", found).otherwise("none")
-
-
-def _with_day(events: DataFrame) -> DataFrame:
-    return events.withColumn("_day", _day())
-
-
 def _no_ids() -> Column:
     return F.col("song_id").isNull() & F.col("artist_id").isNull()
 
 
-def _songplays(events: DataFrame, songs: DataFrame) -> DataFrame:
-    """Fact rows with the title that was played and the day of the log file."""
-    titled = _with_day(events).withColumn("_played", F.col("song"))
-    return star.build_songplays(titled, songs, keep=("_played", "_day")).withColumnRenamed("_played", "song")
+def _songplays(store: StarStore, events: DataFrame, songs: DataFrame) -> DataFrame:
+    """Fact rows with the title that was played and the period of the log file."""
+    titled = store.with_period(events).withColumn("_played", F.col("song"))
+    return star.build_songplays(titled, songs, keep=("_played", "_period")).withColumnRenamed("_played", "song")
 
 
 def _matched(fact: DataFrame) -> DataFrame:
@@ -76,15 +85,15 @@ def _matched(fact: DataFrame) -> DataFrame:
 
 
 def _unmatched(fact: DataFrame) -> DataFrame:
-    return fact.where(_no_ids()).withColumn("log_day", F.col("_day"))
+    return fact.where(_no_ids()).withColumn("log_period", F.col("_period"))
 
 
-def _daily_users(events: DataFrame) -> DataFrame:
-    """Each user's state at their latest event in the log files of a day, by the rule of the
+def _period_users(store: StarStore, events: DataFrame) -> DataFrame:
+    """Each user's state at their latest event in the log files of a period, by the rule of the
     users dimension, with its time."""
-    rows = _with_day(events).select(F.col("user_id").cast("string").alias("user_id"), "_day", *star.USER_VALUES, "ts")
-    latest = latest_per_key(rows, ["user_id", "_day"], ["ts"], [*star.USER_VALUES, "ts"])
-    return latest.select(*SCHEMAS["daily_users"].names, "_day")
+    rows = store.with_period(events).select(F.col("user_id").cast("string").alias("user_id"), "_period", *star.USER_VALUES, "ts")
+    latest = latest_per_key(rows, ["user_id", "_period"], ["ts"], [*star.USER_VALUES, "ts"])
+    return latest.select(*SCHEMAS["period_users"].names, "_period")
 
 
 def _latest_users(users: DataFrame) -> DataFrame:
@@ -100,7 +109,7 @@ def _contents(events: DataFrame) -> DataFrame:
     return events.groupBy("file_path").agg(F.count(F.lit(1)).alias("n"), F.sum(low).alias("low"), F.sum(high).alias("high"))
 
 
-def replace_star(store: Releases, events: DataFrame, catalogue: DataFrame, stop_after: int | None = None) -> Release | None:
+def replace_star(store: StarStore, events: DataFrame, catalogue: DataFrame, stop_after: int | None = None) -> Release | None:
     """Build the whole star from staged rows and release its tables together.
 
     Readers keep the old star until the last table is written. ``stop_after`` ends the load
@@ -108,16 +117,16 @@ def replace_star(store: Releases, events: DataFrame, catalogue: DataFrame, stop_
     released then and None is returned.
     """
     load = store.begin()
-    events = load.replace("staging_events", _with_day(staging.with_lineage(events, star.STAGING_EVENTS)), "_day")
+    events = load.replace("staging_events", store.with_period(staging.with_lineage(events, star.STAGING_EVENTS)), "_period")
     catalogue = load.replace("staging_songs", staging.with_lineage(catalogue, star.STAGING_SONGS))
 
     def songplays() -> None:
-        fact = load.aside("songplays", _songplays(events, catalogue))
-        load.replace("songplays", _matched(fact), "_day")
-        load.replace("unmatched_songplays", _unmatched(fact), "_day")
+        fact = load.aside("songplays", _songplays(store, events, catalogue))
+        load.replace("songplays", _matched(fact), "_period")
+        load.replace("unmatched_songplays", _unmatched(fact), "_period")
 
     def users() -> None:
-        load.replace("latest_users", _latest_users(load.replace("daily_users", _daily_users(events), "_day")))
+        load.replace("latest_users", _latest_users(load.replace("period_users", _period_users(store, events), "_period")))
 
     steps = [
         songplays,
@@ -146,7 +155,7 @@ def _without_existing(rows: DataFrame, existing: DataFrame, key: str) -> DataFra
     return rows.join(known, rows[key].eqNullSafe(known["_known"]), "left_anti")
 
 
-def add_files(store: Releases, lines: DataFrame, files: DataFrame, paths: list[list[str]]) -> DataFrame:
+def add_files(store: StarStore, lines: DataFrame, files: DataFrame, paths: list[list[str]]) -> DataFrame:
     """Take new log files (``lines``) and song files into the star; report what changed.
 
     Files that an earlier call took in are left out. Bad lines and files go to the
@@ -168,7 +177,7 @@ def add_files(store: Releases, lines: DataFrame, files: DataFrame, paths: list[l
         return changes(before, before)
 
     parsed = load.aside("parsed_lines", staging.parse_event_lines(new_lines, paths))
-    events = load.add("staging_events", _with_day(conform(staging.stage_events(parsed), star.STAGING_EVENTS)), "_day")
+    events = load.add("staging_events", store.with_period(conform(staging.stage_events(parsed), star.STAGING_EVENTS)), "_period")
     load.add("file_contents", _contents(events))
     load.add("rejected_lines", staging.event_rejects(parsed))
     parsed = load.aside("parsed_files", staging.parse_song_files(new_files))
@@ -178,18 +187,18 @@ def add_files(store: Releases, lines: DataFrame, files: DataFrame, paths: list[l
     titles = songs.where("title IS NOT NULL").select(F.col("title").alias("song")).distinct()
     old_plays = star.song_plays(before.table("staging_events"))
     met_again = load.aside("met_again", old_plays.join(titles, "song", "left_semi").select(*old_plays.columns))
-    added = load.aside("added_songplays", _songplays(events, load.table("staging_songs")).unionAll(_songplays(met_again, songs)))
+    added = load.aside("added_songplays", _songplays(store, events, load.table("staging_songs")).unionAll(_songplays(store, met_again, songs)))
     # A title that an old song without ids holds was matched before: its rows stay.
     first_titles = _without_existing(titles, before.table("staging_songs").withColumnRenamed("title", "song"), "song")
     first_titles = load.aside("first_titles", first_titles)
     unmatched = before.table("unmatched_songplays")
     columns = SCHEMAS["unmatched_songplays"].names
     withdrawn = unmatched.join(first_titles, "song", "left_semi").select(*columns)
-    kept = unmatched.join(first_titles, "song", "left_anti").select(*columns, F.col("log_day").alias("_day"))
-    load.add("songplays", _matched(added), "_day")
-    load.replace("unmatched_songplays", kept.unionByName(_unmatched(added)), "_day")
+    kept = unmatched.join(first_titles, "song", "left_anti").select(*columns, F.col("log_period").alias("_period"))
+    load.add("songplays", _matched(added), "_period")
+    load.replace("unmatched_songplays", kept.unionByName(_unmatched(added)), "_period")
 
-    users = load.add("daily_users", _daily_users(events), "_day")
+    users = load.add("period_users", _period_users(store, events), "_period")
     load.replace("latest_users", _latest_users(before.table("latest_users").unionByName(users)))
     artists = before.table("artists").unionByName(star.build_artists(songs))
     load.replace("artists", group_max(artists, ["artist_id"], {c: c for c in star.ARTISTS.columns[1:]}))
@@ -202,19 +211,19 @@ def add_files(store: Releases, lines: DataFrame, files: DataFrame, paths: list[l
         before,
         after,
         {
-            "songplays": (added.drop("song", "_day"), withdrawn.drop("song", "log_day")),
+            "songplays": (added.drop("song", "_period"), withdrawn.drop("song", "log_period")),
             "songs": (new_songs, none["songs"]),
             "time": (new_time, none["time"]),
         },
     )
 
 
-def reload_files(store: Releases, delivered: DataFrame) -> DataFrame:
+def reload_files(store: StarStore, delivered: DataFrame) -> DataFrame:
     """Take new versions of log files into the star; report what changed.
 
     ``delivered`` holds the staged rows of whole files. A file whose rows are those it had,
     in any order, is left alone. The others' old rows go and their new ones come in the same
-    release, and only the days with such files are built again. A file that was not there
+    release, and only the periods with such files are built again. A file that was not there
     before only adds rows; one that has no row left can't be delivered.
 
     Returns ``table_name, row_count, rows_added, rows_removed`` for the staged log and the star.
@@ -224,28 +233,28 @@ def reload_files(store: Releases, delivered: DataFrame) -> DataFrame:
     delivered = load.aside("delivered", staging.with_lineage(delivered, star.STAGING_EVENTS))
     contents, known = load.aside("contents", _contents(delivered)), before.table("file_contents")
     changed = load.aside("changed", contents.join(known, known.columns, "left_anti"))
-    days = [r[0] for r in changed.select(_day()).distinct().collect()]
-    if not days:
+    periods = [r[0] for r in changed.select(store.period()).distinct().collect()]
+    if not periods:
         return changes(before, before, log=True)
 
-    old = before.table("staging_events", days)
+    old = before.table("staging_events", periods)
     withdrawn = old.join(changed, "file_path", "left_semi").select(*old.columns)
     corrected = delivered.join(changed, "file_path", "left_semi").select(*old.columns)
     rest = old.join(changed, "file_path", "left_anti").select(*old.columns)
-    events = load.replace("staging_events", _with_day(rest.unionAll(corrected)), "_day", days)
+    events = load.replace("staging_events", store.with_period(rest.unionAll(corrected)), "_period", periods)
     load.replace("file_contents", known.join(changed, "file_path", "left_anti").unionByName(changed))
 
-    fact = load.aside("rebuilt_songplays", _songplays(events, load.table("staging_songs")))
-    load.replace("songplays", _matched(fact), "_day", days)
-    load.replace("unmatched_songplays", _unmatched(fact), "_day", days)
-    load.replace("daily_users", _daily_users(events), "_day", days)
-    load.replace("latest_users", _latest_users(load.table("daily_users")))
+    fact = load.aside("rebuilt_songplays", _songplays(store, events, load.table("staging_songs")))
+    load.replace("songplays", _matched(fact), "_period", periods)
+    load.replace("unmatched_songplays", _unmatched(fact), "_period", periods)
+    load.replace("period_users", _period_users(store, events), "_period", periods)
+    load.replace("latest_users", _latest_users(load.table("period_users")))
     load.replace("time", star.build_time(star_table(load, "songplays")))
     after = load.publish()
 
-    old_fact = before.table("songplays", days).unionAll(before.table("unmatched_songplays", days).drop("song", "log_day"))
+    old_fact = before.table("songplays", periods).unionAll(before.table("unmatched_songplays", periods).drop("song", "log_period"))
     same = {name: (before.store.read(name, []),) * 2 for name in ("songs", "artists")}
-    return changes(before, after, {"staging_events": (corrected, withdrawn), "songplays": (fact.drop("song", "_day"), old_fact), **same}, log=True)
+    return changes(before, after, {"staging_events": (corrected, withdrawn), "songplays": (fact.drop("song", "_period"), old_fact), **same}, log=True)
 
 
 def changes(before: Release, after: Release, known: dict[str, tuple[DataFrame, DataFrame]] | None = None, log: bool = False) -> DataFrame:

@@ -36,7 +36,7 @@ def test_new_files_give_the_star_of_a_full_rebuild(spark, odd, folder, tmp_path)
     events, catalogue = read_table(spark, data, "play_log"), read_table(spark, data, "song_catalog")
     lines, files = read_table(spark, data, "log_lines"), read_table(spark, data, "song_files")
     paths = staging.manifest_paths(read_table(spark, data, "path_manifest"))
-    store = upkeep.star_store(spark, str(tmp_path))
+    store = upkeep.StarStore(spark, str(tmp_path))
     before = upkeep.replace_star(store, events, catalogue)
     assert_equals_rebuild(before)
 
@@ -69,7 +69,7 @@ def test_new_files_give_the_star_of_a_full_rebuild(spark, odd, folder, tmp_path)
 def test_an_interrupted_load_leaves_the_old_star(spark, odd, tmp_path):
     configure_session(spark)
     events, catalogue = read_table(spark, odd, "play_log"), read_table(spark, odd, "song_catalog")
-    store = upkeep.star_store(spark, str(tmp_path))
+    store = upkeep.StarStore(spark, str(tmp_path))
     old = upkeep.replace_star(store, events.where("user_id < 50"), catalogue.where("year > 0"))
     counts = {r.table_name: r.row_count for r in upkeep.star_row_counts(old).collect()}
     for stop_after in range(5):
@@ -113,7 +113,7 @@ def test_a_corrected_file_changes_only_its_own_rows(spark, odd, tmp_path):
     configure_session(spark)
     events, catalogue = read_table(spark, odd, "play_log"), read_table(spark, odd, "song_catalog")
     lines, files = read_table(spark, odd, "log_lines"), read_table(spark, odd, "song_files")
-    store = upkeep.star_store(spark, str(tmp_path))
+    store = upkeep.StarStore(spark, str(tmp_path), period="day")
     upkeep.replace_star(store, events, catalogue)
     upkeep.add_files(store, lines, files, staging.manifest_paths(read_table(spark, odd, "path_manifest")))
     before = store.current()
@@ -131,7 +131,7 @@ def test_a_corrected_file_changes_only_its_own_rows(spark, odd, tmp_path):
     assert report["songplays"].rows_added == touched and report["users"].rows_added == 0
     for name, r in report.items():
         assert (r.rows_added, r.rows_removed) == tuple(count_changes(upkeep.star_table(after, name), upkeep.star_table(before, name)).first())
-    # Other days' rows are the same stored files.
+    # The rows of other days are the same stored files.
     kept = set(before.loads["songplays"]) & set(after.loads["songplays"])
     assert len(kept) >= len(before.loads["songplays"]) - 2
     again = upkeep.reload_files(store, delivered).collect()
