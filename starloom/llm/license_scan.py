@@ -3,8 +3,9 @@
 Every run of two words of a document is joined to the places of the same run in the
 templates. A match votes for its diagonal: the place in the document minus the place in
 the template. Votes of a document, template and diagonal are summed, neighbouring
-diagonals (a word more or less in between) merge into one span, and a span counts if its
-votes cover enough of the template; a phrase counts only where all of it stands.
+diagonals (a word more or less in between) merge into one span. A span is then verified by
+the places of the template that it holds, each counted once however often its words are
+repeated, and counts if they cover enough of it; a phrase counts only where all of it stands.
 """
 
 from __future__ import annotations
@@ -55,7 +56,7 @@ def scan_licenses(
     and spans (template label, first word, words, share). Words are runs of ASCII letters
     and digits and non-ASCII characters, A-Z lower-cased. NULL text is empty; repeated
     rows and NULL ids give a row each; other columns are ignored. Phrases and notices need
-    two words at least.
+    2 to 64 words.
 
     Runs that no template holds are left out where the words are found, with a table of
     the templates' hashes; the join then sees few rows. All templates are given by the
@@ -65,8 +66,8 @@ def scan_licenses(
     templates = [(text, label, True) for text, label in phrases.items()] + [(text, label, False) for text, label in notices.items()]
     words = find_words(pa.array([text for text, _, _ in templates], pa.string()), ALPHANUMERIC)
     lengths = np.bincount(words.row, minlength=len(templates))
-    if len(templates) == 0 or lengths.min() < RUN:
-        raise ValueError(f"templates must have {RUN} words at least")
+    if len(templates) == 0 or lengths.min() < RUN or lengths.max() > 64:
+        raise ValueError(f"templates must have {RUN} to 64 words")
     runs, at = rolling(words, RUN)
     first_words = np.concatenate([[0], np.cumsum(lengths)[:-1]])
     known = np.unique(runs)
@@ -108,14 +109,14 @@ def scan_licenses(
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     found = map_batches(rows, find_runs, f"row long, id {id_type}, n_words long, run long, word long")
 
-    # One row per document, template and diagonal, with its votes.
+    # One row per document, template and diagonal, with the template's places it holds as bits.
     votes = (
         found.join(F.broadcast(places), (found["run"] == places["run"]) & (found["word"] >= 0), "left")
         .groupBy("row", "template", (F.col("word") - F.col("place")).alias("diagonal"))
         .agg(
             F.first("id").alias("id"),
             F.max("n_words").alias("n_words"),
-            F.count("*").alias("votes"),
+            F.bit_or(F.expr("shiftleft(1L, place)")).alias("held"),
             *[F.first(c).alias(c) for c in ("template_words", "label", "phrase")],
         )
     )
@@ -129,7 +130,7 @@ def scan_licenses(
             F.first("id").alias("id"),
             F.max("n_words").alias("n_words"),
             F.min("diagonal").alias("first"),
-            (F.least(F.sum("votes"), F.first("template_words") - RUN + 1) / (F.first("template_words") - RUN + 1)).alias("share"),
+            (F.coalesce(F.bit_count(F.bit_or("held")), F.lit(0)) / (F.first("template_words") - RUN + 1)).alias("share"),
             *[F.first(c).alias(c) for c in ("template_words", "label", "phrase")],
         )
     )

@@ -112,44 +112,49 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
     Runs are compared with A-Z lower-cased and white space ignored. The first of equal runs
     is the one of the smallest id, then the earliest. Texts without repeats stay as they
     are; removed sentences go with the white space after them, and a text may end up empty.
-    NULL texts stay NULL. Rows under one id count as one document, so their own repeats
-    stay; a NULL id comes first. Columns with the names of the added ones are replaced.
+    NULL texts stay NULL. Rows that share id and text count as one document; other rows under
+    one id are documents of their own. A NULL id comes first. Columns with the names of the added ones are replaced.
     The line breaks of wrapped prose don't matter; sentences are counted as they divide it.
     Runs and the places of repeats are stored in the shared folder.
     """
     spark = docs.sparkSession
     id_type = docs.schema[id_column].dataType.simpleString()
 
+    names = ["run", "id", "key", "first", "last"]
+
     def list_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in slices(whole):
                 row, first, last, run = find_runs(find_words(batch.column(1), BY_SPACE))
-                yield pa.record_batch(
-                    {"run": run.view(np.int64), "id": batch.column(0).take(pa.array(row)), "first": first.astype(np.int32), "last": last.astype(np.int32)}
-                )
+                of_row = batch.select(["id", "key"]).take(pa.array(row))
+                yield pa.record_batch([pa.array(run.view(np.int64)), *of_row.columns, pa.array(first.astype(np.int32)), pa.array(last.astype(np.int32))], names)
 
-    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    schema = f"run long, id {id_type}, first int, last int"
+    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.xxhash64(text_column).alias("key"))
+    schema = f"run long, id {id_type}, key long, first int, last int"
     folder = new_run_dir(spark, "sentence-runs")
     map_batches(rows, list_runs, schema).write.parquet(folder)
     runs = spark.read.schema(schema).parquet(folder)
     repeated = (
         runs.groupBy("run")
-        .agg(F.count("*").alias("n"), F.min(F.struct("id", "first")).alias("kept"))
+        .agg(F.count("*").alias("n"), F.min(F.struct("id", "key", "first")).alias("kept"))
         .where("n > 1")
-        .select("run", F.col("kept")["id"].alias("kept_id"), F.col("kept")["first"].alias("kept_first"))
+        .select("run", "kept")
     )
+    # Stored, so that the join deals both sides anew and can split a run with very many copies.
+    repeated.write.parquet(f"{folder}-repeated")
+    repeated = spark.read.schema(repeated.schema).parquet(f"{folder}-repeated")
     covered = (
         runs.join(repeated, "run")
-        .where(~(F.col("id").eqNullSafe(F.col("kept_id")) & (F.col("first") == F.col("kept_first"))))
-        .groupBy(F.col("id").alias("_covered_id"))
+        .where(~F.struct("id", "key", "first").eqNullSafe(F.col("kept")))
+        .groupBy(F.col("id").alias("_covered_id"), F.col("key").alias("_covered_key"))
         .agg(F.collect_set(F.struct("first", "last")).alias("_covered"))
     )
     covered.write.parquet(f"{folder}-covered")
     covered = spark.read.schema(covered.schema).parquet(f"{folder}-covered")
     columns = [c for c in docs.columns if c not in ("n_sentences", "n_removed", "removed_words")]
     whole, likely = split_by_ids(docs.select(*columns), id_column, covered.select("_covered_id"))
-    joined = likely.join(covered, F.col(id_column).eqNullSafe(F.col("_covered_id")), "left").drop("_covered_id")
+    same = F.col(id_column).eqNullSafe(F.col("_covered_id")) & (F.xxhash64(text_column) == F.col("_covered_key"))
+    joined = likely.join(covered, same, "left").drop("_covered_id", "_covered_key")
     joined = joined.unionByName(whole.withColumn("_covered", F.lit(None).cast(covered.schema["_covered"].dataType)))
     place = columns.index(text_column)
 

@@ -80,8 +80,9 @@ def mark_largest(rows: DataFrame, key: str, tie: str, count: int) -> DataFrame:
         above += sum(value > border[-1] for value in border)
         low = border[-1]
     ties = rows.where(F.col(key) == low).select(tie).orderBy(F.col(tie).asc_nulls_last()).limit(count - above)
-    last = ties.agg(F.max(tie)).first()[0]
-    tied = (F.col(key) == low) & (F.col(tie) <= F.lit(last))
+    # Rows alike in key and tie are kept together. NULL comes last, so with one, all are in.
+    last, any_null = ties.agg(F.max(tie), F.count_if(F.col(tie).isNull()) > 0).first()
+    tied = (F.col(key) == low) & (F.lit(any_null) | F.coalesce(F.col(tie) <= F.lit(last), F.lit(False)))
     return rows.withColumn("kept", F.coalesce((F.col(key) > low) | tied, F.lit(False)))
 
 

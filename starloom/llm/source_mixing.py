@@ -79,12 +79,17 @@ def mix_sources(
     # The tree from the leaves up, then the budget from the root down.
     leaves = rows.groupBy(*names).agg(F.sum("n_tokens").alias("tokens"), F.count("*").alias("n_rows"))
     total, n_rows = leaves.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("n_rows"), F.lit(0))).first()
-    plan = leaves.withColumn("share", F.lit(float(total if budget is None else budget)))
+    def weight(path: list[str]) -> Column:
+        given = [F.when(F.struct(*path) == F.struct(*map(F.lit, key)), F.lit(float(w))) for key, w in weights.items() if len(key) == len(path)]
+        return F.coalesce(*given, F.lit(1.0))
+
+    # What lies under a weight of 0 can't take up any budget, so its parents can't either.
+    usable = F.least(F.lit(1.0), *[F.signum(weight(names[:depth])) for depth in range(1, len(names) + 1)])
+    plan = leaves.withColumn("share", F.lit(float(total if budget is None else budget))).withColumn("_room", F.col("tokens") * usable * float(max_epochs))
     for depth, _ in enumerate(names, 1):
         path = names[:depth]
-        given = [F.when(F.struct(*path) == F.struct(*map(F.lit, key)), F.lit(float(w))) for key, w in weights.items() if len(key) == depth]
-        nodes = plan.groupBy(*path).agg((F.sum("tokens") * float(max_epochs)).alias("capacity"), F.max("share").alias("budget"))
-        nodes = divide(nodes.withColumn("weight", F.coalesce(*given, F.lit(1.0))), path[:-1])
+        nodes = plan.groupBy(*path).agg(F.sum("_room").alias("capacity"), F.max("share").alias("budget"))
+        nodes = divide(nodes.withColumn("weight", weight(path)), path[:-1])
         plan = plan.drop("share").join(nodes.select(*path, "share"), path)
     taken = plan.select(
         *names,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import os
 import shutil
 import tempfile
@@ -28,9 +29,22 @@ def ship_package(spark: SparkSession) -> None:
     _archives[context.applicationId] = folder
 
 
+def _release_memory() -> None:
+    """Give freed memory back to the system; Python workers live on between tasks and would keep it."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc has it
+    if trim:
+        trim(0)
+
+
 def map_batches(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
 ) -> DataFrame:
     """``rows.mapInArrow`` with the package available to the tasks."""
     ship_package(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        _release_memory()
+
+    return rows.mapInArrow(run, schema)

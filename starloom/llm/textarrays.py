@@ -123,7 +123,7 @@ def find_words(texts: pa.Array, classes: np.ndarray, lower: bool = True) -> Word
     return Words(row, start, end, range_hashes(data, start, end), data)
 
 
-def slices(batch: pa.RecordBatch, column: str = "text", size: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, column: str = "text", size: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     """Parts of a batch with about ``size`` bytes of text each, and at least one row."""
     lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
     ends = np.cumsum(lengths, dtype=np.int64)

@@ -68,6 +68,18 @@ def text_features(texts: pa.Array, known: np.ndarray | None = None) -> tuple[np.
     return row[order], feature[order]
 
 
+def document_counts(docs: DataFrame, known: np.ndarray | None = None) -> DataFrame:
+    """``feature`` (hash as long) and the number ``n`` of texts that hold it, over all of ``docs``."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for batch in slices(whole):
+                feature, n = np.unique(text_features(batch.column("text"), known)[1], return_counts=True)
+                yield pa.record_batch({"feature": feature.view(np.int64), "n": n})
+
+    return map_batches(docs, count, "feature long, n long").groupBy("feature").agg(F.sum("n").alias("n"))
+
+
 def fit_risk(
     row: np.ndarray, feature: np.ndarray, toxic: np.ndarray, n_features: int, prior: float, steps: int = 400, rate: float = 0.1, decay: float = 1e-4
 ) -> tuple[np.ndarray, float]:
@@ -75,7 +87,9 @@ def fit_risk(
 
     ``row`` and ``feature`` list the features of each example; ``toxic`` tells positive
     examples from unlabelled ones. Adam steps over all examples; where the corrected risk
-    of the clean class turns negative, the step undoes it.
+    of the clean class turns negative, the step undoes it. As these steps can leave the bias
+    anywhere when examples are few, it is set in the end so that the mean score of unlabelled
+    text is the prior.
     """
     weights, bias = np.zeros(n_features), -1.0
     first, second = np.zeros(n_features + 1), np.zeros(n_features + 1)
@@ -93,7 +107,12 @@ def fit_risk(
         move = rate * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
         weights -= move[:-1]
         bias -= move[-1]
-    return weights, float(bias)
+    scores = np.bincount(row, weights[feature], len(toxic))[~toxic]
+    low, high = -30.0 - np.abs(scores).max(initial=0), 30.0 + np.abs(scores).max(initial=0)
+    while high - low > 1e-9:
+        bias = (low + high) / 2
+        low, high = (low, bias) if np.mean(1 / (1 + np.exp(-np.clip(scores + bias, -30, 30)))) > prior else (bias, high)
+    return weights, float(low)
 
 
 def train(
@@ -112,7 +131,8 @@ def train(
     smallest seeded hashes of the ids for which ``may_learn`` holds; these bounds keep the
     examples small enough for one machine, whatever the size of the corpus. ``prior``, the
     toxic share of unlabelled text, defaults to the toxic share of the labelled rows.
-    Features are words and openings that toxic examples hold clearly more often.
+    Features are words and openings that toxic examples hold clearly more often than all
+    documents for which ``may_learn`` holds, every one of which is counted.
     With no toxic example the model scores every text 0.
     """
     spark = docs.sparkSession
@@ -128,29 +148,24 @@ def train(
     )
     examples = docs.join(F.broadcast(picked), "id").select("id", "is_toxic", "text")
 
-    def example_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for batch in slices(whole):
-                row, feature = text_features(batch.column("text"))
-                taken = batch.select(["id", "is_toxic"]).take(pa.array(row))
-                yield taken.append_column("feature", pa.array(feature.view(np.int64)))
-
-    id_type = docs.schema["id"].dataType.simpleString()
-    held = map_batches(examples, example_features, f"id {id_type}, is_toxic boolean, feature long")
     n_toxic, n_other = (examples.groupBy().agg(F.count_if("is_toxic"), F.count_if(~F.col("is_toxic")))).first()
     if not n_toxic or not n_other:
         return Model(np.empty(0, np.uint64), np.empty(0), -30.0)
-    expected = F.col("others") * (n_toxic / n_other)
-    useful = (
-        held.groupBy("feature")
-        .agg(F.count_if("is_toxic").alias("toxics"), F.count_if(~F.col("is_toxic")).alias("others"))
-        .withColumn("surplus", (F.col("toxics") - expected) / F.sqrt(expected + 0.5))
-        .where((F.col("surplus") >= 4) & (F.col("toxics") >= 3 * expected) & (F.col("toxics") >= 3))
-        .orderBy(F.desc("surplus"), "feature")
-        .limit(max_features)
-        .select("feature")
-    )
-    features = np.sort(np.array([r[0] for r in useful.collect()], np.int64).view(np.uint64))
+    toxics = document_counts(examples.where("is_toxic").select("text")).where(F.col("n") >= 3)
+    # A feature that several toxic examples share: their number bounds these.
+    shared = toxics.toArrow()
+    candidates, held = shared.column("feature").to_numpy().view(np.uint64), shared.column("n").to_numpy()
+    order = np.argsort(candidates)
+    candidates, held = candidates[order], held[order]
+    learnable = docs.where(may_learn).select("text")
+    everywhere = np.zeros(len(candidates))
+    for r in document_counts(learnable, candidates).toArrow().to_batches() if len(candidates) else []:
+        everywhere[np.searchsorted(candidates, r.column("feature").to_numpy().view(np.uint64))] = r.column("n").to_numpy()
+    expected = everywhere * (n_toxic / learnable.count())
+    surplus = (held - expected) / np.sqrt(expected + 0.5)
+    useful = np.flatnonzero((surplus >= 4) & (held >= 3 * expected))
+    best = useful[np.lexsort((candidates[useful], -surplus[useful]))][:max_features]
+    features = np.sort(candidates[best])
     if not len(features):
         return Model(features, np.empty(0), -30.0)
 
