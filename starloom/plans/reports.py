@@ -399,14 +399,22 @@ def _value_text(column: str, data_type: str) -> Column:
     """A non-NULL value as text: integers in decimal, doubles as their shortest
     round-trip digits written out in plain decimal ('1677620207721.0', '227.04285')."""
     col = F.col(column)
-    if data_type == "double":
-        text = col.cast("string")
-        plain = F.regexp_replace(
-            F.regexp_replace(col.try_cast("decimal(38,15)").cast("string"), r"0+$", ""), r"\.$", ".0"
-        )
-        # Values too large for the decimal keep Spark's own (exponent) text.
-        return F.when(text.contains("E") & plain.isNotNull(), plain).otherwise(text)
-    return col.cast("string")
+    return plain_number(col.cast("string")) if data_type == "double" else col.cast("string")
+
+
+def plain_number(text: Column) -> Column:
+    """A double's text without an exponent: '1.5E-5' becomes '0.000015', its digits unchanged.
+    Other text (NaN, Infinity) stays as it is. Spark writes doubles with the fewest digits that
+    read back, but for a few below 1E-322 that get one more ('4.9E-324')."""
+    parts = r"^(-?)(\d+)\.(\d+)(?:E(-?\d+))?$"
+    part = lambda i: F.regexp_extract(text, parts, i)
+    digits = F.concat(part(2), part(3))
+    # Where the point stands among the digits; left of them all when negative.
+    point = F.length(part(2)) + F.coalesce(F.nullif(part(4), F.lit("")).cast("int"), F.lit(0))
+    padded = F.concat(F.repeat(F.lit("0"), F.greatest(1 - point, F.lit(0))), digits, F.repeat(F.lit("0"), F.greatest(point - F.length(digits) + 1, F.lit(0))))
+    at = F.greatest(point, F.lit(1))
+    number = F.concat(part(1), F.substr(padded, F.lit(1), at), F.lit("."), F.substr(padded, at + 1))
+    return F.when(text.rlike(parts), F.regexp_replace(number, r"(\.\d+?)0+$", "$1")).otherwise(text)
 
 
 def profile_events(events: DataFrame) -> DataFrame:

@@ -113,3 +113,22 @@ def test_matches_oracle(spark, request, folder, job, sql):
 def test_check_matches_oracle(spark, request, folder, job, sql):
     data_dir = request.getfixturevalue(folder)
     assert_same(job(spark, data_dir), data_dir, statement(sql))
+
+
+def test_numbers_are_written_without_exponents(spark):
+    """The text reads back as the same double and has no digit too many."""
+    from decimal import Decimal
+
+    from pyspark.sql import functions as F
+
+    from starloom.plans.reports import plain_number
+
+    values = [0.0, -0.0, 1.0, 241.3, 1e-5, 1e25, 1e-20, 1.2345678901234567e-5, -1.5e300, 1677620207721.0, 100.0, 12345678.9, 0.001]
+    rows = spark.createDataFrame([(v,) for v in values], "v double").select("v", plain_number(F.col("v").cast("string")).alias("t")).collect()
+    for v, text in rows:
+        assert float(text) == v and "E" not in text
+        plain = format(Decimal(repr(v)), "f")
+        assert text == (plain if "." in plain else plain + ".0")
+    least = spark.createDataFrame([(5e-324,)], "v double").select(plain_number(F.col("v").cast("string"))).first()[0]
+    assert float(least) == 5e-324 and "E" not in least
+    assert spark.sql("select double('NaN') v").select(plain_number(F.col("v").cast("string"))).first()[0] == "NaN"
