@@ -4,7 +4,8 @@ Passages of documents are TF-IDF vectors over the benchmark's words. A randomise
 singular value decomposition over all passages gives a space of few dimensions, in which
 passages near an item are candidates. A candidate is a leak if the longest common
 subsequence with the item covers nearly all of the item, or much of it together with the
-item's answer (a paraphrase).
+item's answer (a paraphrase). Where items come without answers, the end of the item stands
+for it, and most of its words must be there.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ RANK = 64
 RAREST = 8  # words of each item that always count, however often they stand in documents
 ITEMS = 2_000  # benchmark items handled together, which bounds what every task holds
 VERBATIM, PARAPHRASE = 0.85, 0.6  # least shares of an item in the common subsequence
+ANSWER, STAND_IN = 0.9, 0.5  # least shares of a given answer, and of the words that stand for one
 
 
 class Items(NamedTuple):
@@ -34,6 +36,7 @@ class Items(NamedTuple):
     ids: list
     terms: list[np.ndarray]
     answers: list[np.ndarray]
+    answer_shares: np.ndarray  # how much of each answer a paraphrase must hold
     words: np.ndarray  # hashes, sorted; a word's number is its place plus 1
 
 
@@ -51,6 +54,7 @@ def read_items(rows: list) -> Items:
     """
     texts = [r[1] or "" for r in rows]
     answers = [r[2] or last_sentence(t) for r, t in zip(rows, texts, strict=True)]
+    shares = np.array([ANSWER if r[2] else STAND_IN for r in rows])
     found = find_words(pa.array(texts + answers, pa.string()), ALPHANUMERIC)
     words = np.unique(found.hash)
     numbers = np.split(np.searchsorted(words, found.hash) + 1, np.searchsorted(found.row, np.arange(1, 2 * len(rows))))
@@ -60,7 +64,7 @@ def read_items(rows: list) -> Items:
         if not len(answers[i]):
             order = np.lexsort((-np.arange(len(own)), held[own]))
             answers[i] = own[np.sort(order[: -(-len(own) // 10)])]
-    return Items([r[0] for r in rows], terms, answers, words)
+    return Items([r[0] for r in rows], terms, answers, shares, words)
 
 
 def weigh_terms(items: Items, counts: np.ndarray) -> np.ndarray:
@@ -111,12 +115,18 @@ def sum_by(values: np.ndarray, group: np.ndarray, count: int) -> np.ndarray:
     return out
 
 
-def term_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+def term_type(n_terms: int) -> np.dtype:
+    """The smallest number type that holds every term, in which sequences are stored."""
+    return np.min_scalar_type(n_terms)
+
+
+def term_batches(batches: Iterator[pa.RecordBatch], n_terms: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Parts of stored term sequences: the rows, all their terms, and the number per row."""
+    kind = term_type(n_terms)
     for whole in batches:
         for batch in slices(whole, "terms", 2 << 20):
-            sizes = np.array([len(x) // 2 for x in batch.column("terms").to_pylist()], np.int64)
-            yield batch, np.frombuffer(b"".join(batch.column("terms").to_pylist()), np.uint16), sizes
+            sizes = np.array([len(x) // kind.itemsize for x in batch.column("terms").to_pylist()], np.int64)
+            yield batch, np.frombuffer(b"".join(batch.column("terms").to_pylist()), kind), sizes
 
 
 def latent_space(sequences: DataFrame, weight: np.ndarray, seed: int = 5) -> np.ndarray:
@@ -136,7 +146,7 @@ def latent_space(sequences: DataFrame, weight: np.ndarray, seed: int = 5) -> np.
 
         def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = np.zeros((n_terms if back else RANK, RANK))
-            for _, terms, sizes in term_batches(batches):
+            for _, terms, sizes in term_batches(batches, n_terms):
                 term, step, step_row, _ = steps_of(terms, sizes, weight)
                 passages = sum_by(matrix[term], step, len(step_row))
                 if back:
@@ -201,8 +211,7 @@ def _find_block(docs: DataFrame, items: Items, least_cosine: float, item_field)
     spark, id_column = docs.sparkSession, docs.columns[0]
     id_type, item_type = docs.schema[id_column].dataType.simpleString(), item_field.dataType.simpleString()
     words = items.words
-    if len(words) >= 1 << 16:
-        raise ValueError("items of one block have too many distinct words; lower ITEMS")
+    kind = term_type(len(words) + 1)
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slots = np.zeros(1 << 20, bool)
@@ -210,11 +219,11 @@ def _find_block(docs: DataFrame, items: Items, least_cosine: float, item_field)
         for whole in batches:
             for batch in slices(whole):
                 found = find_words(batch.column(1), ALPHANUMERIC)
-                terms = np.zeros(len(found.hash), np.uint16)
+                terms = np.zeros(len(found.hash), kind)
                 likely = np.flatnonzero(slots[found.hash >> np.uint64(44)])
                 place = np.minimum(np.searchsorted(words, found.hash[likely]), len(words) - 1)
                 terms[likely] = np.where(words[place] == found.hash[likely], place + 1, 0)
-                ends = np.append(0, np.cumsum(np.bincount(found.row, minlength=batch.num_rows)) * 2)
+                ends = np.append(0, np.cumsum(np.bincount(found.row, minlength=batch.num_rows)) * kind.itemsize)
                 raw = terms.tobytes()
                 yield pa.record_batch([batch.column(0), pa.array([raw[a:b] for a, b in zip(ends, ends[1:], strict=False)], pa.binary())], ["id", "terms"])
 
@@ -224,7 +233,7 @@ def _find_block(docs: DataFrame, items: Items, least_cosine: float, item_field)
 
     def count_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(len(words) + 1, np.int64)
-        for _, terms, sizes in term_batches(batches):
+        for _, terms, sizes in term_batches(batches, len(words) + 1):
             term, step, step_row, _ = steps_of(terms, sizes, np.append(0, np.ones(len(words))))
             order = np.argsort(term, kind="stable")
             term, step = term[order], step[order]
@@ -249,15 +258,15 @@ def _find_block(docs: DataFrame, items: Items, least_cosine: float, item_field)
     whole = follows | (place_of == 0)  # a last half alone is part of the passage before it
     queries, item_of, place_of = queries[whole], item_of[whole], place_of[whole]
     queries /= np.maximum(np.linalg.norm(queries, axis=1, keepdims=True), 1e-9)
-    holds = np.zeros((len(items.ids), len(weight)), bool)
+    holds = np.zeros((len(items.ids), len(weight) // 8 + 1), np.uint8)  # a bit per item and term
     for i, terms in enumerate(items.terms):
-        holds[i, terms] = True
+        np.bitwise_or.at(holds[i], terms >> 3, (1 << (terms & 7)).astype(np.uint8))
     own_weight = np.array([weight[np.unique(t)].sum() for t in items.terms])
     shared = spark.sparkContext.broadcast((items, weight, space, queries, item_of, place_of, holds, own_weight))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         items, weight, space, queries, item_of, place_of, holds, own_weight = shared.value
-        for batch, terms, sizes in term_batches(batches):
+        for batch, terms, sizes in term_batches(batches, len(weight)):
             before = np.cumsum(sizes) - sizes
             term, step, step_row, step_word = steps_of(terms, sizes, weight)
             n = len(step_row)
@@ -278,7 +287,7 @@ def _find_block(docs: DataFrame, items: Items, least_cosine: float, item_field)
                 size = end - begin
                 pair = np.repeat(np.arange(len(at)), size)
                 near = term[np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size) + begin[pair]]
-                common = np.bincount(pair, weight[near] * holds[item[pair], near], len(at))
+                common = np.bincount(pair, weight[near] * (holds[item[pair], near >> 3] >> (near & 7) & 1), len(at))
                 whole = np.minimum(own_weight[item], np.bincount(pair, weight[near], len(at)))
                 for k in np.flatnonzero(common >= 0.3 * whole):
                     row, i = step_row[at[k]], item[k]
@@ -291,7 +300,7 @@ def _find_block(docs: DataFrame, items: Items, least_cosine: float, item_field)
                     region = terms[before[row] + low : before[row] + high]
                     share = common_length(items.terms[i], region) / size
                     answer = items.answers[i]
-                    has_answer = bool(len(answer)) and common_length(answer, region) >= 0.9 * len(answer)
+                    has_answer = bool(len(answer)) and common_length(answer, region) >= items.answer_shares[i] * len(answer)
                     leaks[key] = (float(cosine[k]), share, has_answer, share >= VERBATIM or (share >= PARAPHRASE and has_answer))
             kept = [(row, i, low, *x[:3]) for (row, i, low), x in leaks.items() if x[3]]
             columns = list(zip(*kept, strict=True)) if kept else [[]] * 6
