@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from starloom.operators import layout
 from starloom.operators.quality import raise_on_failure
 from starloom.operators.storage import Warehouse, conform
-from starloom.plans import analysis, etl, incremental, listening, quality, reports, staging, star, upkeep
+from starloom.plans import analysis, audience, erasure, etl, incremental, listening, quality, reports, staging, star, upkeep
 from starloom.session import configure_session, new_run_dir
 from starloom.sources.tables import read_table
 
@@ -343,6 +343,29 @@ def build_users_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.table("users_history")
 
 
+def peak_concurrent_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most users listening at one moment of each hour."""
+    return audience.peak_listeners(_events(spark, data_dir))
+
+
+def recommend_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten songs for each listener that they have not played yet."""
+    return audience.recommend_songs(_events(spark, data_dir))
+
+
+def predict_lapsing_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each listener is to stop listening in the two weeks after the log."""
+    return audience.lapse_probabilities(_events(spark, data_dir))
+
+
+def erase_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the star, then erase every user who ever opened the page to downgrade from all its tables."""
+    events, catalogue = _inputs(spark, data_dir)
+    wh = Warehouse.for_run(spark, "erase_users")
+    etl.run_etl(wh, events, catalogue)
+    return erasure.erase_users(wh, events.where("page = 'Downgrade' AND user_id IS NOT NULL").select("user_id"))
+
+
 # ------------------------------------------------------------------ staging raw JSON
 
 
