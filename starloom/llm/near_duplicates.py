@@ -3,8 +3,8 @@
 Each distinct text gets a MinHash signature per trie of a forest. Texts that share a
 prefix of a trie's signature meet in one of its nodes. Prefixes are shortened from the full
 signature, hash by hash, until enough pairs of the threshold's similarity meet in some trie.
-That share is measured on pairs of these very texts. Only texts that meet are compared, on their exact sets, and each pair once: in the first node that both
-are in. A node of any size is split into blocks, and comparing gives link counts and
+That share is measured on all of these very texts. Only texts that meet are compared, on
+their exact sets, and each pair once: in the first node that both are in. A node of any size is split into blocks, and comparing gives link counts and
 spanning links, never a row per pair.
 """
 
@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.llm.id_filter import split_by_ids
@@ -25,7 +25,6 @@ from starloom.session import new_run_dir
 TRIES = 12
 LONGEST = 8  # hashes in a full signature of one trie
 PROBE = 2  # hashes that the pairs share on which recall is measured
-PROBES = 1_000_000  # trie entries read for them, which bounds the measurement
 PRIOR = 1000  # pairs that the calculated recall counts for
 BLOCK = 1000  # texts of a node compared with each other at once
 
@@ -38,32 +37,35 @@ def prefix_keys(length: int) -> Column:
 def matched_prefixes(signed: DataFrame, threshold: float) -> tuple[np.ndarray, int]:
     """How many pairs near the threshold meet in some trie, by prefix length from 0, and the number of pairs.
 
-    A pair is two texts of one node of prefixes of ``PROBE`` hashes, of which about
-    ``PROBES`` entries are read. The trie of that node brought them together, so only the
-    other tries tell how similar they are and whether they meet.
+    In every node of prefixes of ``PROBE`` hashes, each text makes a pair with the next one,
+    so all texts that meet others take part and the pairs grow with the texts. The trie of
+    that node brought them together, so only the other tries tell how similar they are and
+    whether they meet.
     """
-    share = max(signed.count() * TRIES // PROBES, 1)
     keys = F.transform(prefix_keys(PROBE), lambda key, trie: F.struct(trie.alias("trie"), key.alias("key")))
-    keys = F.filter(keys, lambda node: F.pmod(node["key"], F.lit(share)) == 0)
-    entries = signed.select("hashes", "words", F.explode(keys).alias("node"))
-    text = F.struct("words", "hashes")
-    pairs = entries.groupBy("node").agg(F.min(text).alias("a"), F.max(text).alias("b")).where("a.words != b.words")
+    entries = signed.select("words", F.explode(keys).alias("node")).select("words", "node.trie", "node.key").distinct()
+    following = F.lead("words").over(Window.partitionBy("trie", "key").orderBy("words"))
+    pairs = entries.select(F.col("words").alias("a"), following.alias("b"), "trie").where("b IS NOT NULL")
+    pairs = pairs.groupBy("a", "b").agg(F.bit_or(F.expr("shiftleft(1, trie)")).alias("tries"))
+    hashes = signed.select("words", "hashes").dropDuplicates(["words"])
+    pairs = pairs.join(hashes.toDF("a", "hashes"), "a").join(hashes.toDF("b", "others"), "b").select("hashes", "others", "tries")
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(LONGEST + 1, np.int64)
         for batch in batches:
             a, b = (batch.column(i).flatten().to_numpy().reshape(-1, TRIES, LONGEST) for i in (0, 1))
-            depth = np.cumprod(a == b, axis=2).sum(2)
-            others = np.arange(TRIES) != batch.column(2).to_numpy()[:, None]
-            similar = ((a == b).sum(2) * others).sum(1) / (LONGEST * (TRIES - 1))
-            near = (similar >= threshold) & (similar <= threshold + 0.02)
-            deepest = (depth * others).max(1)[near]
-            total += (deepest[:, None] >= np.arange(LONGEST + 1)).sum(0)
+            depth, same = np.cumprod(a == b, axis=2).sum(2), (a == b).sum(2)
+            tries = batch.column(2).to_numpy()
+            for trie in range(TRIES):
+                others = np.arange(TRIES) != trie
+                similar = same[:, others].sum(1) / (LONGEST * (TRIES - 1))
+                near = (tries >> trie & 1 == 1) & (similar >= threshold) & (similar <= threshold + 0.02)
+                deepest = depth[near][:, others].max(1)
+                total += (deepest[:, None] >= np.arange(LONGEST + 1)).sum(0)
         yield pa.record_batch({"length": np.arange(LONGEST + 1, dtype=np.int32), "n": total})
 
     found = np.zeros(LONGEST + 1, np.int64)
-    measured = map_batches(pairs.select("a.hashes", F.col("b.hashes").alias("others"), "node.trie"), measure, "length int, n long")
-    for length, n in measured.groupBy("length").agg(F.sum("n")).collect():
+    for length, n in map_batches(pairs, measure, "length int, n long").groupBy("length").agg(F.sum("n")).collect():
         found[length] = n
     return found, int(found[0])
 

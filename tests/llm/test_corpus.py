@@ -244,6 +244,14 @@ def test_prefixes_shorten_until_enough_pairs_meet(spark):
     assert pairs > 2000 and found[4] / pairs > 0.99 and 0.8 < found[8] / pairs < 0.95
 
 
+def test_every_text_of_a_node_is_measured(spark):
+    # Five texts with the same signatures in all tries but two.
+    tries = np.arange(near_duplicates.TRIES * near_duplicates.LONGEST) // near_duplicates.LONGEST
+    rows = [(k, [int(k if trie >= near_duplicates.TRIES - 2 else -1) for trie in tries]) for k in [0, 1, 2, 3, 4, 4]]
+    found, pairs = near_duplicates.matched_prefixes(spark.createDataFrame(rows, "words long, hashes array<int>"), 0.8)
+    assert pairs == 4 * (near_duplicates.TRIES - 2) and (found == pairs).all()
+
+
 def test_licenses(spark):
     texts = [
         "The MIT License, or the mit-license. GNU General Public License",
