@@ -80,8 +80,11 @@ class Load:
         if part is None:
             rows.select(*typed).write.parquet(folder)
             return [write]
-        # Rebalancing gives each part few files, and a large one several tasks.
-        rows.select(*typed, rows[part].alias(PART)).hint("rebalance", PART).write.partitionBy(PART).parquet(folder)
+        divided = rows.select(*typed, rows[part].alias(PART))
+        if self.store.many_parts:
+            # Rebalancing gives each part few files, and a large one several tasks.
+            divided = divided.hint("rebalance", PART)
+        divided.write.partitionBy(PART).parquet(folder)
         parts = self.store.spark.read.schema(f"{PART} string").parquet(folder).distinct().collect()
         return [f"{write}/{PART}={r[PART]}" for r in parts]
 
@@ -95,10 +98,13 @@ class Releases:
     """Tables under ``location``, each with a fixed schema, that are released together.
 
     One load runs at a time: one that was begun before another was published is refused.
+    Without ``many_parts``, every task writes a file for each part it has rows of, which
+    saves shuffling the rows.
     """
 
-    def __init__(self, spark: SparkSession, location: str, schemas: Mapping[str, StructType]):
+    def __init__(self, spark: SparkSession, location: str, schemas: Mapping[str, StructType], many_parts: bool = True):
         self.spark, self.location, self.schemas = spark, location.rstrip("/"), dict(schemas)
+        self.many_parts = many_parts
 
     def folder(self, name: str, load: str) -> str:
         return f"{self.location}/{name}/{load}"

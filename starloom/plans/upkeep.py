@@ -49,7 +49,7 @@ class StarStore(Releases):
     """
 
     def __init__(self, spark: SparkSession, location: str, period: str = "month"):
-        super().__init__(spark, location, SCHEMAS)
+        super().__init__(spark, location, SCHEMAS, many_parts=period == "day")
         self.pattern = PERIODS[period]
 
     def period(self) -> Column:

@@ -23,10 +23,13 @@ ADAPTIVE_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
 }
 
+# A task that writes to few folders keeps a file open in each instead of sorting its rows.
+WRITE_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+
 
 def configure_session(spark: SparkSession) -> SparkSession:
-    """Apply the result-defining and adaptive settings to a session and return it."""
-    for key, value in {**RESULT_SETTINGS, **ADAPTIVE_SETTINGS}.items():
+    """Apply the result-defining, adaptive and write settings to a session and return it."""
+    for key, value in {**RESULT_SETTINGS, **ADAPTIVE_SETTINGS, **WRITE_SETTINGS}.items():
         spark.conf.set(key, value)
     return spark
 

@@ -109,6 +109,21 @@ def test_changes_count_repeats_and_nulls(spark):
     assert tuple(count_changes(rows((1, "a")).limit(0), rows((1, "a")).limit(0)).first()) == (0, 0)
 
 
+def test_rows_kept_by_month_are_written_without_a_shuffle(spark, tmp_path):
+    configure_session(spark)
+    files = {}
+    for many_parts in (True, False):
+        store = Releases(spark, str(tmp_path / str(many_parts)), {"t": flat_schema("a int")}, many_parts)
+        load = store.begin()
+        rows = spark.range(0, 90, 1, 3).select("id", (F.col("id") % 2).cast("string").alias("part"))
+        load.add("t", rows, "part")
+        table = load.publish().table("t")
+        assert sorted(r.a for r in table.collect()) == list(range(90))
+        files[many_parts] = len(table.inputFiles())
+    # Each of the three tasks wrote its own rows of both parts.
+    assert files == {True: 2, False: 6}
+
+
 def test_a_corrected_file_changes_only_its_own_rows(spark, odd, tmp_path):
     configure_session(spark)
     events, catalogue = read_table(spark, odd, "play_log"), read_table(spark, odd, "song_catalog")
