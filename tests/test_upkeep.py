@@ -109,6 +109,14 @@ def test_changes_count_repeats_and_nulls(spark):
     assert tuple(count_changes(rows((1, "a")).limit(0), rows((1, "a")).limit(0)).first()) == (0, 0)
 
 
+def test_changes_tell_places_of_nulls_apart_and_shuffle_no_text(spark):
+    rows = lambda *v: spark.createDataFrame(v, "a string, b string")
+    changed = count_changes(rows(("x", None), ("y", None)), rows((None, "x"), ("y", None)))
+    assert tuple(changed.first()) == (1, 1)
+    plan = changed._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning" in plan and not any("hashpartitioning(c" in line for line in plan.splitlines())
+
+
 def test_rows_kept_by_month_are_written_without_a_shuffle(spark, tmp_path):
     configure_session(spark)
     files = {}
