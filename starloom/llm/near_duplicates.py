@@ -3,9 +3,10 @@
 Each distinct text gets a MinHash signature per trie of a forest. Texts that share a
 prefix of a trie's signature meet in one of its nodes. Prefixes are shortened from the full
 signature, hash by hash, until enough pairs of the threshold's similarity meet in some trie.
-That share is measured on all of these very texts. Only texts that meet are compared, on
-their exact sets, and each pair once: in the first node that both are in. A node of any size is split into blocks, and comparing gives link counts and
-spanning links, never a row per pair.
+That share is measured on every pair of these texts whose signatures meet. Only texts that
+meet are compared, on their exact sets, and each pair once: in the first node that both are
+in. A node of any size is split into blocks, and comparing gives link counts and spanning
+links, never a row per pair.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from starloom.session import new_run_dir
 
 TRIES = 12
 LONGEST = 8  # hashes in a full signature of one trie
-PROBE = 2  # hashes that the pairs share on which recall is measured
+PROBE = 4  # hashes that the pairs share on which recall is measured
 PRIOR = 1000  # pairs that the calculated recall counts for
 BLOCK = 1000  # texts of a node compared with each other at once
 
@@ -34,37 +35,64 @@ def prefix_keys(length: int) -> Column:
     return F.transform(F.sequence(F.lit(0), F.lit(TRIES - 1)), lambda trie: F.xxhash64(trie, F.slice("hashes", trie * LONGEST + 1, length)))
 
 
+def meetings(texts: DataFrame) -> DataFrame:
+    """``words, trie, node, n``: the nodes of ``n`` texts, two or more, that each of ``texts`` (words, keys) is in.
+
+    Nodes of different tries with the same texts have the same ``node``.
+    """
+    entries = texts.select("words", F.posexplode("keys").alias("trie", "key"))
+    members = F.struct(F.count("*").alias("n"), F.bit_xor("words"), F.bit_xor(F.xxhash64("words")))
+    nodes = entries.groupBy("key").agg(members.alias("members")).where("members.n > 1")
+    nodes = nodes.select("key", F.xxhash64("members").alias("node"), F.col("members.n").alias("n"))
+    return entries.join(nodes, "key").select("words", "trie", "node", "n")
+
+
+def in_blocks(texts: DataFrame) -> DataFrame:
+    """Texts of nodes (words, node, n), together with those of the same ``node, low, high``.
+
+    Every two texts of a node meet in one such group: that of their blocks, ``low`` and ``high``.
+    """
+    blocks = F.ceil(F.col("n") / BLOCK)
+    texts = texts.withColumn("block", F.pmod(F.xxhash64("words", F.lit(1)), blocks)).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+    rest = [c for c in texts.columns if c not in ("node", "n", "block", "other")]
+    texts = texts.select("node", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", *rest)
+    return texts.repartition("node", "low", "high").sortWithinPartitions("node", "low", "high", "block")
+
+
 def matched_prefixes(signed: DataFrame, threshold: float) -> tuple[np.ndarray, int]:
     """How many pairs near the threshold meet in some trie, by prefix length from 0, and the number of pairs.
 
-    In every node of prefixes of ``PROBE`` hashes, each text makes a pair with the next one,
-    so all texts that meet others take part and the pairs grow with the texts. The trie of
-    that node brought them together, so only the other tries tell how similar they are and
-    whether they meet.
+    Every pair of texts in every node of prefixes of ``PROBE`` hashes counts, once for each
+    trie with such a node. That trie brought them together, so only the other tries tell how
+    similar they are and whether they meet.
     """
-    keys = F.transform(prefix_keys(PROBE), lambda key, trie: F.struct(trie.alias("trie"), key.alias("key")))
-    entries = signed.select("words", F.explode(keys).alias("node")).select("words", "node.trie", "node.key").distinct()
-    following = F.lead("words").over(Window.partitionBy("trie", "key").orderBy("words"))
-    pairs = entries.select(F.col("words").alias("a"), following.alias("b"), "trie").where("b IS NOT NULL")
-    pairs = pairs.groupBy("a", "b").agg(F.bit_or(F.expr("shiftleft(1, trie)")).alias("tries"))
-    hashes = signed.select("words", "hashes").dropDuplicates(["words"])
-    pairs = pairs.join(hashes.toDF("a", "hashes"), "a").join(hashes.toDF("b", "others"), "b").select("hashes", "others", "tries")
+    texts = signed.select("words", prefix_keys(PROBE).alias("keys")).dropDuplicates(["words"])
+    met = meetings(texts).groupBy("words", "node", "n").agg(F.bit_or(F.expr("shiftleft(1, trie)")).alias("tries"))
+    hashes = signed.join(met.select("words").distinct(), "words", "left_semi").select("words", "hashes").dropDuplicates(["words"])
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(LONGEST + 1, np.int64)
-        for batch in batches:
-            a, b = (batch.column(i).flatten().to_numpy().reshape(-1, TRIES, LONGEST) for i in (0, 1))
-            depth, same = np.cumprod(a == b, axis=2).sum(2), (a == b).sum(2)
-            tries = batch.column(2).to_numpy()
-            for trie in range(TRIES):
-                others = np.arange(TRIES) != trie
-                similar = same[:, others].sum(1) / (LONGEST * (TRIES - 1))
-                near = (tries >> trie & 1 == 1) & (similar >= threshold) & (similar <= threshold + 0.02)
-                deepest = depth[near][:, others].max(1)
-                total += (deepest[:, None] >= np.arange(LONGEST + 1)).sum(0)
+        for group in groups_of(batches, 3):
+            low, high, tries = (group.column(name)[0].as_py() for name in ("low", "high", "tries"))
+            hashes = group.column("hashes").combine_chunks().flatten().to_numpy().reshape(-1, TRIES, LONGEST)
+            hashes = np.ascontiguousarray(hashes.transpose(1, 2, 0))
+            first = int((group.column("block").to_numpy() == low).sum())
+            for i in range(first):
+                same = hashes[:, :, i + 1 if low == high else first :] == hashes[:, :, i, None]
+                by_trie = same.sum(1, dtype=np.int16)
+                in_all = by_trie.sum(0)
+                for trie in range(TRIES):
+                    if tries >> trie & 1:
+                        similar = (in_all - by_trie[trie]) / (LONGEST * (TRIES - 1))
+                        near = np.flatnonzero((similar >= threshold) & (similar <= threshold + 0.02))
+                        if len(near):
+                            depth = np.logical_and.accumulate(same[:, :, near], axis=1).sum(1)
+                            deepest = np.delete(depth, trie, 0).max(0)
+                            total += (deepest[:, None] >= np.arange(LONGEST + 1)).sum(0)
         yield pa.record_batch({"length": np.arange(LONGEST + 1, dtype=np.int32), "n": total})
 
     found = np.zeros(LONGEST + 1, np.int64)
+    pairs = in_blocks(met.join(hashes, "words"))
     for length, n in map_batches(pairs, measure, "length int, n long").groupBy("length").agg(F.sum("n")).collect():
         found[length] = n
     return found, int(found[0])
@@ -216,11 +244,7 @@ def near_duplicates(
     texts = full.select("id", "words", prefix_keys(length).alias("keys")).groupBy("words").agg(F.min("id").alias("id"), F.count("*").alias("n_copies"), F.first("keys").alias("keys"))
 
     # Nodes with several texts; nodes of different tries with the same texts count once.
-    entries = texts.select("words", F.explode("keys").alias("key"))
-    members = F.struct(F.count("*").alias("n"), F.bit_xor("words"), F.bit_xor(F.xxhash64("words")))
-    nodes = entries.groupBy("key").agg(members.alias("members")).where("members.n > 1")
-    nodes = nodes.select("key", F.xxhash64("members").alias("node"), F.col("members.n").alias("n"))
-    met = entries.join(nodes, "key").groupBy("words").agg(F.collect_set(F.struct("node", "n")).alias("nodes"))
+    met = meetings(texts).groupBy("words").agg(F.collect_set(F.struct("node", "n")).alias("nodes"))
     met.join(texts.select("words", "id"), "words").write.parquet(f"{folder}/met")
 
     def list_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -236,14 +260,7 @@ def near_duplicates(
     _, likely = split_by_ids(rows, "id", met.select("id"))
     candidates = likely.join(met, "id").select("words", "nodes", "text")
     sets = map_batches(candidates, list_runs, "words long, nodes array<struct<node long, n long>>, runs binary").dropDuplicates(["words"])
-    blocks = F.ceil(F.col("at.n") / BLOCK)
-    block = F.pmod(F.xxhash64("words", F.lit(1)), blocks)
-    tasks = (
-        sets.select("words", "runs", F.col("nodes.node").alias("nodes"), F.explode("nodes").alias("at"))
-        .withColumn("block", block)
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
-        .select("at.node", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "words", "nodes", "runs")
-    )
+    texts_of_nodes = sets.select("words", "runs", F.col("nodes.node").alias("nodes"), F.explode("nodes").alias("at")).select("words", "nodes", "runs", "at.*")
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in groups_of(batches, 3):
@@ -275,9 +292,8 @@ def near_duplicates(
             roots = spanning_roots(linked)
             yield pa.record_batch({"words": words[some], "root": words[roots[some]], "n": counted.sum(1)[some]})
 
-    by_node = tasks.repartition("node", "low", "high").sortWithinPartitions("node", "low", "high")
     schema = "words long, root long, n long"
-    map_batches(by_node, link, schema).write.parquet(f"{folder}/links")
+    map_batches(in_blocks(texts_of_nodes), link, schema).write.parquet(f"{folder}/links")
     links = spark.read.schema(schema).parquet(f"{folder}/links")
     roots = connected(links.select(F.col("words").alias("a"), F.col("root").alias("b")))
     counts = links.groupBy("words").agg(F.sum("n").alias("n_links"))

@@ -249,7 +249,15 @@ def test_every_text_of_a_node_is_measured(spark):
     tries = np.arange(near_duplicates.TRIES * near_duplicates.LONGEST) // near_duplicates.LONGEST
     rows = [(k, [int(k if trie >= near_duplicates.TRIES - 2 else -1) for trie in tries]) for k in [0, 1, 2, 3, 4, 4]]
     found, pairs = near_duplicates.matched_prefixes(spark.createDataFrame(rows, "words long, hashes array<int>"), 0.8)
-    assert pairs == 4 * (near_duplicates.TRIES - 2) and (found == pairs).all()
+    assert pairs == 10 * (near_duplicates.TRIES - 2) and (found == pairs).all()
+
+
+def test_recall_is_measured_on_every_pair_of_a_node_of_several_blocks(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 7)
+    tries = np.arange(near_duplicates.TRIES * near_duplicates.LONGEST) // near_duplicates.LONGEST
+    rows = [(k, [int(k if trie >= near_duplicates.TRIES - 2 else -1) for trie in tries]) for k in range(30)]
+    found, pairs = near_duplicates.matched_prefixes(spark.createDataFrame(rows, "words long, hashes array<int>"), 0.8)
+    assert pairs == 30 * 29 // 2 * (near_duplicates.TRIES - 2) and (found == pairs).all()
 
 
 def test_licenses(spark):
