@@ -7,15 +7,22 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.operators.modeling import broadcast_if_small
 from starloom.operators.storage import Warehouse
 from starloom.plans import etl, star
 
 TABLES = ["staging_events", *etl.STAR_ORDER]
 
 
+def _ids(requests: DataFrame) -> DataFrame:
+    """The requested user ids, once each and as text; copied to every task unless they are very many,
+    so that the tables searched for them aren't shuffled."""
+    return broadcast_if_small(requests.select(F.col("user_id").cast("string").alias("_id")).distinct())
+
+
 def tables_naming(wh: Warehouse, requests: DataFrame) -> dict[str, int]:
     """Every table of the warehouse that holds rows of the users in ``requests``, with their number."""
-    ids = requests.select(F.col("user_id").cast("string").alias("_id")).distinct()
+    ids = _ids(requests)
     found = {}
     for table in wh.spark.catalog.listTables(wh.database):
         rows = wh.table(table.name)
@@ -35,16 +42,20 @@ def erase_users(wh: Warehouse, requests: DataFrame) -> DataFrame:
     Returns table_name, row_count and rows_removed for the staged log and the star.
     """
     before = {r["table_name"]: r["row_count"] for r in etl.row_counts(wh, TABLES).collect()}
-    ids = requests.select(F.col("user_id").cast("string").alias("_id")).distinct()
-    for name in tables_naming(wh, requests):
-        rows, aside = wh.table(name), f"{name}_kept_{uuid.uuid4().hex[:8]}"
-        wh.save(rows.join(ids, rows["user_id"].cast("string") == ids["_id"], "left_anti"), aside)
-        wh.table(aside).write.insertInto(wh.qualified(name), overwrite=True)
-        wh.drop(aside)
-    # Also after a run that broke off between the fact and this table.
-    wh.insert(star.build_time(wh.table("songplays")), "time", "overwrite")
-    if left := tables_naming(wh, requests):
-        raise RuntimeError(f"rows of erased users remain: {left}")
+    requests = requests.select("user_id").distinct().persist()
+    try:
+        ids = _ids(requests)
+        for name in tables_naming(wh, requests):
+            rows, aside = wh.table(name), f"{name}_kept_{uuid.uuid4().hex[:8]}"
+            wh.save(rows.join(ids, rows["user_id"].cast("string") == ids["_id"], "left_anti"), aside)
+            wh.table(aside).write.insertInto(wh.qualified(name), overwrite=True)
+            wh.drop(aside)
+        # Also after a run that broke off between the fact and this table.
+        wh.insert(star.build_time(wh.table("songplays")), "time", "overwrite")
+        if left := tables_naming(wh, requests):
+            raise RuntimeError(f"rows of erased users remain: {left}")
+    finally:
+        requests.unpersist()
     after = etl.row_counts(wh, TABLES).collect()
     report = [(r["table_name"], r["row_count"], before[r["table_name"]] - r["row_count"]) for r in after]
     return wh.spark.createDataFrame(report, "table_name string, row_count bigint, rows_removed bigint")

@@ -46,6 +46,22 @@ def test_lapse_predictions_without_history(spark, odd):
     assert audience.lapse_probabilities(log.limit(0)).count() == 0
 
 
+def test_erasing_shuffles_no_table(spark, odd, monkeypatch):
+    plans, save = [], Warehouse.save
+
+    def record(wh, df, *args):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        save(wh, df, *args)
+
+    monkeypatch.setattr(Warehouse, "save", record)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        jobs.erase_users(spark, odd)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plans and not any("SortMergeJoin" in plan for plan in plans)
+
+
 def test_erased_star_equals_one_built_without_the_users(spark, odd):
     configure_session(spark)
     events, catalogue = read_table(spark, odd, "play_log"), read_table(spark, odd, "song_catalog")
