@@ -12,12 +12,13 @@ import uuid
 from collections.abc import Collection, Mapping
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 LOG = "release long, loads map<string, array<string>>"
 PART = "_part"
+TABLE = "_table"
 
 
 class Release:
@@ -56,6 +57,25 @@ class Load:
         self.loads[name] = [*kept, *written]
         return self.store.read(name, written)
 
+    def replace_several(self, tables: Mapping[str, Column], rows: DataFrame, part: str) -> None:
+        """Write rows once that take the place of all that several tables have.
+
+        Each row goes to the first table whose condition it meets. ``rows`` has the columns
+        of all of them, by name, and ``part``.
+        """
+        fields = {f.name: f.dataType for name in tables for f in self.store.schemas[name].fields}
+        typed = [rows[c].cast(data_type).alias(c) for c, data_type in fields.items()]
+        table = F.coalesce(*[F.when(condition, F.lit(name)) for name, condition in tables.items()])
+        first, write = next(iter(tables)), f"{self.id}-{uuid.uuid4().hex[:6]}"
+        folder = self.store.folder(first, write)
+        divided = rows.select(*typed, table.alias(TABLE), rows[part].alias(PART))
+        if self.store.many_parts:
+            divided = divided.hint("rebalance", PART)
+        divided.write.partitionBy(TABLE, PART).parquet(folder)
+        found = self.store.spark.read.schema(f"{TABLE} string, {PART} string").parquet(folder).distinct().collect()
+        for name in tables:
+            self.loads[name] = [f"../{first}/{write}/{TABLE}={name}/{PART}={r[PART]}" for r in found if r[TABLE] == name]
+
     def aside(self, name: str, rows: DataFrame) -> DataFrame:
         """Store an intermediate result that several steps of this load read."""
         folder = f"{self.store.location}/_aside/{self.id}/{name}"

@@ -159,3 +159,14 @@ def test_a_corrected_file_changes_only_its_own_rows(spark, odd, tmp_path):
     assert len(kept) >= len(before.loads["songplays"]) - 2
     again = upkeep.reload_files(store, delivered).collect()
     assert store.current().number == after.number and {(r.rows_added, r.rows_removed) for r in again} == {(0, 0)}
+
+
+def test_a_new_star_writes_its_fact_once(spark, odd, tmp_path):
+    events, catalogue = (read_table(spark, odd, name) for name in ("play_log", "song_catalog"))
+    store = upkeep.StarStore(spark, str(tmp_path / "star"))
+    star_now = upkeep.replace_star(store, events, catalogue)
+    assert not (tmp_path / "star" / "_aside").exists()
+    unmatched = star_now.table("unmatched_songplays")
+    assert unmatched.where("song_id IS NOT NULL OR artist_id IS NOT NULL OR log_period IS NULL").isEmpty()
+    assert star_now.table("songplays").where("song_id IS NULL AND artist_id IS NULL").isEmpty()
+    assert upkeep.star_table(star_now, "songplays").count() == star.build_songplays(events, catalogue).count()
